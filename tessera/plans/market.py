@@ -24,6 +24,14 @@ from tessera.operators.sequence import longest_runs, previous_values
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 UNSPECIFIED = "Unspecified"
 
+# Which of several rows for one symbol and day is current: latest load, then larger
+# volume, then larger adjusted close (NULL smallest); the remaining prices only make
+# the choice deterministic between rows that agree on all of these.
+def current_order() -> list:
+    return [F.col("loaded_at"), *nulls_smallest("volume"), *nulls_smallest("adj_close"),
+            *nulls_smallest("open"), *nulls_smallest("high"), *nulls_smallest("low"),
+            *nulls_smallest("close")]
+
 # ---------------------------------------------------------------- bars
 
 
@@ -33,19 +41,20 @@ def raw_bars(daily_bars: DataFrame) -> DataFrame:
 
 
 def current_bars(daily_bars: DataFrame) -> DataFrame:
-    """One current bar per (symbol, trade_date).
+    """One current bar per (symbol, trade_date) from raw bar rows.
 
     Of the rows for a symbol and day, the one loaded last wins; ties on load time go
     to the larger volume, then the larger adjusted close (NULL smallest). Rows without
     a trade date are not bars.
     """
-    rows = (raw_bars(daily_bars)
-            .where(F.col("trade_date").isNotNull())
-            .select("symbol", "trade_date", *BAR_COLUMNS, "loaded_at"))
-    order = [F.col("loaded_at"), *nulls_smallest("volume"), *nulls_smallest("adj_close"),
-             *nulls_smallest("open"), *nulls_smallest("high"), *nulls_smallest("low"),
-             *nulls_smallest("close")]
-    return latest_per_key(rows, ["symbol", "trade_date"], order).select(
+    return current_from_processed(raw_bars(daily_bars))
+
+
+def current_from_processed(bars: DataFrame) -> DataFrame:
+    """Current bars from rows that already carry their symbol (such as the processed table)."""
+    rows = (bars.where(F.col("trade_date").isNotNull())
+                .select("symbol", "trade_date", *BAR_COLUMNS, "loaded_at"))
+    return latest_per_key(rows, ["symbol", "trade_date"], current_order()).select(
         "symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
 
 

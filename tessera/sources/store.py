@@ -15,7 +15,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = "version string, committed_at timestamp, tag string"
@@ -33,6 +32,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._log: list[tuple] | None = None
 
     @property
     def commits_path(self) -> str:
@@ -47,17 +47,27 @@ class VersionedTable:
         except AnalysisException:
             return None
 
+    def _commit_log(self) -> list[tuple]:
+        """(version, committed_at, tag) of every commit; read once per table object."""
+        if self._log is None:
+            c = self.commits()
+            self._log = [] if c is None else [(r["version"], r["committed_at"], r["tag"])
+                                              for r in c.collect()]
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (to see commits made by another process)."""
+        self._log = None
+
     def current_version(self) -> str | None:
-        c = self.commits()
-        if c is None:
+        log = self._commit_log()
+        if not log:
             return None
-        row = c.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
-        return row["v"] if row else None
+        return max(log, key=lambda e: (e[1], e[0]))[0]
 
     def committed(self, tag: str) -> bool:
         """Whether a write carrying ``tag`` has been committed (used to skip redone steps)."""
-        c = self.commits()
-        return c is not None and c.where(F.col("tag") == tag).limit(1).count() > 0
+        return any(e[2] == tag for e in self._commit_log())
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
               tag: str | None = None, options: dict | None = None,
@@ -67,9 +77,11 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.version_path(version))
-        commit = self.spark.createDataFrame(
-            [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), tag)], COMMIT_SCHEMA)
+        log = self._commit_log()
+        entry = (version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), tag)
+        commit = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self.commits_path)
+        log.append(entry)
         return version
 
     def read(self, schema=None, options: dict | None = None) -> DataFrame:

@@ -16,8 +16,6 @@ sums are joined onto it.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,16 +30,18 @@ _CROSS_SCHEMA = "a string, b string, s double"
 
 
 def _block_gram(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Upper-triangle cross sums of one date block (z pivoted to dates x series)."""
+    """Upper-triangle cross sums of one date block (z placed in a dates x series matrix)."""
     if pdf.empty:
         return pd.DataFrame({"a": [], "b": [], "s": []})
-    m = pdf.pivot_table(index="d", columns="k", values="z", aggfunc="sum", fill_value=0.0)
-    names = m.columns.to_numpy()
-    g = m.to_numpy(dtype=np.float64)
-    gram = g.T @ g
+    d_codes, _ = pd.factorize(pdf["d"])
+    k_codes, names = pd.factorize(pdf["k"], sort=True)
+    m = np.zeros((d_codes.max() + 1, len(names)))
+    np.add.at(m, (d_codes, k_codes), pdf["z"].to_numpy(dtype=np.float64))
+    gram = m.T @ m
     ia, ib = np.triu_indices(len(names), k=1)
     vals = gram[ia, ib]
     keep = vals != 0.0
+    names = np.asarray(names, dtype=object)
     return pd.DataFrame({"a": names[ia[keep]], "b": names[ib[keep]], "s": vals[keep]})
 
 
@@ -55,10 +55,15 @@ def centred(obs: DataFrame, key: str, date: str, value: str) -> tuple[DataFrame,
     return means, z
 
 
-def cross_sums(z: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
-    """``sum(z_a * z_b)`` over shared dates for pairs ``a < b`` with a non-zero sum."""
-    total = z.count()
-    blocks = max(1, math.ceil(total / rows_per_block))
+def cross_sums(z: DataFrame, blocks: int | None = None) -> DataFrame:
+    """``sum(z_a * z_b)`` over shared dates for pairs ``a < b`` with a non-zero sum.
+
+    Dates are hashed into ``blocks`` groups (default: the session's shuffle partition
+    count, which a cluster sizes to its data). One date holds at most one row per
+    series, so a block's size is bounded by dates-per-block x series even when the
+    rows of one date are many.
+    """
+    blocks = blocks or int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocked = z.withColumn("_blk", F.pmod(F.hash("d"), F.lit(blocks)))
     partial = blocked.groupBy("_blk").applyInPandas(
         lambda pdf: _block_gram(pdf[["d", "k", "z"]]), _CROSS_SCHEMA)
@@ -68,15 +73,15 @@ def cross_sums(z: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
 def all_ordered_pairs(keys: DataFrame, key: str) -> DataFrame:
     """Every ordered pair of distinct keys, generated from dense indexes (no cross join)."""
     indexed = assign_serial(keys.select(key).distinct(), [key], out="_i", start=0)
-    n = indexed.count()
+    last = indexed.select(F.max("_i")).scalar()
     left = indexed.select(F.col(key).alias("a"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("_j"))
+                          F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_j"))
     right = indexed.select(F.col(key).alias("b"), F.col("_i").alias("_j"))
     return left.join(right, "_j").where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str, value: str,
-                         rows_per_block: int = 2_000_000) -> DataFrame:
+                         blocks: int | None = None) -> DataFrame:
     """Correlation of every ordered pair of distinct ``series`` keys over the mean-filled grid.
 
     ``obs`` holds ``(key, date, value)`` with one row per key and date; ``series`` lists
@@ -85,7 +90,7 @@ def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str,
     """
     means, z = centred(obs, key, date, value)
     sq = z.groupBy("k").agg(F.sum(F.col("z") * F.col("z")).alias("ss"))
-    half = cross_sums(z, rows_per_block)
+    half = cross_sums(z, blocks)
     both = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
     pairs = all_ordered_pairs(series, key)
     sa = sq.select(F.col("k").alias("a"), F.col("ss").alias("ss_a"))

@@ -4,8 +4,8 @@
 rows are range-partitioned on the order, sorted inside each partition, and numbered
 locally; a per-partition count table (one row per partition, so its size is bounded by
 the partition count, not the data) yields each partition's starting offset.
-The locally numbered rows are checkpointed first so that both uses of them see the same
-partition assignment even if a task is retried on another executor.
+The locally numbered rows are written to the shared storage root first, so both uses of
+them see the same partition assignment even if a task is retried on another executor.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import stage
 
 
 def assign_serial(df: DataFrame, order_cols: list[str], out: str = "serial_id",
@@ -24,12 +24,10 @@ def assign_serial(df: DataFrame, order_cols: list[str], out: str = "serial_id",
     to be deterministic.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = (ranged.withColumn("_pid", F.spark_partition_id())
-                    .withColumn("_mid", F.monotonically_increasing_id())
-                    .checkpoint(eager=True))
+    tagged = stage(ranged.withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_first",

@@ -257,32 +257,34 @@ def largest_price_moves(cur: DataFrame, skip_first_row: bool = False) -> DataFra
 
 def etf_symbols(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """Non-test ETF listings (flag exactly 'Y') with at least one current bar."""
-    syms = cur.select(F.col("symbol").alias("nasdaq_symbol")).distinct()
-    return (listings.where((F.col("test_issue") == "N") & (F.col("etf") == "Y"))
-                    .join(syms, "nasdaq_symbol", "left_semi")
-                    .select(F.col("nasdaq_symbol").alias("symbol")).distinct())
+    return etf_bars(listings, cur)[0]
 
 
 def etf_bars(listings: DataFrame, cur: DataFrame) -> tuple[DataFrame, DataFrame]:
-    etfs = etf_symbols(listings, cur)
-    obs = cur.join(etfs, "symbol", "left_semi").select("symbol", "trade_date", "adj_close")
-    return etfs, obs
+    """(ETF symbols, their current bars). The small ETF listing filters the bars with a
+    semi join; the ETF list is then taken from those bars, so every ETF has a bar and
+    the current bars are computed once."""
+    listed = (listings.where((F.col("test_issue") == "N") & (F.col("etf") == "Y"))
+                      .select(F.col("nasdaq_symbol").alias("symbol")))
+    obs = cur.join(listed, "symbol", "left_semi").select("symbol", "trade_date", "adj_close")
+    return obs.select("symbol").distinct(), obs
 
 
 def etf_price_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """Long-form date x ETF grid; gaps hold the ETF's mean adjusted close.
 
-    The grid is generated from dense date indexes exploded per ETF and joined back on
-    the index, so no cross join is planned; observed prices join on (date, symbol).
+    Each ETF explodes the calendar days between the first and last ETF bar date (two
+    scalar subqueries), and an equi-join keeps the days on which some ETF has a bar;
+    no cross join is planned and the grid's date side is bounded by the calendar.
+    Observed prices then join on (date, symbol).
     """
-    from tessera.operators.serial import assign_serial
     etfs, obs = etf_bars(listings, cur)
-    dates = assign_serial(obs.select("trade_date").distinct(), ["trade_date"], out="_i", start=0)
-    n = dates.count()
+    dates = obs.select("trade_date").distinct()
+    first = obs.select(F.min("trade_date")).scalar()
+    last = obs.select(F.max("trade_date")).scalar()
     means = obs.groupBy("symbol").agg(F.avg("adj_close").alias("_mean"))
-    grid = (etfs.select("symbol", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                       F.lit(n - 1).cast("long"))).alias("_i"))
-                .join(dates, "_i"))
+    grid = (etfs.select("symbol", F.explode(F.sequence(first, last)).alias("trade_date"))
+                .join(dates, "trade_date"))
     j = (grid.join(obs, ["symbol", "trade_date"], "left")
              .join(means, "symbol", "left"))
     return j.select("trade_date", "symbol",

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,16 @@ class Run:
             self.done.append(name)
         return t
 
+    def parallel(self, steps: dict[str, Callable[[], DataFrame]], workers: int = 8
+                 ) -> dict[str, VersionedTable]:
+        """Run independent steps concurrently; Spark schedules their jobs side by side.
+
+        Every step still commits on its own, so a stop leaves finished steps committed.
+        """
+        with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+            futures = {name: pool.submit(self.step, name, build) for name, build in steps.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def counts(self, names: list[str], label: str = "result") -> DataFrame:
         """Row count of each stored result, computed by Spark over the stored tables."""
         parts = [self.table(n).read().agg(F.count(F.lit(1)).alias("row_count"))
@@ -66,10 +77,13 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
                     dictionary: DataFrame, root: str, run_id: str | None = None) -> Run:
     """Three loads, then the eight analyses on the stored loads; every result stored."""
     run = Run(spark, root, run_id)
-    bars_t = run.step("ingest_bars", lambda: ingest.ingest_bars(daily_bars)[0])
-    run.step("rejected_bars", lambda: ingest.ingest_bars(daily_bars)[1])
-    lst_t = run.step("ingest_listings", lambda: ingest.ingest_listings(listings))
-    defs_t = run.step("flatten_definitions", lambda: market.flatten_definitions(dictionary))
+    loads = run.parallel({
+        "ingest_bars": lambda: ingest.ingest_bars(daily_bars)[0],
+        "rejected_bars": lambda: ingest.ingest_bars(daily_bars)[1],
+        "ingest_listings": lambda: ingest.ingest_listings(listings),
+        "flatten_definitions": lambda: market.flatten_definitions(dictionary),
+    })
+    bars_t, lst_t, defs_t = loads["ingest_bars"], loads["ingest_listings"], loads["flatten_definitions"]
 
     def cur() -> DataFrame:
         return market.current_from_processed(bars_t.read())
@@ -78,17 +92,22 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
         syms = bars_t.read().select(F.col("symbol").alias("nasdaq_symbol")).distinct()
         return lst_t.read().where(F.col("test_issue") == "N").join(syms, "nasdaq_symbol", "left_semi")
 
-    for name, column, definition in [
+    analyses = {
+        name: (lambda c=column, d=definition: market.code_distribution(valid(), defs_t.read(), c, d))
+        for name, column, definition in [
             ("financial_status_distribution", "financial_status", "Financial_Status"),
             ("market_category_distribution", "market_category", "Market_Category"),
-            ("listing_exchange_distribution", "listing_exchange", "Listing_Exchange")]:
-        run.step(name, lambda c=column, d=definition: market.code_distribution(valid(), defs_t.read(), c, d))
-    run.step("monthly_stats", lambda: market.monthly_stats(cur(), lst_t.read()))
-    run.step("active_day_counter", lambda: market.active_day_counter(cur()))
-    run.step("largest_price_moves", lambda: market.largest_price_moves(cur()))
-    run.step("etf_price_matrix", lambda: market.etf_price_matrix(lst_t.read(), cur()))
-    run.step("etf_best_correlation", lambda: market.etf_best_correlation(lst_t.read(), cur()))
-    run.step("monthly_p95", lambda: market.monthly_p95(cur()))
+            ("listing_exchange_distribution", "listing_exchange", "Listing_Exchange")]
+    }
+    analyses.update({
+        "monthly_stats": lambda: market.monthly_stats(cur(), lst_t.read()),
+        "active_day_counter": lambda: market.active_day_counter(cur()),
+        "largest_price_moves": lambda: market.largest_price_moves(cur()),
+        "etf_price_matrix": lambda: market.etf_price_matrix(lst_t.read(), cur()),
+        "etf_best_correlation": lambda: market.etf_best_correlation(lst_t.read(), cur()),
+        "monthly_p95": lambda: market.monthly_p95(cur()),
+    })
+    run.parallel(analyses)
     return run
 
 
@@ -111,13 +130,18 @@ def mart_build(spark: SparkSession, order_lines: DataFrame, order_headers: DataF
                root: str, run_id: str | None = None) -> Run:
     """Staging tables first, the marts from the stored staging tables, then the data tests."""
     run = Run(spark, root, run_id)
-    detail = run.step("stg_order_detail", lambda: marts.staged_lines(order_lines))
-    header = run.step("stg_order_header", lambda: marts.current_headers(order_headers))
-    run.step("category_revenue", lambda: marts.category_revenue(detail.read(), products, subcategories))
-    run.step("monthly_revenue", lambda: marts.monthly_revenue(detail.read()))
-    run.step("territory_monthly_due", lambda: marts.territory_monthly_due(header.read(), territories))
-    run.step("data_tests", lambda: marts.detail_tests(detail.read())
-             .unionByName(marts.header_tests(header.read(), order_headers)))
+    staged = run.parallel({
+        "stg_order_detail": lambda: marts.staged_lines(order_lines),
+        "stg_order_header": lambda: marts.current_headers(order_headers),
+    })
+    detail, header = staged["stg_order_detail"], staged["stg_order_header"]
+    run.parallel({
+        "category_revenue": lambda: marts.category_revenue(detail.read(), products, subcategories),
+        "monthly_revenue": lambda: marts.monthly_revenue(detail.read()),
+        "territory_monthly_due": lambda: marts.territory_monthly_due(header.read(), territories),
+        "data_tests": lambda: marts.detail_tests(detail.read())
+        .unionByName(marts.header_tests(header.read(), order_headers)),
+    })
     return run
 
 

@@ -55,3 +55,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_lineage"))
     return root
+
+
+def stage(df):
+    """Write ``df`` as a Parquet table under the shared storage root and read it back.
+
+    Cuts lineage like ``checkpoint()`` but with one columnar write instead of a
+    recomputation plus row serialization; every later use reads the same stored rows,
+    even if executors are lost.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/_staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

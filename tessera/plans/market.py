@@ -291,6 +291,18 @@ def etf_price_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
                     F.coalesce(F.col("adj_close"), F.col("_mean")).alias("price"))
 
 
+def etf_price_table(listings: DataFrame, cur: DataFrame) -> DataFrame:
+    """The mean-filled ETF grid as a wide table: one row per date, one column per ETF.
+
+    The column names come from the data: the sorted ETF symbols (one small row each)
+    are fetched to name the pivot columns. Wide rows grow with the ETF count, so the
+    long form (:func:`etf_price_matrix`) is the one to use for further work.
+    """
+    long = etf_price_matrix(listings, cur)
+    names = [r[0] for r in etf_bars(listings, cur)[0].orderBy("symbol").collect()]
+    return long.groupBy("trade_date").pivot("symbol", names).agg(F.first("price")).orderBy("trade_date")
+
+
 def etf_correlation_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of distinct ETFs over the mean-filled grid."""
     etfs, obs = etf_bars(listings, cur)
@@ -388,6 +400,10 @@ def run_etf_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return etf_price_matrix(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
+def run_etf_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etf_price_table(Tables(spark, data_dir).listings, _cur(spark, data_dir))
+
+
 def run_etf_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return etf_correlation_matrix(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 

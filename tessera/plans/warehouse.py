@@ -19,6 +19,8 @@ from tessera.catalog import Tables
 from tessera.functions.columns import fiscal_year, full_name
 from tessera.functions.hierarchy import decode_path, path_level
 from tessera.plans.marts import MONEY, current_headers
+from tessera.session import storage_root
+from tessera.sources.store import refresh_snapshot, table_in
 
 NAME_COLUMNS = ["title", "firstname", "middlename", "lastname", "suffix"]
 ADDRESS_FIELDS = ["address_line1", "address_line2", "city", "state_province", "postal_code",
@@ -311,9 +313,13 @@ def run_fiscal_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal_year_pivot(run_fiscal_year_sales(spark, data_dir))
 
 
-def run_state_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_state_country(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the stored state/country snapshot (unique on state and country) and read it."""
     t = Tables(spark, data_dir)
-    return state_country(t.people, t.sales_territories)
+    snapshot = table_in(spark, root or f"{storage_root(spark)}/state_country", "state_country")
+    refresh_snapshot(state_country(t.people, t.sales_territories), snapshot,
+                     ["state_province_code", "country_region_code"])
+    return snapshot.read()
 
 
 def run_decode_org_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,15 @@ class VersionedTable:
 
 def table_in(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> VersionedTable:
     return VersionedTable(spark, os.path.join(root, name), fmt)
+
+
+def refresh_snapshot(df: DataFrame, table: VersionedTable, unique_key: list[str]) -> str:
+    """Store a stored-result snapshot (a materialized view) after checking its unique key.
+
+    Readers keep seeing the previous snapshot until the new one is committed; a key that
+    occurs twice stops the refresh and leaves the old snapshot in place.
+    """
+    from tessera.operators.quality import duplicate_keys, enforce
+
+    enforce(duplicate_keys(df.select(*unique_key), table.root, unique_key), "unique key of snapshot")
+    return table.write(df)

@@ -118,3 +118,22 @@ def test_flatten_definitions_keeps_text(spark):
     df = spark.createDataFrame([("d.json", body)], "file_name string, body string")
     got = sorted(tuple(r) for r in market.flatten_definitions(df).collect())
     assert got == [("Listing_Exchange", "V", "Vía"), ("Market_Category", "Q", "Tier é One ")]
+
+
+def test_wide_price_table_matches_long_grid(spark):
+    listings = spark.createDataFrame([("E1", "N", "Y", "E1"), ("E2", "N", "Y", "E2"), ("S", "N", "N", "S")],
+                                     "symbol string, test_issue string, etf string, nasdaq_symbol string")
+    df = bars(spark, [("E1", 1, 1.0, 1), ("E1", 3, 3.0, 1), ("E2", 2, 5.0, 1), ("S", 4, 9.0, 1)])
+    cur = market.current_bars(df)
+    wide = market.etf_price_table(listings, cur).collect()
+    assert [r["trade_date"] for r in wide] == [day(1), day(2), day(3)]
+    assert [(r["E1"], r["E2"]) for r in wide] == [(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)]
+
+
+def test_snapshot_refresh_refuses_duplicate_keys(spark, scratch):
+    from tessera.sources.store import VersionedTable, refresh_snapshot
+    t = VersionedTable(spark, scratch + "/snap")
+    refresh_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), t, ["k"])
+    with pytest.raises(ValueError):
+        refresh_snapshot(spark.createDataFrame([(1, "a"), (1, "c")], "k int, v string"), t, ["k"])
+    assert sorted(r["k"] for r in t.read().collect()) == [1, 2]

@@ -12,6 +12,8 @@ from tessera.catalog import Tables
 from tessera.functions.xml import well_formed
 from tessera.operators import quality
 from tessera.plans.market import raw_bars
+from tessera.session import storage_root
+from tessera.sources.store import table_in
 
 # Columns the load and the mart tests require to be filled: (table, column).
 REQUIRED_COLUMNS = [
@@ -141,5 +143,14 @@ def run_check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_row_rules(Tables(spark, data_dir))
 
 
-def run_check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_domains(Tables(spark, data_dir))
+def run_check_domains(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set the malformed documents aside (with their text) for review; return the report."""
+    t = Tables(spark, data_dir)
+    report = check_domains(t)
+    docs = reduce(DataFrame.unionByName, [
+        t[table].select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                        F.col(id_col).cast("long").alias("row_id"), F.col(col).alias("document"))
+        for table, col, id_col in XML_COLUMNS])
+    held = report.join(docs, ["table_name", "column_name", "row_id"])
+    table_in(spark, root or f"{storage_root(spark)}/check_domains", "malformed_documents").write(held)
+    return report

@@ -20,6 +20,8 @@ from tessera.functions.columns import month_end, nulls_smallest, symbol_from_pat
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
+from tessera.session import storage_root
+from tessera.sources.store import table_in
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 UNSPECIFIED = "Unspecified"
@@ -58,6 +60,16 @@ def current_from_processed(bars: DataFrame) -> DataFrame:
         "symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
 
 
+def merge_bars(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert bar rows (already carrying their symbol) into stored current bars.
+
+    An incoming row replaces the stored one by the same rule that defines current bars,
+    so merging batches in any grouping ends in the current bars of all rows seen.
+    """
+    rows = incoming.select("symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
+    return current_from_processed(rows if stored is None else stored.unionByName(rows))
+
+
 def bar_symbols(daily_bars: DataFrame) -> DataFrame:
     """Distinct symbols that have at least one bar with a trade date."""
     return (raw_bars(daily_bars).where(F.col("trade_date").isNotNull())
@@ -364,8 +376,13 @@ def _cur(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(Tables(spark, data_dir).daily_bars)
 
 
-def run_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cur(spark, data_dir).select("symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
+def run_current_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the raw bar rows into the stored current bars table and read it back."""
+    table = table_in(spark, root or f"{storage_root(spark)}/current_bars", "current_bars")
+    stored = table.read() if table.exists() else None
+    rows = raw_bars(Tables(spark, data_dir).daily_bars).where(F.col("trade_date").isNotNull())
+    table.write(merge_bars(stored, rows))
+    return table.read()
 
 
 def run_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,9 +433,12 @@ def run_listing_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_bar_coverage(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
-def run_bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_bar_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the failing raw rows in their own table, apart from processed bars."""
     t = Tables(spark, data_dir)
-    return bar_validation(t.daily_bars, t.listings)
+    quarantine = table_in(spark, root or f"{storage_root(spark)}/bar_validation", "quarantined_bars")
+    quarantine.write(bar_validation(t.daily_bars, t.listings))
+    return quarantine.read()
 
 
 def run_flatten_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

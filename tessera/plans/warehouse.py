@@ -322,8 +322,13 @@ def run_state_country(spark: SparkSession, data_dir: str, root: str | None = Non
     return snapshot.read()
 
 
-def run_decode_org_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_org_hierarchy(Tables(spark, data_dir).employees)
+def run_decode_org_hierarchy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store employees with their decoded path and level beside the row; return the paths."""
+    employees = Tables(spark, data_dir).employees
+    decoded = employees.join(decode_org_hierarchy(employees), "businessentityid")
+    table = table_in(spark, root or f"{storage_root(spark)}/decode_org_hierarchy", "employees")
+    table.write(decoded)
+    return table.read().select("businessentityid", "organization_node", "organization_level")
 
 
 def run_alias_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,6 @@ RAW_BAR_SCHEMA = ("source_file string, trade_date date, open double, high double
                   "close double, adj_close double, volume bigint, loaded_at timestamp_ntz")
 
 
-def merge_bars(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of processed bar rows into stored current bars."""
-    incoming = batch.select("symbol", "trade_date", *market.BAR_COLUMNS, "loaded_at")
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    return market.current_from_processed(rows)
-
-
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     current = table_in(spark, root, "current_bars")
@@ -44,7 +37,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         rejected.write(bad if old is None else old.unionByName(bad), tag=tag)
     if not current.committed(tag):
         stored = current.read() if current.exists() else None
-        current.write(merge_bars(stored, rows.where(F.col("trade_date").isNotNull())), tag=tag)
+        current.write(market.merge_bars(stored, rows.where(F.col("trade_date").isNotNull())), tag=tag)
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1):

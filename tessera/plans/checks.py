@@ -12,7 +12,7 @@ from tessera.catalog import Tables
 from tessera.functions.xml import well_formed
 from tessera.operators import quality
 from tessera.plans.market import raw_bars
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
 # Columns the load and the mart tests require to be filled: (table, column).
@@ -152,5 +152,5 @@ def run_check_domains(spark: SparkSession, data_dir: str, root: str | None = Non
                         F.col(id_col).cast("long").alias("row_id"), F.col(col).alias("document"))
         for table, col, id_col in XML_COLUMNS])
     held = report.join(docs, ["table_name", "column_name", "row_id"])
-    table_in(spark, root or f"{storage_root(spark)}/check_domains", "malformed_documents").write(held)
+    table_in(spark, root or fresh_root(spark, "check_domains"), "malformed_documents").write(held)
     return report

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
-from tessera.functions.columns import fiscal_year
 from tessera.operators.serial import assign_serial
 from tessera.plans.marts import DETAIL_COLUMNS, MONEY, current_headers, staged_lines
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
 
@@ -131,7 +130,7 @@ def run_cascade_delete_orders(spark: SparkSession, data_dir: str, root: str | No
     """Delete cancelled orders (status 6) and their lines; store both tables, return the lines."""
     t = Tables(spark, data_dir)
     headers, lines = cascade_delete(t.order_headers, t.order_lines, F.col("status") == 6)
-    root = root or f"{storage_root(spark)}/cascade_delete_orders"
+    root = root or fresh_root(spark, "cascade_delete_orders")
     table_in(spark, root, "order_headers").write(headers)
     lines_table = table_in(spark, root, "order_lines")
     lines_table.write(lines)
@@ -142,6 +141,6 @@ def run_territory_sales_refresh(spark: SparkSession, data_dir: str, root: str |
     """Refresh territory sales and commit the result as a new version of the territory table."""
     t = Tables(spark, data_dir)
     refreshed = territory_sales_refresh(t.sales_territories, t.order_headers)
-    table = table_in(spark, root or f"{storage_root(spark)}/territory_sales_refresh", "sales_territories")
+    table = table_in(spark, root or fresh_root(spark, "territory_sales_refresh"), "sales_territories")
     table.write(refreshed)
     return table.read()

@@ -20,7 +20,7 @@ from tessera.functions.columns import month_end, nulls_smallest, symbol_from_pat
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -378,7 +378,7 @@ def _cur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_current_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the raw bar rows into the stored current bars table and read it back."""
-    table = table_in(spark, root or f"{storage_root(spark)}/current_bars", "current_bars")
+    table = table_in(spark, root or fresh_root(spark, "current_bars"), "current_bars")
     stored = table.read() if table.exists() else None
     rows = raw_bars(Tables(spark, data_dir).daily_bars).where(F.col("trade_date").isNotNull())
     table.write(merge_bars(stored, rows))
@@ -436,7 +436,7 @@ def run_listing_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_bar_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the failing raw rows in their own table, apart from processed bars."""
     t = Tables(spark, data_dir)
-    quarantine = table_in(spark, root or f"{storage_root(spark)}/bar_validation", "quarantined_bars")
+    quarantine = table_in(spark, root or fresh_root(spark, "bar_validation"), "quarantined_bars")
     quarantine.write(bar_validation(t.daily_bars, t.listings))
     return quarantine.read()
 

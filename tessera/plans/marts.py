@@ -16,7 +16,7 @@ from tessera.catalog import Tables
 from tessera.functions.columns import fiscal_year
 from tessera.operators import quality
 from tessera.operators.latest import latest_per_key
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
 UNKNOWN_CATEGORY = "Unknown Category"
@@ -163,7 +163,7 @@ def territory_fiscal_year_due(headers: DataFrame, territories: DataFrame) -> Dat
 
 def run_stg_order_detail(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the staging table of order lines, store its test report, read it back."""
-    root = root or f"{storage_root(spark)}/stg_order_detail"
+    root = root or fresh_root(spark, "stg_order_detail")
     table = table_in(spark, root, "stg_order_detail")
     table.write(staged_lines(Tables(spark, data_dir).order_lines))
     table_in(spark, root, "stg_order_detail_tests").write(detail_tests(table.read()))
@@ -172,7 +172,7 @@ def run_stg_order_detail(spark: SparkSession, data_dir: str, root: str | None =
 
 def run_stg_order_header(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the staging table of current order headers, store its test report, read it back."""
-    root = root or f"{storage_root(spark)}/stg_order_header"
+    root = root or fresh_root(spark, "stg_order_header")
     raw = Tables(spark, data_dir).order_headers
     table = table_in(spark, root, "stg_order_header")
     table.write(current_headers(raw))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.plans import ingest, market, marts
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import VersionedTable, table_in
 
 
@@ -114,7 +114,7 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
 def run_market_analysis_run(spark: SparkSession, data_dir: str, root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    root = root or f"{storage_root(spark)}/market_analysis_run"
+    root = root or fresh_root(spark, "market_analysis_run")
     run = market_analysis(spark, t.daily_bars, t.listings, t.code_dictionary, root, run_id)
     return run.counts(MARKET_RESULTS)
 
@@ -148,7 +148,7 @@ def mart_build(spark: SparkSession, order_lines: DataFrame, order_headers: DataF
 def run_mart_build(spark: SparkSession, data_dir: str, root: str | None = None,
                    run_id: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    root = root or f"{storage_root(spark)}/mart_build"
+    root = root or fresh_root(spark, "mart_build")
     run = mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
                      t.sales_territories, root, run_id)
     return run.counts(MART_MODELS, label="model")
@@ -201,7 +201,7 @@ def create_mart_views(spark: SparkSession) -> DataFrame:
 
 def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    root = root or f"{storage_root(spark)}/mart_views"
+    root = root or fresh_root(spark, "mart_views")
     detail = table_in(spark, root, "stg_order_detail")
     header = table_in(spark, root, "stg_order_header")
     detail.write(marts.staged_lines(t.order_lines))
@@ -236,6 +236,6 @@ def backfill_monthly_revenue(order_lines: DataFrame, mart: VersionedTable,
 def run_backfill_monthly_revenue(spark: SparkSession, data_dir: str, root: str | None = None,
                                  start: _dt.date = _dt.date(2011, 1, 1),
                                  end: _dt.date = _dt.date(2024, 1, 1)) -> DataFrame:
-    mart = table_in(spark, root or f"{storage_root(spark)}/backfill_monthly_revenue", "monthly_revenue")
+    mart = table_in(spark, root or fresh_root(spark, "backfill_monthly_revenue"), "monthly_revenue")
     backfill_monthly_revenue(Tables(spark, data_dir).order_lines, mart, start, end)
     return mart.read().select("year", "month", "total_revenue_per_month", "number_of_items_per_month")

@@ -19,7 +19,7 @@ from tessera.catalog import Tables
 from tessera.functions.columns import fiscal_year, full_name
 from tessera.functions.hierarchy import decode_path, path_level
 from tessera.plans.marts import MONEY, current_headers
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import refresh_snapshot, table_in
 
 NAME_COLUMNS = ["title", "firstname", "middlename", "lastname", "suffix"]
@@ -316,7 +316,7 @@ def run_fiscal_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_state_country(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the stored state/country snapshot (unique on state and country) and read it."""
     t = Tables(spark, data_dir)
-    snapshot = table_in(spark, root or f"{storage_root(spark)}/state_country", "state_country")
+    snapshot = table_in(spark, root or fresh_root(spark, "state_country"), "state_country")
     refresh_snapshot(state_country(t.people, t.sales_territories), snapshot,
                      ["state_province_code", "country_region_code"])
     return snapshot.read()
@@ -326,7 +326,7 @@ def run_decode_org_hierarchy(spark: SparkSession, data_dir: str, root: str | Non
     """Store employees with their decoded path and level beside the row; return the paths."""
     employees = Tables(spark, data_dir).employees
     decoded = employees.join(decode_org_hierarchy(employees), "businessentityid")
-    table = table_in(spark, root or f"{storage_root(spark)}/decode_org_hierarchy", "employees")
+    table = table_in(spark, root or fresh_root(spark, "decode_org_hierarchy"), "employees")
     table.write(decoded)
     return table.read().select("businessentityid", "organization_node", "organization_level")
 

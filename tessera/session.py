@@ -57,6 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def fresh_root(spark: SparkSession, name: str) -> str:
+    """A new folder under the storage root for one call of a job that keeps state.
+
+    Jobs that upsert or resume keep their state where the caller says; when the caller
+    names no root, each call gets its own, so separate calls never mix their state.
+    """
+    import uuid
+
+    return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
 def stage(df):
     """Write ``df`` as a Parquet table under the shared storage root and read it back.
 

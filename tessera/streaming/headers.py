@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.operators.latest import latest_per_key
-from tessera.session import storage_root
+from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
 STATE_COLUMNS = ["salesorderid", "revisionnumber", "orderdate", "status", "territoryid",
@@ -58,6 +58,6 @@ def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
 
 
 def run_order_header_current(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or f"{storage_root(spark)}/order_header_current"
+    root = root or fresh_root(spark, "order_header_current")
     apply_changes(spark, Tables(spark, data_dir).order_headers, root)
     return table_in(spark, root, "order_header_current").read()

@@ -20,6 +20,7 @@ from tessera.functions.columns import month_end, nulls_smallest, symbol_from_pat
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
+from tessera.operators.serial import assign_serial
 from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
@@ -97,16 +98,18 @@ def valid_symbols(listings: DataFrame, daily_bars: DataFrame, offset: int = 0,
     """The configured slice of non-test listings (by ``nasdaq_symbol``), keeping those with bars.
 
     ``limit`` 0 means no limit. The slice is taken before the bar check, so a listing
-    without bars is dropped without the slice being refilled.
+    without bars is dropped without the slice being refilled. Positions come from dense
+    serial numbers over (nasdaq_symbol, symbol), so the slice is a distributed filter
+    rather than a single-partition offset.
     """
     cols = listings.columns
-    ordered = listings.where(F.col("test_issue") == "N").orderBy("nasdaq_symbol")
-    if offset:
-        ordered = ordered.offset(offset)
+    numbered = assign_serial(listings.where(F.col("test_issue") == "N"),
+                             ["nasdaq_symbol", "symbol"], out="_pos", start=0)
+    in_slice = F.col("_pos") >= offset
     if limit:
-        ordered = ordered.limit(limit)
+        in_slice = in_slice & (F.col("_pos") < offset + limit)
     syms = bar_symbols(daily_bars).withColumnRenamed("symbol", "nasdaq_symbol")
-    return ordered.join(syms, "nasdaq_symbol", "left_semi").select(*cols)
+    return numbered.where(in_slice).join(syms, "nasdaq_symbol", "left_semi").select(*cols)
 
 
 def flatten_definitions(dictionary: DataFrame, body_col: str = "body") -> DataFrame:

@@ -5,8 +5,8 @@ centring, so the grid never has to be built: with ``z = x - mean(x)`` on observe
 rows, ``corr(a, b) = sum(z_a * z_b) / sqrt(sum(z_a^2) * sum(z_b^2))`` where the cross
 sum runs over dates both series observed.
 
-The cross sums are a Gram matrix ``Z^T Z``. Dates are hashed into blocks sized from the
-data; each block's dense sub-matrix is multiplied with numpy inside an Arrow-batched
+The cross sums are a Gram matrix ``Z^T Z``. Dates are cut into contiguous calendar
+blocks; each block's dense sub-matrix is multiplied with numpy inside an Arrow-batched
 ``applyInPandas`` task, and the partial products are summed per pair by a partially
 aggregated ``groupBy``. This replaces a date self-join, which would emit every pair of
 series on every date. Pairs that never share a date correlate at 0 (both series
@@ -55,16 +55,16 @@ def centred(obs: DataFrame, key: str, date: str, value: str) -> tuple[DataFrame,
     return means, z
 
 
-def cross_sums(z: DataFrame, blocks: int | None = None) -> DataFrame:
+def cross_sums(z: DataFrame, block_days: int = 90) -> DataFrame:
     """``sum(z_a * z_b)`` over shared dates for pairs ``a < b`` with a non-zero sum.
 
-    Dates are hashed into ``blocks`` groups (default: the session's shuffle partition
-    count, which a cluster sizes to its data). One date holds at most one row per
-    series, so a block's size is bounded by dates-per-block x series even when the
-    rows of one date are many.
+    Dates are grouped into contiguous ranges of ``block_days`` calendar days. Each block
+    is one dense (dates x series) matrix whose Gram product covers all of its dates at
+    once, so the pair output per block is at most series^2 / 2 however many dates it
+    spans, and the number of blocks is bounded by the calendar, not by the data or the
+    cluster. A block holds at most ``block_days`` rows per series.
     """
-    blocks = blocks or int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocked = z.withColumn("_blk", F.pmod(F.hash("d"), F.lit(blocks)))
+    blocked = z.withColumn("_blk", F.floor(F.unix_date("d") / F.lit(block_days)))
     partial = blocked.groupBy("_blk").applyInPandas(
         lambda pdf: _block_gram(pdf[["d", "k", "z"]]), _CROSS_SCHEMA)
     return partial.groupBy("a", "b").agg(F.sum("s").alias("s"))
@@ -81,7 +81,7 @@ def all_ordered_pairs(keys: DataFrame, key: str) -> DataFrame:
 
 
 def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str, value: str,
-                         blocks: int | None = None) -> DataFrame:
+                         block_days: int = 90) -> DataFrame:
     """Correlation of every ordered pair of distinct ``series`` keys over the mean-filled grid.
 
     ``obs`` holds ``(key, date, value)`` with one row per key and date; ``series`` lists
@@ -90,7 +90,7 @@ def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str,
     """
     means, z = centred(obs, key, date, value)
     sq = z.groupBy("k").agg(F.sum(F.col("z") * F.col("z")).alias("ss"))
-    half = cross_sums(z, blocks)
+    half = cross_sums(z, block_days)
     both = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
     pairs = all_ordered_pairs(series, key)
     sa = sq.select(F.col("k").alias("a"), F.col("ss").alias("ss_a"))

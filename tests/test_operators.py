@@ -99,7 +99,7 @@ def test_pairwise_correlation_matches_pandas(spark, seed):
     keys = sorted({r[0] for r in rows})
     obs = spark.createDataFrame(rows, "k string, d date, x double")
     series = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = pairwise_correlation(obs, series, "k", "d", "x", blocks=5).toPandas()
+    got = pairwise_correlation(obs, series, "k", "d", "x", block_days=7).toPandas()
     expect = filled_corr(pd.DataFrame(rows, columns=["k", "d", "x"]), keys)
     assert len(got) == len(keys) * (len(keys) - 1)
     for r in got.itertuples():

@@ -111,3 +111,64 @@ def refresh_snapshot(df: DataFrame, table: VersionedTable, unique_key: list[str]
 
     enforce(duplicate_keys(df.select(*unique_key), table.root, unique_key), "unique key of snapshot")
     return table.write(df)
+
+
+class KeyedState:
+    """State kept as a compacted base plus the batches applied since, merged on read.
+
+    Applying a batch writes only that batch's rows (a committed folder tagged with the
+    batch id), so ingest cost follows the batch, not the state. ``merge`` turns the union
+    of base and batch rows into the state (for example, latest row per key); every
+    ``compact_every`` batches the merged state becomes the new base. A batch whose tag is
+    committed is never applied again, and a write that was never committed is never
+    read, so restarts neither lose nor repeat batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge, compact_every: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{self.root}/base")
+        self.batches = VersionedTable(spark, f"{self.root}/batches")
+
+    def applied(self, tag: str) -> bool:
+        return self.batches.committed(tag)
+
+    def _merged_count(self) -> int:
+        version = self.base.current_version()
+        if version is None:
+            return 0
+        tag = next(e[2] for e in self.base._commit_log() if e[0] == version)
+        return int(tag.split(":", 1)[1])
+
+    def _pending(self) -> list[str]:
+        log = sorted(self.batches._commit_log(), key=lambda e: (e[1], e[0]))
+        return [e[0] for e in log[self._merged_count():]]
+
+    def apply(self, rows: DataFrame, tag: str) -> bool:
+        """Apply one batch unless its tag is already committed; returns whether it ran."""
+        if self.applied(tag):
+            return False
+        self.batches.write(rows, tag=tag)
+        if len(self._pending()) >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        total = len(self.batches._commit_log())
+        self.base.write(self.read(), tag=f"upto:{total}")
+
+    def read(self) -> DataFrame:
+        parts = [self.spark.read.parquet(self.batches.version_path(v)) for v in self._pending()]
+        if self.base.exists():
+            parts.insert(0, self.base.read())
+        if not parts:
+            raise FileNotFoundError(f"no state under {self.root}")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self.merge(rows)
+
+    def exists(self) -> bool:
+        return self.base.exists() or bool(self.batches._commit_log())

@@ -5,7 +5,8 @@ current bars keyed by (symbol, trade_date): an arriving row replaces the stored
 when it was loaded later, or at the same time with a larger volume, then a larger
 adjusted close (the same rule that defines current bars), so the merged table after
 any sequence of batches equals the current bars of everything seen. Rows without a
-trade date go to a rejected table.
+trade date go to a rejected table. A batch writes only its own rows; the state is
+merged on read and compacted every few batches (:class:`KeyedState`).
 
 Exactly-once across restarts: the stream's checkpoint records which files each batch
 read, and every table write is tagged with the batch id. A batch replayed after a
@@ -19,25 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import market
-from tessera.sources.store import table_in
+from tessera.sources.store import KeyedState
 
 RAW_BAR_SCHEMA = ("source_file string, trade_date date, open double, high double, low double, "
                   "close double, adj_close double, volume bigint, loaded_at timestamp_ntz")
 
 
+def current_state(spark: SparkSession, root: str) -> KeyedState:
+    """The stored current bars: a compacted base plus the micro-batches since."""
+    return KeyedState(spark, f"{root}/current_bars", market.current_from_processed)
+
+
+def rejected_state(spark: SparkSession, root: str) -> KeyedState:
+    return KeyedState(spark, f"{root}/rejected_bars", lambda rows: rows)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
-    current = table_in(spark, root, "current_bars")
-    rejected = table_in(spark, root, "rejected_bars")
     tag = f"batch:{batch_id}"
     rows = market.raw_bars(batch)
-    if not rejected.committed(tag):
-        old = rejected.read() if rejected.exists() else None
-        bad = rows.where(F.col("trade_date").isNull())
-        rejected.write(bad if old is None else old.unionByName(bad), tag=tag)
-    if not current.committed(tag):
-        stored = current.read() if current.exists() else None
-        current.write(market.merge_bars(stored, rows.where(F.col("trade_date").isNotNull())), tag=tag)
+    rejected_state(spark, root).apply(rows.where(F.col("trade_date").isNull()), tag)
+    current_state(spark, root).apply(
+        rows.where(F.col("trade_date").isNotNull())
+            .select("symbol", "trade_date", *market.BAR_COLUMNS, "loaded_at"), tag)
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1):
@@ -59,4 +64,4 @@ def ingest_stream(spark: SparkSession, source: str, root: str, files_per_batch:
 def run_until_done(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     query = ingest_stream(spark, source, root, files_per_batch)
     query.awaitTermination()
-    return table_in(spark, root, "current_bars").read()
+    return current_state(spark, root).read()

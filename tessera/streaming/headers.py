@@ -3,19 +3,22 @@
 Header rows are applied one calendar month of modification date at a time, oldest
 first. An incoming row inserts a new order or replaces the stored row when its
 (modification date, revision) is greater; otherwise it is ignored, so exact repeats
-change nothing. Each applied batch is committed as a new table version tagged with
-its month; a restart skips committed months and resumes at the first unapplied one.
+change nothing. Each batch is committed on its own, tagged with its month, and merged
+into the state on read (compacted every few batches); a restart skips committed months
+and resumes at the first unapplied one.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.operators.latest import latest_per_key
 from tessera.session import fresh_root
-from tessera.sources.store import table_in
+from tessera.sources.store import KeyedState
 
 STATE_COLUMNS = ["salesorderid", "revisionnumber", "orderdate", "status", "territoryid",
                  "salespersonid", "subtotal", "taxamt", "freight", "totaldue", "rowguid",
@@ -36,22 +39,26 @@ def batch_months(headers: DataFrame) -> list[str]:
     return [r["m"] for r in months]
 
 
+def header_state(spark: SparkSession, root: str) -> KeyedState:
+    """Current headers: compacted base plus the monthly batches applied since."""
+    return KeyedState(spark, f"{root}/order_header_current", lambda rows: merge_headers(None, rows))
+
+
 def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
                   stop_after: int | None = None) -> list[str]:
     """Apply every unapplied monthly batch; returns the months applied in this call.
 
     ``stop_after`` ends the call after that many batches (to pause a long catch-up).
     """
-    state = table_in(spark, root, "order_header_current")
+    state = header_state(spark, root)
     applied = []
     for month in batch_months(headers):
-        tag = f"month:{month}"
-        if state.committed(tag):
-            continue
-        batch = headers.where(F.date_format("modifieddate", "yyyy-MM") == month)
-        stored = state.read() if state.exists() else None
-        state.write(merge_headers(stored, batch), tag=tag)
-        applied.append(month)
+        start = _dt.datetime.strptime(month, "%Y-%m")
+        end = (start + _dt.timedelta(days=32)).replace(day=1)
+        in_month = (F.col("modifieddate") >= F.lit(start)) & (F.col("modifieddate") < F.lit(end))
+        batch = headers.where(in_month).select(*STATE_COLUMNS)
+        if state.apply(batch, f"month:{month}"):
+            applied.append(month)
         if stop_after is not None and len(applied) >= stop_after:
             break
     return applied
@@ -60,4 +67,4 @@ def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
 def run_order_header_current(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_root(spark, "order_header_current")
     apply_changes(spark, Tables(spark, data_dir).order_headers, root)
-    return table_in(spark, root, "order_header_current").read()
+    return header_state(spark, root).read()

@@ -79,7 +79,7 @@ def test_order_header_merge_resumes(spark, sf_mid, scratch):
     assert len(first) == 3 and not set(first) & set(rest)
     assert headers.apply_changes(spark, h, scratch) == []
     cols = ", ".join(headers.STATE_COLUMNS)
-    assert_same(table_in(spark, scratch, "order_header_current").read(), sf_mid,
+    assert_same(headers.header_state(spark, scratch).read(), sf_mid,
                 "WITH " + marts_sql.CURRENT_HEADERS_CTE + f"SELECT {cols} FROM hdr")
 
 
@@ -93,6 +93,23 @@ def test_bar_stream_equals_current_bars(spark, sf_mid, scratch):
     raw.where(F.col("loaded_at") >= F.lit(cut)).write.parquet(os.path.join(src, "b"))
     out = bars.run_until_done(spark, src + "/*", root, files_per_batch=2)
     assert_same(out, sf_mid, market_sql.CURRENT_BARS, rel=0, abs_=0)
-    rejected = table_in(spark, root, "rejected_bars").read().count()
+    rejected = bars.rejected_state(spark, root).read().count()
     assert rejected == raw.where(F.col("trade_date").isNull()).count()
     assert market.current_bars(raw).count() == out.count()
+
+
+def test_keyed_state_compacts_and_skips_replayed_batches(spark, scratch):
+    from tessera.operators.latest import latest_per_key
+    from tessera.sources.store import KeyedState
+
+    merge = lambda rows: latest_per_key(rows, ["k"], [F.col("t")])
+    state = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
+    batches = [[(1, 1, "a"), (2, 1, "b")], [(1, 3, "c")], [(2, 0, "old")], [(3, 5, "d")], [(1, 2, "late")]]
+    for i, rows in enumerate(batches):
+        assert state.apply(spark.createDataFrame(rows, "k int, t int, v string"), f"b{i}")
+    assert not state.apply(spark.createDataFrame([(9, 9, "x")], "k int, t int, v string"), "b1")
+    got = {r["k"]: r["v"] for r in state.read().collect()}
+    assert got == {1: "c", 2: "b", 3: "d"}
+    again = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
+    assert {r["k"]: r["v"] for r in again.read().collect()} == got
+    assert again.base.exists() and len(again._pending()) == 1

@@ -55,7 +55,9 @@ def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
     for month in batch_months(headers):
         start = _dt.datetime.strptime(month, "%Y-%m")
         end = (start + _dt.timedelta(days=32)).replace(day=1)
-        in_month = (F.col("modifieddate") >= F.lit(start)) & (F.col("modifieddate") < F.lit(end))
+        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+        in_month = (F.col("modifieddate") >= lo) & (F.col("modifieddate") < hi)
         batch = headers.where(in_month).select(*STATE_COLUMNS)
         if state.apply(batch, f"month:{month}"):
             applied.append(month)

@@ -143,7 +143,10 @@ def test_valid_symbol_slice_is_not_refilled(spark):
     rows = [(s, "N", s) for s in ["A", "B", "C", "D", "E"]] + [("T", "Y", "T")]
     listings = spark.createDataFrame(rows, "symbol string, test_issue string, nasdaq_symbol string")
     df = bars(spark, [(s, 1, 1.0, 1) for s in ["A", "C", "D", "E", "T"]])
-    got = lambda o, k: sorted(r["symbol"] for r in market.valid_symbols(listings, df, o, k).collect())
+
+    def got(offset, limit):
+        return sorted(r["symbol"] for r in market.valid_symbols(listings, df, offset, limit).collect())
+
     assert got(0, 2) == ["A"]
     assert got(1, 3) == ["C", "D"]
     assert got(2, 0) == ["C", "D", "E"]

@@ -87,10 +87,10 @@ def test_bar_stream_equals_current_bars(spark, sf_mid, scratch):
     raw = Tables(spark, sf_mid).daily_bars
     src = os.path.join(scratch, "arrivals")
     root = os.path.join(scratch, "stream")
-    cut = raw.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
-    raw.where(F.col("loaded_at") < F.lit(cut)).write.parquet(os.path.join(src, "a"))
+    cut = F.lit(raw.select(F.percentile_approx("loaded_at", 0.5)).first()[0].isoformat(sep=" ")).cast("timestamp_ntz")
+    raw.where(F.col("loaded_at") < cut).write.parquet(os.path.join(src, "a"))
     bars.run_until_done(spark, src + "/*", root, files_per_batch=2)
-    raw.where(F.col("loaded_at") >= F.lit(cut)).write.parquet(os.path.join(src, "b"))
+    raw.where(F.col("loaded_at") >= cut).write.parquet(os.path.join(src, "b"))
     out = bars.run_until_done(spark, src + "/*", root, files_per_batch=2)
     assert_same(out, sf_mid, market_sql.CURRENT_BARS, rel=0, abs_=0)
     rejected = bars.rejected_state(spark, root).read().count()
@@ -102,7 +102,9 @@ def test_keyed_state_compacts_and_skips_replayed_batches(spark, scratch):
     from tessera.operators.latest import latest_per_key
     from tessera.sources.store import KeyedState
 
-    merge = lambda rows: latest_per_key(rows, ["k"], [F.col("t")])
+    def merge(rows):
+        return latest_per_key(rows, ["k"], [F.col("t")])
+
     state = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
     batches = [[(1, 1, "a"), (2, 1, "b")], [(1, 3, "c")], [(2, 0, "old")], [(3, 5, "d")], [(1, 2, "late")]]
     for i, rows in enumerate(batches):

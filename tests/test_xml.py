@@ -49,6 +49,14 @@ def cut(s, n):
     return None if s is None else s[:n]
 
 
+def first(xs):
+    return xs[0] if xs else None
+
+
+def strip(s):
+    return None if s is None else s.strip()
+
+
 def d10(s):
     if s is None:
         return None
@@ -100,7 +108,9 @@ def expect_education(jc: pd.DataFrame) -> list[tuple]:
     out = []
     for r in jc.itertuples():
         for e in kids(parse(r.resume), "Education"):
-            f = lambda n, k: cut(txt(kids(e, n)), k)
+            def f(n, k, e=e):
+                return cut(txt(kids(e, n)), k)
+
             loc = ["Edu.Location", "Location"]
             out.append((r.jobcandidateid, f("Edu.Level", 50), d10(txt(kids(e, "Edu.StartDate"))),
                         d10(txt(kids(e, "Edu.EndDate"))), f("Edu.Degree", 50), f("Edu.Major", 50),
@@ -115,10 +125,8 @@ def expect_contacts(pp: pd.DataFrame) -> list[tuple]:
     out = []
     for r in pp.itertuples():
         root = parse(r.additionalcontactinfo)
-        first = lambda xs: xs[0] if xs else None
         tel, ad, em = (first(kids(root, n)) for n in ("telephoneNumber", "homePostalAddress", "eMail"))
         si = first(kids(em, "SpecialInstructions"))
-        strip = lambda s: None if s is None else s.strip()
         out.append((r.businessentityid, r.firstname, r.middlename, r.lastname, txt(kids(tel, "number")),
                     strip(txt(kids(tel, "SpecialInstructions"))), txt(kids(ad, "Street")),
                     txt(kids(ad, "City")), txt(kids(ad, "StateProvince")), txt(kids(ad, "PostalCode")),
@@ -144,7 +152,9 @@ def expect_demographics(pp: pd.DataFrame) -> list[tuple]:
     out = []
     for r in pp[pp.demographics.notna()].itertuples():
         root = parse(r.demographics)
-        f = lambda n: txt(kids(root, n))
+        def f(n, root=root):
+            return txt(kids(root, n))
+
         flag = f("HomeOwnerFlag")
         out.append((r.businessentityid, money(f("TotalPurchaseYTD")), d10(f("DateFirstPurchase")),
                     d10(f("BirthDate")), cut(f("MaritalStatus"), 1), cut(f("YearlyIncome"), 30),

@@ -199,14 +199,25 @@ def create_mart_views(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    root = root or fresh_root(spark, "mart_views")
+def rebuild_staging(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame,
+                    products: DataFrame, subcategories: DataFrame, territories: DataFrame,
+                    root: str) -> None:
+    """Store new versions of both staging tables and point the staging views at them.
+
+    The mart views are SQL over the staging views, so they show the rebuilt data on
+    their next read without being re-created.
+    """
     detail = table_in(spark, root, "stg_order_detail")
     header = table_in(spark, root, "stg_order_header")
-    detail.write(marts.staged_lines(t.order_lines))
-    header.write(marts.current_headers(t.order_headers))
-    publish_staging(detail.read(), header.read(), t.products, t.product_subcategories, t.sales_territories)
+    detail.write(marts.staged_lines(order_lines))
+    header.write(marts.current_headers(order_headers))
+    publish_staging(detail.read(), header.read(), products, subcategories, territories)
+
+
+def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    rebuild_staging(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
+                    t.sales_territories, root or fresh_root(spark, "mart_views"))
     return create_mart_views(spark)
 
 

@@ -59,15 +59,15 @@ def test_backfill_replaces_only_the_range(spark, sf_mid, scratch):
     assert_same(mart.read(), sf_mid, marts_sql.MONTHLY_REVENUE)
 
 
-def test_mart_views_follow_rebuilt_staging(spark, sf_mid):
+def test_mart_views_follow_rebuilt_staging(spark, sf_mid, scratch):
     t = Tables(spark, sf_mid)
-    runs.publish_staging(marts.staged_lines(t.order_lines), marts.current_headers(t.order_headers),
-                         t.products, t.product_subcategories, t.sales_territories)
+    runs.rebuild_staging(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
+                         t.sales_territories, scratch)
     runs.create_mart_views(spark)
     before = spark.table("monthly_revenue").count()
-    few = marts.staged_lines(t.order_lines).where(F.year("modifieddate") == 2013)
-    runs.publish_staging(few, marts.current_headers(t.order_headers), t.products,
-                         t.product_subcategories, t.sales_territories)
+    few = t.order_lines.where(F.year("modifieddate") == 2013)
+    runs.rebuild_staging(spark, few, t.order_headers, t.products, t.product_subcategories,
+                         t.sales_territories, scratch)
     after = {r[0] for r in spark.table("monthly_revenue").select("year").distinct().collect()}
     assert after == {2013} and before > 12
 

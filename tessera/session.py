@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,27 +35,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), a fresh local folder is made and
-    registered as the checkpoint directory, so later calls agree on one root.
+    When the session names none (a laptop or a test), a fresh local folder is made and
+    recorded in the session, so later calls agree on one root.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    root = storage_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "_lineage"))
-    return root
-
-
 def fresh_root(spark: SparkSession, name: str) -> str:
     """A new folder under the storage root for one call of a job that keeps state.
 

@@ -22,8 +22,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     agg = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order)).alias("_row"))
     return agg.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (a partial-aggregating distinct)."""
-    return df.distinct()

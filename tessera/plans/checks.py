@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tessera.catalog import Tables
 from tessera.functions.xml import well_formed
 from tessera.operators import quality
-from tessera.plans.market import raw_bars
 from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
@@ -122,10 +121,6 @@ def check_domains(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def bar_rule_failures(daily_bars: DataFrame) -> DataFrame:
-    """Raw bars that cannot be loaded (no parseable date), kept apart from the processed table."""
-    return raw_bars(daily_bars).where(F.col("trade_date").isNull())
-
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_not_null(Tables(spark, data_dir))

@@ -270,10 +270,6 @@ def largest_price_moves(cur: DataFrame, skip_first_row: bool = False) -> DataFra
 # ---------------------------------------------------------------- ETF grid and correlation
 
 
-def etf_symbols(listings: DataFrame, cur: DataFrame) -> DataFrame:
-    """Non-test ETF listings (flag exactly 'Y') with at least one current bar."""
-    return etf_bars(listings, cur)[0]
-
 
 def etf_bars(listings: DataFrame, cur: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ETF symbols, their current bars). The small ETF listing filters the bars with a

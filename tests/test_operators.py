@@ -140,3 +140,24 @@ def test_assign_serial_dense_and_ordered(spark, parts):
     assert list(got["serial_id"]) == list(range(1, 501))
     expect = sorted(rows, key=lambda r: (r[1], r[0]))
     assert list(got["id"]) == [r[0] for r in expect]
+
+
+def test_quality_checks_on_made_up_rows(spark):
+    from tessera.operators import quality
+
+    df = spark.createDataFrame([(1, 5, None), (1, -1, "a"), (2, None, "b"), (None, 3, "c")],
+                               "k int, qty int, tag string")
+    rules = {"qty_positive": F.col("qty") > 0, "tag_known": F.col("tag").isin("a", "b")}
+    counts = {r["rule"]: r["violations"] for r in quality.rule_violations(df, "t", rules).collect()}
+    assert counts == {"qty_positive": 1, "tag_known": 1}
+    broken = {r["qty"]: r["_broken"] for r in quality.failing_rows(df, rules).collect()}
+    assert broken == {-1: ["qty_positive"], 3: ["tag_known"]}
+    nulls = {r["column_name"]: (r["null_count"], r["row_count"]) for r in quality.null_counts(df, "t", ["k", "qty"]).collect()}
+    assert nulls == {"k": (1, 4), "qty": (1, 4)}
+    dups = [(r["key_text"], r["occurrences"]) for r in quality.duplicate_keys(df, "t", ["k"]).collect()]
+    assert dups == [("1", 2)]
+    parent = spark.createDataFrame([(1,)], "k int")
+    orphan = [(r["child_value"], r["orphan_rows"]) for r in quality.orphans(df, "k", parent, "k", "fk").collect()]
+    assert orphan == [(2, 1)]
+    with pytest.raises(ValueError):
+        quality.enforce(quality.duplicate_keys(df, "t", ["k"]), "unique k")

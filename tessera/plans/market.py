@@ -181,31 +181,63 @@ def monthly_p95(cur: DataFrame, z: float = 2.0) -> DataFrame:
                         F.col("mean") + F.lit(z) * F.col("std"))
 
 
-def monthly_p95_approx(cur: DataFrame, exact_up_to: int = 1000, accuracy: int = 10000) -> DataFrame:
-    """Monthly 95th percentile with bounded rank error, for arbitrarily long groups.
-
-    Groups of at most ``exact_up_to`` rows take the exact interpolated percentile (for
-    them a rank error of 1% is below one row, so only interpolation is within bounds).
-    Larger groups use ``percentile_approx`` with relative rank error ``1/accuracy``,
-    whose memory does not grow with the group. Group sizes come from a small count
-    table joined on the group key, which also co-partitions the final aggregation.
+def interpolation_ranks(p: float, below: int) -> tuple[list[float], dict[int, tuple[int, int, float]]]:
+    """Sketch ranks that pick the two order statistics around position p*(n-1), for n < below.
+
+    Returns the distinct ranks and, per group size n, (index of the lower rank, index of
+    the upper rank, interpolation weight). Rank (i + 0.5) / n selects the i-th smallest
+    of n items exactly from a sketch that still holds every item.
+    """
+    import math
+
+    ranks: list[float] = []
+    where: dict[float, int] = {}
+    picks: dict[int, tuple[int, int, float]] = {}
+    for n in range(1, below):
+        pos = p * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        idx = []
+        for i in (lo, hi):
+            r = (i + 0.5) / n
+            if r not in where:
+                where[r] = len(ranks)
+                ranks.append(r)
+            idx.append(where[r])
+        picks[n] = (idx[0], idx[1], pos - lo)
+    return ranks, picks
+
+
+def monthly_p95_approx(cur: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Monthly 95th percentile with bounded rank error, in one mergeable aggregation.
+
+    Each group keeps a KLL sketch, which Spark combines map-side like any partial
+    aggregate, so a huge group is pre-reduced in every task and its memory stays bounded.
+    A sketch holds every item until it sees ``sketch_size`` of them. Groups of fewer than
+    96 rows read their two neighbouring order statistics from a fixed set of ranks and
+    interpolate exactly; from 96 rows up, the sketch's item at rank 0.95 already lies
+    between the interpolated 94th and 96th percentiles (exactly while the sketch is
+    exact, and within the sketch's rank error beyond). Mean and deviation are exact.
     """
+    below = 96
+    ranks, picks = interpolation_ranks(0.95, below)
     f = filled(cur).withColumn("month_end", month_end("trade_date"))
-    keys = ["symbol", "month_end"]
-    sizes = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    j = f.join(sizes, keys)
-    small = F.col("_n") <= exact_up_to
-    g = j.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.percentile(F.when(small, F.col("adj_close")), F.lit(0.95)).alias("_exact"),
-        F.percentile_approx(F.when(~small, F.col("adj_close")), F.lit(0.95),
-                            F.lit(accuracy)).alias("_approx"),
+    g = f.groupBy("symbol", "month_end").agg(
+        F.kll_sketch_agg_double("adj_close", F.lit(sketch_size)).alias("_sk"),
+        F.count(F.lit(1)).alias("_n"),
         F.avg("adj_close").alias("mean"),
         F.stddev_samp("adj_close").alias("std"))
-    return g.select(*keys,
-                    F.when(F.col("_n") <= exact_up_to, F.col("_exact"))
-                     .otherwise(F.col("_approx")).alias("approx_percentile_95"),
-                    "mean", "std")
+    qs = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(r) for r in ranks + [0.95]]))
+    table = F.create_map(*[x for n, (a, b, w) in picks.items()
+                           for x in (F.lit(n), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                                        F.lit(w).alias("w")))])
+    pick = F.element_at(table, F.col("_n").cast("int"))
+    lo, hi = F.get(F.col("_q"), pick["a"]), F.get(F.col("_q"), pick["b"])
+    small = lo + pick["w"] * (hi - lo)
+    out = g.withColumn("_q", qs).select(
+        "symbol", "month_end",
+        F.when(F.col("_n") < below, small).otherwise(F.get(F.col("_q"), len(ranks))).alias("approx_percentile_95"),
+        "mean", "std")
+    return out
 
 
 # ---------------------------------------------------------------- streaks and moves

@@ -86,7 +86,7 @@ def test_approx_percentile_within_rank_bounds_for_long_groups(spark):
     prices = rng.lognormal(3, 0.5, 3000)
     rows = [("L", day(1 + i % 28), 1, float(p)) for i, p in enumerate(prices)]
     df = spark.createDataFrame(rows, "symbol string, trade_date date, volume bigint, adj_close double")
-    out = market.monthly_p95_approx(df, exact_up_to=100).first()
+    out = market.monthly_p95_approx(df).first()
     lo, hi = np.quantile(prices, [0.94, 0.96])
     assert lo <= out["approx_percentile_95"] <= hi
     assert out["mean"] == pytest.approx(prices.mean())
@@ -150,3 +150,28 @@ def test_valid_symbol_slice_is_not_refilled(spark):
     assert got(0, 2) == ["A"]
     assert got(1, 3) == ["C", "D"]
     assert got(2, 0) == ["C", "D", "E"]
+
+
+def test_approx_percentile_equals_exact_for_small_groups(spark, sf_mid):
+    from tessera.catalog import Tables
+
+    cur = market.current_bars(Tables(spark, sf_mid).daily_bars)
+    exact = {(r[0], r[1]): r[2] for r in market.monthly_p95(cur).select(
+        "symbol", "month_end", "actual_percentile_95").collect()}
+    approx = {(r[0], r[1]): r[2] for r in market.monthly_p95_approx(cur).select(
+        "symbol", "month_end", "approx_percentile_95").collect()}
+    assert exact.keys() == approx.keys()
+    for k, v in exact.items():
+        assert approx[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 40, 95, 96, 97, 150, 1999, 2500])
+def test_approx_percentile_rank_bound_for_every_size(spark, n):
+    import numpy as np
+    rng = np.random.default_rng(n)
+    prices = rng.normal(50, 10, n)
+    rows = [("S", day(1), 1, float(p)) for p in prices]
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, volume bigint, adj_close double")
+    got = market.monthly_p95_approx(df).first()["approx_percentile_95"]
+    lo, hi = np.quantile(prices, [0.94, 0.96])
+    assert lo - 1e-9 <= got <= hi + 1e-9

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
-from tessera.functions.columns import month_end, nulls_smallest, symbol_from_path
+from tessera.functions.columns import exact_mean, month_end, nulls_smallest, symbol_from_path
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
@@ -149,8 +149,8 @@ def monthly_stats(cur: DataFrame, listings: DataFrame) -> DataFrame:
     f = filled(cur).withColumn("turnover", F.col("volume") * F.col("adj_close"))
     stats = f.groupBy("symbol", month_end("trade_date").alias("month_end")).agg(
         F.avg("volume").alias("volume_average"),
-        F.avg("adj_close").alias("close_price_average"),
-        F.avg("turnover").alias("turnover_average"),
+        exact_mean("adj_close").alias("close_price_average"),
+        exact_mean("turnover").alias("turnover_average"),
         F.stddev_samp("volume").alias("volume_volatility"),
         F.stddev_samp("adj_close").alias("close_price_volatility"),
         F.stddev_samp("turnover").alias("turnover_volatility"))
@@ -175,7 +175,7 @@ def monthly_p95(cur: DataFrame, z: float = 2.0) -> DataFrame:
     f = filled(cur)
     g = f.groupBy("symbol", month_end("trade_date").alias("month_end")).agg(
         F.percentile("adj_close", F.lit(0.95)).alias("actual_percentile_95"),
-        F.avg("adj_close").alias("mean"),
+        exact_mean("adj_close").alias("mean"),
         F.stddev_samp("adj_close").alias("std"))
     return g.withColumn("normal_distribution_percentile_95",
                         F.col("mean") + F.lit(z) * F.col("std"))
@@ -224,7 +224,7 @@ def monthly_p95_approx(cur: DataFrame, sketch_size: int = 2000) -> DataFrame:
     g = f.groupBy("symbol", "month_end").agg(
         F.kll_sketch_agg_double("adj_close", F.lit(sketch_size)).alias("_sk"),
         F.count(F.lit(1)).alias("_n"),
-        F.avg("adj_close").alias("mean"),
+        exact_mean("adj_close").alias("mean"),
         F.stddev_samp("adj_close").alias("std"))
     qs = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(r) for r in ranks + [0.95]]))
     table = F.create_map(*[x for n, (a, b, w) in picks.items()

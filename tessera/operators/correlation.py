@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.shipping import ship
 from tessera.operators.serial import assign_serial
+from tessera.session import stage
 
 ship(__name__)
 
@@ -88,6 +89,7 @@ def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str,
     the keys (a key without observations still takes part). NULL for constant or
     all-NULL series.
     """
+    obs = stage(obs.select(key, date, value))
     means, z = centred(obs, key, date, value)
     sq = z.groupBy("k").agg(F.sum(F.col("z") * F.col("z")).alias("ss"))
     half = cross_sums(z, block_days)

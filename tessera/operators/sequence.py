@@ -6,7 +6,9 @@ each series into time buckets (a month by default): the window runs per
 ``(key, bucket)``, and a one-row-per-bucket summary carries what crosses bucket
 boundaries (the last row of the previous bucket, the count of earlier rows). The
 summary is orders of magnitude smaller than the data, so its own per-key window is
-cheap, and it joins back on the same ``(key, bucket)`` partitioning.
+cheap, and it joins back on the same ``(key, bucket)`` partitioning. The input feeds
+both the window and the summary, so it is written once (narrow: key, order and value
+columns) rather than recomputed for each.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stage
+
 
 def month_bucket(order_col: str) -> Column:
     """Default bucket: months since 1970 of a date or timestamp column."""
@@ -32,7 +36,7 @@ def previous_values(df: DataFrame, key: str, order_col: str, values: list[str],
     """
     defaults = defaults or {}
     bucket = month_bucket(order_col) if bucket is None else bucket
-    b = df.withColumn("_bucket", bucket)
+    b = stage(df.select(key, order_col, *values).withColumn("_bucket", bucket))
     w = Window.partitionBy(key, "_bucket").orderBy(order_col)
     prev_struct = F.struct(*[F.col(v) for v in values])
     within = b.withColumn("_prev_in", F.lag(prev_struct, 1).over(w))
@@ -56,7 +60,7 @@ def running_count(df: DataFrame, key: str, order_col: str, flag: Column, out: st
                   bucket: Column | None = None) -> DataFrame:
     """Add ``out``: how many rows of the same key, up to and including this one, have ``flag``."""
     bucket = month_bucket(order_col) if bucket is None else bucket
-    b = df.withColumn("_bucket", bucket).withColumn("_flag", F.when(flag, 1).otherwise(0))
+    b = stage(df.withColumn("_bucket", bucket).withColumn("_flag", F.when(flag, 1).otherwise(0)))
     w = (Window.partitionBy(key, "_bucket").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = b.withColumn("_run_in", F.sum("_flag").over(w))

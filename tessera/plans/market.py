@@ -21,7 +21,7 @@ from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
 from tessera.operators.serial import assign_serial
-from tessera.session import fresh_root
+from tessera.session import fresh_root, stage
 from tessera.sources.store import table_in
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -305,11 +305,11 @@ def largest_price_moves(cur: DataFrame, skip_first_row: bool = False) -> DataFra
 
 def etf_bars(listings: DataFrame, cur: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ETF symbols, their current bars). The small ETF listing filters the bars with a
-    semi join; the ETF list is then taken from those bars, so every ETF has a bar and
-    the current bars are computed once."""
+    semi join; the ETF list is then taken from those bars, so every ETF has a bar. The
+    ETF bars feed several branches (grid, means, pairs), so they are written once."""
     listed = (listings.where((F.col("test_issue") == "N") & (F.col("etf") == "Y"))
                       .select(F.col("nasdaq_symbol").alias("symbol")))
-    obs = cur.join(listed, "symbol", "left_semi").select("symbol", "trade_date", "adj_close")
+    obs = stage(cur.join(listed, "symbol", "left_semi").select("symbol", "trade_date", "adj_close"))
     return obs.select("symbol").distinct(), obs
 
 

@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = jobs()
     if args.job == "list":
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            doc = (registry[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32} {doc}")
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job or missing data_dir; known jobs: {', '.join(sorted(registry))}")

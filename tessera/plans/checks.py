@@ -123,18 +123,22 @@ def check_domains(t: Tables) -> DataFrame:
 
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the columns the load and the mart tests require."""
     return check_not_null(Tables(spark, data_dir))
 
 
 def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values occurring more than once in tables whose key must be unique."""
     return check_unique(Tables(spark, data_dir))
 
 
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child values with no parent row, for every foreign key among the tables."""
     return check_foreign_keys(Tables(spark, data_dir))
 
 
 def run_check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each business rule of the order and product tables."""
     return check_row_rules(Tables(spark, data_dir))
 
 

@@ -115,14 +115,17 @@ def territory_sales_refresh(territories: DataFrame, headers: DataFrame, year: in
 
 
 def run_assign_serial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense serial numbers for current orders in order-date order."""
     return serial_orders(Tables(spark, data_dir).order_headers)
 
 
 def run_order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order line's total, recomputed exactly to 6 decimals."""
     return line_totals(Tables(spark, data_dir).order_lines)
 
 
 def run_order_header_computed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order number and recomputed amount due of current orders, compared with the stored one."""
     return header_computed(Tables(spark, data_dir).order_headers)
 
 

@@ -417,50 +417,62 @@ def run_current_bars(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def run_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and month: mean and sample deviation of volume, adjusted close, turnover."""
     return monthly_stats(_cur(spark, data_dir), Tables(spark, data_dir).listings)
 
 
 def run_monthly_stats_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` symbol-months with the highest average volume (a top-k report)."""
     return monthly_stats_top20(run_monthly_stats(spark, data_dir))
 
 
 def run_active_day_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streak report as the market job computes it."""
     return active_day_counter(_cur(spark, data_dir))
 
 
 def run_longest_idle_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the longest run of consecutive bars without volume and its last date."""
     return longest_idle_streak(_cur(spark, data_dir))
 
 
 def run_largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the largest one-day fall and rise of the adjusted close with their dates."""
     return largest_price_moves(_cur(spark, data_dir))
 
 
 def run_monthly_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 95th percentile per symbol and month beside the normal estimate mean + z * std."""
     return monthly_p95(_cur(spark, data_dir))
 
 
 def run_monthly_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly 95th percentile with bounded rank error, in one mergeable aggregation."""
     return monthly_p95_approx(_cur(spark, data_dir))
 
 
 def run_etf_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form date x ETF grid; gaps hold the ETF's mean adjusted close."""
     return etf_price_matrix(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
 def run_etf_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean-filled ETF grid as a wide table: one row per date, one column per ETF."""
     return etf_price_table(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
 def run_etf_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of distinct ETFs over the mean-filled grid."""
     return etf_correlation_matrix(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
 def run_etf_best_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ETF, the other ETF with the highest correlation (ties to the smaller symbol)."""
     return etf_best_correlation(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
 def run_listing_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: first and last bar date, bar count and days without volume."""
     return listing_bar_coverage(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
@@ -473,10 +485,12 @@ def run_bar_validation(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def run_flatten_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested JSON dictionary ``{definition: {code: label}}`` to (definition, code, label) rows."""
     return flatten_definitions(Tables(spark, data_dir).code_dictionary)
 
 
 def run_valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured slice of non-test listings (by ``nasdaq_symbol``), keeping those with bars."""
     t = Tables(spark, data_dir)
     return valid_symbols(t.listings, t.daily_bars)
 
@@ -488,12 +502,15 @@ def _distribution(spark: SparkSession, data_dir: str, column: str, definition: s
 
 
 def run_financial_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid listings per ETF flag and financial status, with the status label."""
     return _distribution(spark, data_dir, "financial_status", "Financial_Status")
 
 
 def run_market_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid listings per ETF flag and market category, with the category label."""
     return _distribution(spark, data_dir, "market_category", "Market_Category")
 
 
 def run_listing_exchange_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid listings per ETF flag and listing exchange, with the exchange label."""
     return _distribution(spark, data_dir, "listing_exchange", "Listing_Exchange")

@@ -113,6 +113,7 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
 
 def run_market_analysis_run(spark: SparkSession, data_dir: str, root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
+    """The market job end to end: loads, then the analyses on the stored loads; row counts."""
     t = Tables(spark, data_dir)
     root = root or fresh_root(spark, "market_analysis_run")
     run = market_analysis(spark, t.daily_bars, t.listings, t.code_dictionary, root, run_id)
@@ -147,6 +148,7 @@ def mart_build(spark: SparkSession, order_lines: DataFrame, order_headers: DataF
 
 def run_mart_build(spark: SparkSession, data_dir: str, root: str | None = None,
                    run_id: str | None = None) -> DataFrame:
+    """Staging tables first, the marts from the stored staging tables, then the data tests."""
     t = Tables(spark, data_dir)
     root = root or fresh_root(spark, "mart_build")
     run = mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
@@ -215,6 +217,7 @@ def rebuild_staging(spark: SparkSession, order_lines: DataFrame, order_headers:
 
 
 def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the three marts as SQL views over freshly stored staging tables; row counts."""
     t = Tables(spark, data_dir)
     rebuild_staging(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
                     t.sales_territories, root or fresh_root(spark, "mart_views"))
@@ -247,6 +250,7 @@ def backfill_monthly_revenue(order_lines: DataFrame, mart: VersionedTable,
 def run_backfill_monthly_revenue(spark: SparkSession, data_dir: str, root: str | None = None,
                                  start: _dt.date = _dt.date(2011, 1, 1),
                                  end: _dt.date = _dt.date(2024, 1, 1)) -> DataFrame:
+    """Recompute ``monthly_revenue`` for months in [start, end) and replace just those months."""
     mart = table_in(spark, root or fresh_root(spark, "backfill_monthly_revenue"), "monthly_revenue")
     backfill_monthly_revenue(Tables(spark, data_dir).order_lines, mart, start, end)
     return mart.read().select("year", "month", "total_revenue_per_month", "number_of_items_per_month")

@@ -280,36 +280,43 @@ WAREHOUSE_TABLES = ["order_headers", "order_lines", "products", "product_subcate
 
 
 def run_employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with name, job title, every address, phone and e-mail."""
     t = Tables(spark, data_dir)
     return employee_directory(t.employees, t.people)
 
 
 def run_individual_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual customers with typed addresses, phones, e-mails and their raw survey."""
     return individual_customers(Tables(spark, data_dir).people)
 
 
 def run_sales_people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales people with name, title, addresses, channels, optional territory, quota and sales."""
     t = Tables(spark, data_dir)
     return sales_people_directory(t.sales_people, t.employees, t.people, t.sales_territories)
 
 
 def run_employee_current_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open department assignments (no end date) of every employee."""
     t = Tables(spark, data_dir)
     return employee_current_department(t.employees, t.people)
 
 
 def run_employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every department assignment with shift and both dates."""
     t = Tables(spark, data_dir)
     return employee_department_history(t.employees, t.people)
 
 
 def run_fiscal_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order subtotal per sales person and fiscal year, labelled with the person's own territory."""
     t = Tables(spark, data_dir)
     return fiscal_year_sales(current_headers(t.order_headers), t.sales_people, t.employees,
                              t.people, t.sales_territories)
 
 
 def run_fiscal_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fiscal-year totals side by side per sales person (grouped by id, so namesakes stay apart)."""
     return fiscal_year_pivot(run_fiscal_year_sales(spark, data_dir))
 
 
@@ -332,10 +339,12 @@ def run_decode_org_hierarchy(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def run_alias_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a short alias view per warehouse table (key repeated first as id); report rows per view."""
     t = Tables(spark, data_dir)
     return register_alias_views(spark, {n: t[n] for n in WAREHOUSE_TABLES})
 
 
 def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog description of every table and column, with each column's filled-value count."""
     t = Tables(spark, data_dir)
     return describe_tables({n: t[n] for n in WAREHOUSE_TABLES})

@@ -67,6 +67,7 @@ def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
 
 
 def run_order_header_current(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge header changes month by month into a current-state table and read it."""
     root = root or fresh_root(spark, "order_header_current")
     apply_changes(spark, Tables(spark, data_dir).order_headers, root)
     return header_state(spark, root).read()

@@ -115,3 +115,17 @@ def test_keyed_state_compacts_and_skips_replayed_batches(spark, scratch):
     again = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
     assert {r["k"]: r["v"] for r in again.read().collect()} == got
     assert again.base.exists() and len(again._pending()) == 1
+
+
+@pytest.mark.parametrize("job", ["ingest_listings", "flatten_definitions", "split_by_asset_class",
+                                 "clustered_order_lines"])
+def test_rerunning_a_sink_changes_nothing(spark, sf_small, scratch, job):
+    from conftest import rows_of
+    from tessera.plans import ingest
+
+    run = getattr(ingest, f"run_{job}")
+    first = run(spark, sf_small, root=scratch).toPandas()
+    second = run(spark, sf_small, root=scratch).toPandas()
+    cols = list(first.columns)
+    assert rows_of(first, cols) == rows_of(second, cols)
+    assert len(first) > 0

@@ -67,7 +67,7 @@ def sales_people_directory(sales_people: DataFrame, employees: DataFrame, people
               .join(people, "businessentityid"))
     terr = territories.select("territoryid", F.col("name").alias("territory_name"),
                               F.col("territory_group"))
-    rows = with_channels(base).join(terr, "territoryid", "left")
+    rows = with_channels(base.join(terr, "territoryid", "left"))
     return rows.select("businessentityid", *NAME_COLUMNS, "jobtitle", *_channel_columns(),
                        "territory_name", "territory_group", "salesquota", "salesytd", "saleslastyear")
 

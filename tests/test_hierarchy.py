@@ -14,6 +14,8 @@ EXAMPLES = {
     "5AC0": "/1/1/", "6AC0": "/2/1/", "7AC0": "/3/1/", "7B40": "/3/2/", "7BC0": "/3/3/",
     "7C20": "/3/4/", "58": "/1/", "A2": "/8/", "C110": "/16/", "DBF0": "/79/", "E00440": "/80/",
     "52C0": "/1.1/", "3F80": "/", "": "/",
+    # A valid step followed by an unknown prefix, and by a token cut short.
+    "59E0": "/1/", "5D": "/1/",
 }
 
 

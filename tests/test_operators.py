@@ -161,3 +161,15 @@ def test_quality_checks_on_made_up_rows(spark):
     assert orphan == [(2, 1)]
     with pytest.raises(ValueError):
         quality.enforce(quality.duplicate_keys(df, "t", ["k"]), "unique k")
+
+
+def test_duplicate_keys_respect_case_blanks_and_nulls(spark):
+    import datetime as _d
+
+    from tessera.operators import quality
+
+    df = spark.createDataFrame([("A", _d.date(2024, 1, 2)), ("a", _d.date(2024, 1, 2)), ("A ", _d.date(2024, 1, 2)),
+                                ("A", _d.date(2024, 1, 2)), (None, _d.date(2024, 1, 2)), (None, _d.date(2024, 1, 2))],
+                               "s string, d date")
+    got = [(r["key_text"], r["occurrences"]) for r in quality.duplicate_keys(df, "t", ["s", "d"]).collect()]
+    assert got == [("A|2024-01-02", 2)]

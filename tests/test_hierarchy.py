@@ -75,3 +75,36 @@ def test_level_and_job_columns(spark):
 @pytest.mark.parametrize("path,level", [("/", 0), ("/1/", 1), ("/1/2/3/", 3)])
 def test_path_level(spark, path, level):
     assert spark.range(1).select(path_level(F.lit(path))).first()[0] == level
+
+
+def python_decode(hex_text):
+    """Independent bit-by-bit decoder used as the expected value."""
+    if not hex_text:
+        return "/"
+    bits = "".join(format(int(c, 16), "04b") for c in hex_text).rstrip("0")
+    classes = [("1110", 18, [5, 6, 7, 9, 10, 11, 13, 15, 16, 17], 80), ("110", 12, [4, 5, 7, 9, 10, 11], 16),
+               ("101", 7, [4, 5, 6], 8), ("100", 6, [4, 5], 4), ("01", 5, [3, 4], 0)]
+    path, i = "/", 0
+    while i < len(bits):
+        for prefix, size, positions, offset in classes:
+            token = bits[i:i + size]
+            if token.startswith(prefix) and len(token) == size:
+                value = int("".join(token[p - 1] for p in positions), 2) + offset
+                path += f"{value}{'/' if token[-1] == '1' else '.'}"
+                i += size
+                break
+        else:
+            break
+    return path
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_independent_decoder_on_employees(spark, folder):
+    import os
+
+    from conftest import data_root
+
+    employees = spark.read.parquet(os.path.join(data_root(), folder, "employees.parquet"))
+    got = {r[0]: r[1] for r in decode_org_hierarchy(employees).collect()}
+    for r in employees.select("businessentityid", "org_node").collect():
+        assert got[r[0]] == python_decode(r[1]), r[1]

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.catalog import table
-from tessera.llm import exact, quality
+from tessera.llm import exact, packing, quality, secret_scan, simhash
+from tessera.llm.secret_examples import example_findings
+from tessera.llm.vocabulary import read_vocabulary, tokenizer_file
 from tessera.session import stage
 
 
@@ -23,9 +25,27 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return exact.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group whose fingerprints are linked."""
+    return simhash.keep_one_each(docs)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with secrets in their texts replaced."""
+    return secret_scan.mask_secrets(docs, secret_scan.train(example_findings(spark)))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens, placed in training sequences."""
+    return packing.pack(docs, read_vocabulary(tokenizer_file("byte_bpe_50k.json")))
+
+
 STAGES = [
     ("quality_rules", keep_good),
     ("exact_dedup", drop_copies),
+    ("simhash_near_dedup", drop_near_copies),
+    ("secret_scan", mask_secrets),
+    ("best_fit_packing", pack),
 ]
 
 

@@ -4,11 +4,13 @@ A document's 64-bit fingerprint is the bitwise majority over the hashes of its w
 texts with few differing shingles differ in few bits. All pairs of distinct fingerprints within
 a small Hamming distance are found exactly:
 
-* A vantage-point tree is grown from a bounded sample of fingerprints. Each inner node holds a
-  vantage fingerprint and the median distance to it; its leaves are the shards.
-* Every fingerprint goes to its own shard and, as the triangle inequality demands, across each
-  boundary that a fingerprint within the allowed distance could lie behind. Each pair therefore
-  meets in some shard, and pairs on far sides of a boundary are never compared.
+* The 64 bits are divided into bands. If two fingerprints differ in few bits, they differ in at
+  most ``max_bits // bands`` of them within some band. A vantage-point tree per band, grown from a
+  bounded sample, therefore needs only that small radius: each inner node holds a vantage
+  fingerprint and the median distance to it within the band; the leaves are the shards.
+* Every fingerprint goes to its own shard of each tree and, as the triangle inequality demands,
+  across each boundary that a fingerprint within the radius could lie behind. Each close pair
+  therefore meets in some shard, and pairs on far sides of a boundary are never compared.
 * A shard with too many rows is compared block against block by several tasks.
 * A task reports one link per fingerprint to the first of its group, not all pairs of the group;
   the links are then joined into connected components.
@@ -33,7 +35,10 @@ from tessera.session import stage
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
-#: Fingerprints that the vantage-point tree is grown from, whatever the size of the corpus.
+#: Bands of bits, each with a vantage-point tree of its own. With more bands than ``MAX_BITS`` two
+#: linked fingerprints are equal in one of them, and no boundary needs to be crossed.
+BANDS = 5
+#: Fingerprints that the vantage-point trees are grown from, whatever the size of the corpus.
 SAMPLE_ROWS = 20_000
 #: Aimed-at and largest number of fingerprints compared at once by one task.
 SHARD_ROWS = 2_000
@@ -159,13 +164,17 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     sample = np.array([r.fp for r in distinct.sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=7)
                        .limit(2 * SAMPLE_ROWS).collect()], dtype=np.int64).view(np.uint64)
     depth = min(int(np.log2(SAMPLE_ROWS / 8)), max(0, int(np.ceil(np.log2(max(1, rows) / SHARD_ROWS)))))
-    tree = grow_tree(sample, depth, np.random.default_rng(7))
+    rng = np.random.default_rng(7)
+    edges = [64 * b // BANDS for b in range(BANDS + 1)]
+    masks = [np.uint64((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+    trees = [grow_tree(sample & mask, depth, rng) for mask in masks]
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             prints = part["fp"].to_numpy(np.int64)
-            for shard, at in route(tree, prints.view(np.uint64), max_bits):
-                yield pd.DataFrame({"shard": shard, "fp": prints[at]})
+            for band, (mask, tree) in enumerate(zip(masks, trees)):
+                for shard, at in route(tree, prints.view(np.uint64) & mask, max_bits // BANDS):
+                    yield pd.DataFrame({"shard": shard * BANDS + band, "fp": prints[at]})
 
     routed = stage(distinct.select("fp").mapInPandas(spread, "shard long, fp long"))
     # a shard above the block size is cut into g blocks, and every two blocks meet in one cell
@@ -180,7 +189,10 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         nodes, roots = local_links(prints.view(np.uint64), max_bits)
         return pd.DataFrame({"a": prints[nodes], "b": prints[roots]})
 
-    return cells.groupBy("shard", "i", "j").applyInPandas(link, "a long, b long")
+    # small rows with much work each: keep all tasks that the session asks for
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.repartition(tasks, "shard", "i", "j").groupBy("shard", "i", "j")
+            .applyInPandas(link, "a long, b long"))
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,

@@ -1,8 +1,8 @@
 """BPE encoding and decoding of whole corpora with reuse of content-defined chunks.
 
 A rolling hash over the last characters before a blank decides whether the text is cut there, so
-equal passages are cut alike in whichever document they stand. A task encodes each distinct chunk
-once and reuses its ids for all its documents. Where two chunks meet, the ids can differ from those
+equal passages are cut alike in whichever document they stand. A worker process encodes each distinct
+chunk once and reuses its ids for all documents of its tasks. Where two chunks meet, the ids can differ from those
 of the undivided text only if the tokenizer looks across the blank; such joins are encoded again
 together with a growing neighbourhood until the ids agree with the joined ones.
 """
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.catalog import table
+from tessera.llm.common import kept_by_worker
 from tessera.llm.vocabulary import read_vocabulary, tokenizer, tokenizer_file
 
 #: Out of 16 blanks, at how many a text is cut on average. Short chunks are reused most: words
 #: recur far more often than passages do.
 CUTS_OF_16 = 15
-#: Distinct chunks whose ids a task keeps; beyond that it starts anew.
-KEPT_CHUNKS = 500_000
+#: Distinct chunks whose ids a worker process keeps; beyond that it starts anew.
+KEPT_CHUNKS = 1_000_000
 #: From this first byte on, a character may combine with what stands before the blank.
 MAY_COMBINE = 0xCC
 
@@ -51,6 +52,7 @@ class ChunkEncoder:
 
     def __init__(self, content: str):
         self.tokenizer: Tokenizer = tokenizer(content)
+        self.tokens = {i: token for token, i in self.tokenizer.get_vocab().items()}
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
@@ -90,6 +92,11 @@ class ChunkEncoder:
         self.learn(set().union(*cut))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.int32) for chunks in cut]
 
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        return [" ".join(map(self.tokens.__getitem__, x.tolist())) for x in ids]  # what such a tokenizer does
+
 
 def encode_documents(docs: DataFrame, content: str, id_column: str = "doc_id") -> DataFrame:
     """The id, token ids and decoded text of every row.
@@ -100,12 +107,12 @@ def encode_documents(docs: DataFrame, content: str, id_column: str = "doc_id") -
     Rows are independent of each other, so repeated rows and NULL ids are kept as they are.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(content)
+        encoder = kept_by_worker(f"chunks {hash(content)}", lambda: ChunkEncoder(content))
         for rows in batches:
             for i in range(0, len(rows), 500):
                 part = rows.iloc[i:i + 500]
                 ids = encoder.encode([t or "" for t in part["text"]])
-                text = encoder.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+                text = encoder.decode(ids)
                 yield pd.DataFrame({"id": part["id"].astype("Int64"), "ids": ids, "decoded": text})
 
     return docs.select(F.col(id_column).cast("long").alias("id"), "text").mapInPandas(

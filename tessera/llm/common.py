@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +42,14 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
+    """``make()``, called once in each Python worker process and kept for its later tasks.
+
+    Functions are sent to the workers by value and have no module of their own there.
+    """
+    store = sys.modules.setdefault("tessera_worker_store", types.ModuleType("tessera_worker_store")).__dict__
+    if key not in store:
+        store[key] = make()
+    return store[key]

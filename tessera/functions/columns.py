@@ -64,14 +64,3 @@ def key_text(cols: list, types: dict[str, str]) -> Column:
         else:
             parts.append(F.col(c).cast("string"))
     return F.concat_ws("|", *parts)
-
-
-def exact_mean(c) -> Column:
-    """Mean of a double column from an exact decimal sum, divided once.
-
-    Floating-point sums depend on the order rows are added, so a plain ``avg`` can differ
-    in its last bits between runs with different partitioning. Summing the values as
-    decimals is exact and order-independent; values need at most 20 integer digits.
-    """
-    c = col_of(c)
-    return (F.sum(c.cast("decimal(38,18)")) / F.count(c)).cast("double")

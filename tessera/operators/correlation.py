@@ -109,11 +109,14 @@ def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str,
 
 
 def best_partner(corr: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """Per key, the partner with the highest non-NULL correlation (ties to the smaller key)."""
+    """Per key, the partner with the highest non-NULL correlation (ties to the smaller key).
+
+    Correlations that agree to 12 decimals tie: what differs beyond is rounding of the sums.
+    """
     ranked = (corr.where(F.col("correlation").isNotNull())
                   .groupBy("symbol_a")
                   .agg(F.min_by(F.struct("symbol_b", "correlation"),
-                                F.struct(-F.col("correlation"), F.col("symbol_b"))).alias("_best")))
+                                F.struct(-F.round("correlation", 12), F.col("symbol_b"))).alias("_best")))
     base = series.select(F.col(key).alias("symbol_a")).distinct()
     return (base.join(ranked, "symbol_a", "left")
                 .select(F.col("symbol_a").alias("symbol"),

@@ -81,14 +81,13 @@ def header_computed(headers: DataFrame) -> DataFrame:
 
 
 def cascade_delete(headers: DataFrame, lines: DataFrame, doomed: Column) -> tuple[DataFrame, DataFrame]:
-    """Remove current orders matching ``doomed`` and, with them, all their lines.
+    """Remove orders whose current version matches ``doomed`` and, with them, all their lines.
 
-    Returns (remaining current headers, remaining distinct lines). Lines of unknown
+    Returns (remaining distinct headers, older versions included; remaining distinct lines). Lines of unknown
     orders stay. The deleted keys are a (small) distinct id set used by anti joins.
     """
-    cur = current_headers(headers)
-    deleted = cur.where(doomed).select("salesorderid").distinct()
-    kept_headers = cur.join(deleted, "salesorderid", "left_anti")
+    deleted = current_headers(headers).where(doomed).select("salesorderid").distinct()
+    kept_headers = headers.distinct().join(deleted, "salesorderid", "left_anti")
     kept_lines = staged_lines(lines).join(deleted, "salesorderid", "left_anti")
     return kept_headers, kept_lines.select(*DETAIL_COLUMNS)
 
@@ -98,6 +97,7 @@ def territory_sales_refresh(territories: DataFrame, headers: DataFrame, year: in
 
     An update from a join: territories with matching orders take the new sum, the
     others keep their stored value. Orders are summed per territory before the join.
+    Returns the whole territory table.
     """
     start = _dt.date(year - 1, 7, 1)
     end = _dt.date(year, 6, 30)
@@ -106,9 +106,7 @@ def territory_sales_refresh(territories: DataFrame, headers: DataFrame, year: in
                       & F.col("territoryid").isNotNull())
                .groupBy("territoryid").agg(F.sum("subtotal").alias("_new")))
     j = territories.join(sums, "territoryid", "left")
-    return j.select("territoryid", "name",
-                    F.coalesce(F.col("_new"), F.col("salesytd")).cast(MONEY).alias("salesytd"),
-                    "saleslastyear")
+    return j.withColumn("salesytd", F.coalesce("_new", "salesytd").cast(MONEY)).select(*territories.columns)
 
 
 # ---------------------------------------------------------------- entry points
@@ -146,4 +144,4 @@ def run_territory_sales_refresh(spark: SparkSession, data_dir: str, root: str |
     refreshed = territory_sales_refresh(t.sales_territories, t.order_headers)
     table = table_in(spark, root or fresh_root(spark, "territory_sales_refresh"), "sales_territories")
     table.write(refreshed)
-    return table.read()
+    return table.read().select("territoryid", "name", "salesytd", "saleslastyear")

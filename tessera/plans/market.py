@@ -12,11 +12,11 @@ named tables of a data set folder and applies it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
-from tessera.functions.columns import exact_mean, month_end, nulls_smallest, symbol_from_path
+from tessera.functions.columns import month_end, nulls_smallest, symbol_from_path
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values
@@ -149,8 +149,8 @@ def monthly_stats(cur: DataFrame, listings: DataFrame) -> DataFrame:
     f = filled(cur).withColumn("turnover", F.col("volume") * F.col("adj_close"))
     stats = f.groupBy("symbol", month_end("trade_date").alias("month_end")).agg(
         F.avg("volume").alias("volume_average"),
-        exact_mean("adj_close").alias("close_price_average"),
-        exact_mean("turnover").alias("turnover_average"),
+        F.avg("adj_close").alias("close_price_average"),
+        F.avg("turnover").alias("turnover_average"),
         F.stddev_samp("volume").alias("volume_volatility"),
         F.stddev_samp("adj_close").alias("close_price_volatility"),
         F.stddev_samp("turnover").alias("turnover_volatility"))
@@ -175,69 +175,40 @@ def monthly_p95(cur: DataFrame, z: float = 2.0) -> DataFrame:
     f = filled(cur)
     g = f.groupBy("symbol", month_end("trade_date").alias("month_end")).agg(
         F.percentile("adj_close", F.lit(0.95)).alias("actual_percentile_95"),
-        exact_mean("adj_close").alias("mean"),
+        F.avg("adj_close").alias("mean"),
         F.stddev_samp("adj_close").alias("std"))
     return g.withColumn("normal_distribution_percentile_95",
                         F.col("mean") + F.lit(z) * F.col("std"))
 
 
-def interpolation_ranks(p: float, below: int) -> tuple[list[float], dict[int, tuple[int, int, float]]]:
-    """Sketch ranks that pick the two order statistics around position p*(n-1), for n < below.
-
-    Returns the distinct ranks and, per group size n, (index of the lower rank, index of
-    the upper rank, interpolation weight). Rank (i + 0.5) / n selects the i-th smallest
-    of n items exactly from a sketch that still holds every item.
-    """
-    import math
-
-    ranks: list[float] = []
-    where: dict[float, int] = {}
-    picks: dict[int, tuple[int, int, float]] = {}
-    for n in range(1, below):
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        idx = []
-        for i in (lo, hi):
-            r = (i + 0.5) / n
-            if r not in where:
-                where[r] = len(ranks)
-                ranks.append(r)
-            idx.append(where[r])
-        picks[n] = (idx[0], idx[1], pos - lo)
-    return ranks, picks
-
-
-def monthly_p95_approx(cur: DataFrame, sketch_size: int = 2000) -> DataFrame:
+def monthly_p95_approx(cur: DataFrame, sketch_size: int = 2000, grid: int = 400) -> DataFrame:
     """Monthly 95th percentile with bounded rank error, in one mergeable aggregation.
 
     Each group keeps a KLL sketch, which Spark combines map-side like any partial
     aggregate, so a huge group is pre-reduced in every task and its memory stays bounded.
-    A sketch holds every item until it sees ``sketch_size`` of them. Groups of fewer than
-    96 rows read their two neighbouring order statistics from a fixed set of ranks and
-    interpolate exactly; from 96 rows up, the sketch's item at rank 0.95 already lies
-    between the interpolated 94th and 96th percentiles (exactly while the sketch is
-    exact, and within the sketch's rank error beyond). Mean and deviation are exact.
+    The sketch is read at ``grid`` evenly spaced ranks. Both order statistics around the
+    wanted position are taken from the nearest of these and interpolated, which is exact
+    up to ``grid`` rows and off by at most half a grid step of the group's rows beyond,
+    besides the sketch's own error. Mean and deviation are exact.
     """
-    below = 96
-    ranks, picks = interpolation_ranks(0.95, below)
     f = filled(cur).withColumn("month_end", month_end("trade_date"))
     g = f.groupBy("symbol", "month_end").agg(
         F.kll_sketch_agg_double("adj_close", F.lit(sketch_size)).alias("_sk"),
         F.count(F.lit(1)).alias("_n"),
-        exact_mean("adj_close").alias("mean"),
+        F.avg("adj_close").alias("mean"),
         F.stddev_samp("adj_close").alias("std"))
-    qs = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(r) for r in ranks + [0.95]]))
-    table = F.create_map(*[x for n, (a, b, w) in picks.items()
-                           for x in (F.lit(n), F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                                        F.lit(w).alias("w")))])
-    pick = F.element_at(table, F.col("_n").cast("int"))
-    lo, hi = F.get(F.col("_q"), pick["a"]), F.get(F.col("_q"), pick["b"])
-    small = lo + pick["w"] * (hi - lo)
-    out = g.withColumn("_q", qs).select(
-        "symbol", "month_end",
-        F.when(F.col("_n") < below, small).otherwise(F.get(F.col("_q"), len(ranks))).alias("approx_percentile_95"),
-        "mean", "std")
-    return out
+    ranks = F.array(*[F.lit((i + 0.5) / grid) for i in range(grid)])
+    read = g.withColumn("_q", F.kll_sketch_get_quantile_double("_sk", ranks))
+    position = 0.95 * (F.col("_n") - 1)
+
+    def item(index: Column) -> Column:
+        """The index-th smallest value, counted from 0."""
+        return F.get("_q", F.floor((index + 0.5) / F.col("_n") * grid).cast("int"))
+
+    low, high = item(F.floor(position)), item(F.ceil(position))
+    return read.select("symbol", "month_end",
+                       (low + (position - F.floor(position)) * (high - low)).alias("approx_percentile_95"),
+                       "mean", "std")
 
 
 # ---------------------------------------------------------------- streaks and moves

@@ -59,6 +59,23 @@ def individual_customers(people: DataFrame) -> DataFrame:
                        "demographics")
 
 
+def contacts(people: DataFrame, persontype: str) -> DataFrame:
+    """Contact persons of one kind (SC: stores, VC: vendors), one row per phone and e-mail.
+
+    The contact type is the person's type code. Persons without a phone or e-mail stay.
+    """
+    rows = (people.where(F.col("persontype") == persontype).withColumn("_p", F.explode_outer("phones"))
+            .withColumn("email_address", F.explode_outer("emails")))
+    return rows.select("businessentityid", F.col("persontype").alias("contact_type"), *NAME_COLUMNS,
+                       "_p.phone_number", "_p.phone_type", "email_address", "emailpromotion")
+
+
+def contact_addresses(people: DataFrame, persontype: str) -> DataFrame:
+    """Typed addresses of contact persons of one kind, one row per address."""
+    rows = people.where(F.col("persontype") == persontype).withColumn("_a", F.explode("addresses"))
+    return rows.select("businessentityid", "_a.address_type", *[f"_a.{f}" for f in ADDRESS_FIELDS])
+
+
 def sales_people_directory(sales_people: DataFrame, employees: DataFrame, people: DataFrame,
                            territories: DataFrame) -> DataFrame:
     """Sales people with name, title, addresses, channels, optional territory, quota and sales."""
@@ -348,3 +365,23 @@ def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog description of every table and column, with each column's filled-value count."""
     t = Tables(spark, data_dir)
     return describe_tables({n: t[n] for n in WAREHOUSE_TABLES})
+
+
+def run_store_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact persons of stores with phones and e-mails."""
+    return contacts(Tables(spark, data_dir).people, "SC")
+
+
+def run_store_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses of the contact persons of stores."""
+    return contact_addresses(Tables(spark, data_dir).people, "SC")
+
+
+def run_vendor_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact persons of vendors with phones and e-mails."""
+    return contacts(Tables(spark, data_dir).people, "VC")
+
+
+def run_vendor_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses of the contact persons of vendors."""
+    return contact_addresses(Tables(spark, data_dir).people, "VC")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,8 +42,8 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a fresh local folder is made and
-    recorded in the session, so later calls agree on one root.
+    When a local session names none (a laptop or a test), a fresh local folder is made and
+    recorded in the session, so later calls agree on one root. On a cluster it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,6 +51,8 @@ def storage_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not re.fullmatch(r"local(\[[\d*, ]+\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
         try:

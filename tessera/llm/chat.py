@@ -143,7 +143,6 @@ def segments(turns: DataFrame) -> DataFrame:
 def joints(costs: DataFrame) -> DataFrame:
     """The states in which the cheapest repair of each conversation enters and leaves its segments."""
     def solve(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("segment")
         steps = [np.array(c, dtype=np.int64).reshape(4, 4) for c in part["costs"]]
         cost = np.where(np.arange(4) == START, 0, NEVER)
         for step in steps:
@@ -153,7 +152,12 @@ def joints(costs: DataFrame) -> DataFrame:
         return pd.DataFrame({"conv": part["conv"], "segment": part["segment"], "entry": [START, *path[:-1]],
                              "leave": path, "ends": last})
 
-    return costs.groupBy("conv").applyInPandas(solve, JOINTS)
+    def solve_all(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([solve(own) for _, own in part.sort_values("segment").groupby("conv")])
+
+    # many short conversations share a group; each has one row per segment that it touches
+    groups = 8 * int(costs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return costs.groupBy(F.pmod(F.xxhash64("conv"), F.lit(groups))).applyInPandas(solve_all, JOINTS)
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Multi-step jobs that store every result and can be restarted.
 
-A run has an id. Each step writes its result as a new version of its table, tagged
-``<run id>:<step>``; a restarted run skips the steps whose tagged version is already
-committed and redoes the rest, so a stop anywhere (even in the middle of a write,
-which is never committed) ends in the same tables as an uninterrupted run. Later steps
-read only the stored outputs of earlier ones.
+The root folder of a job records which run is open there. Each step writes its result as a
+new version of its table, tagged ``<run id>:<step>``. A job started again with the same root
+takes up the open run: it skips the steps whose tagged version is committed and redoes the
+rest, so a stop anywhere (even in the middle of a write, which is never committed) ends in the
+same tables as an uninterrupted run. Once a run has finished, the next one starts afresh.
+Later steps read only the stored outputs of earlier ones.
 """
 
 from __future__ import annotations
@@ -21,19 +22,30 @@ from pyspark.sql import functions as F
 from tessera.catalog import Tables
 from tessera.plans import ingest, market, marts
 from tessera.session import fresh_root
-from tessera.sources.store import VersionedTable, table_in
+from tessera.sources.store import CommitLog, VersionedTable, table_in
 
 
 class Run:
     """Steps of one run, each stored under ``root/<step>`` and committed with the run's tag."""
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = run_id or uuid.uuid4().hex[:12]
+        self.log = CommitLog(spark, f"{self.root}/_runs")
+        last = self.log.entries()[-1:]
+        if last and last[0][2] == "open":
+            self.run_id = last[0][1]
+        else:
+            self.run_id = uuid.uuid4().hex[:12]
+            self.log.append(self.run_id, "open")
         self.done: list[str] = []
         self.skipped: list[str] = []
 
+    def finish(self) -> Run:
+        """Record that every step is stored."""
+        self.log.append(self.run_id, "finished")
+        return self
+
     def table(self, step: str) -> VersionedTable:
         return table_in(self.spark, self.root, step)
 
@@ -74,9 +86,9 @@ MARKET_RESULTS = ["ingest_bars", "ingest_listings", "flatten_definitions",
 
 
 def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFrame,
-                    dictionary: DataFrame, root: str, run_id: str | None = None) -> Run:
+                    dictionary: DataFrame, root: str) -> Run:
     """Three loads, then the eight analyses on the stored loads; every result stored."""
-    run = Run(spark, root, run_id)
+    run = Run(spark, root)
     loads = run.parallel({
         "ingest_bars": lambda: ingest.ingest_bars(daily_bars)[0],
         "rejected_bars": lambda: ingest.ingest_bars(daily_bars)[1],
@@ -85,8 +97,7 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
     })
     bars_t, lst_t, defs_t = loads["ingest_bars"], loads["ingest_listings"], loads["flatten_definitions"]
 
-    def cur() -> DataFrame:
-        return market.current_from_processed(bars_t.read())
+    cur = run.step("current_bars", lambda: market.current_from_processed(bars_t.read())).read
 
     def valid() -> DataFrame:
         syms = bars_t.read().select(F.col("symbol").alias("nasdaq_symbol")).distinct()
@@ -108,15 +119,14 @@ def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFr
         "monthly_p95": lambda: market.monthly_p95(cur()),
     })
     run.parallel(analyses)
-    return run
+    return run.finish()
 
 
-def run_market_analysis_run(spark: SparkSession, data_dir: str, root: str | None = None,
-                            run_id: str | None = None) -> DataFrame:
+def run_market_analysis_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The market job end to end: loads, then the analyses on the stored loads; row counts."""
     t = Tables(spark, data_dir)
     root = root or fresh_root(spark, "market_analysis_run")
-    run = market_analysis(spark, t.daily_bars, t.listings, t.code_dictionary, root, run_id)
+    run = market_analysis(spark, t.daily_bars, t.listings, t.code_dictionary, root)
     return run.counts(MARKET_RESULTS)
 
 
@@ -128,9 +138,9 @@ MART_MODELS = ["stg_order_detail", "stg_order_header", "category_revenue", "mont
 
 def mart_build(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame,
                products: DataFrame, subcategories: DataFrame, territories: DataFrame,
-               root: str, run_id: str | None = None) -> Run:
+               root: str) -> Run:
     """Staging tables first, the marts from the stored staging tables, then the data tests."""
-    run = Run(spark, root, run_id)
+    run = Run(spark, root)
     staged = run.parallel({
         "stg_order_detail": lambda: marts.staged_lines(order_lines),
         "stg_order_header": lambda: marts.current_headers(order_headers),
@@ -143,16 +153,15 @@ def mart_build(spark: SparkSession, order_lines: DataFrame, order_headers: DataF
         "data_tests": lambda: marts.detail_tests(detail.read())
         .unionByName(marts.header_tests(header.read(), order_headers)),
     })
-    return run
+    return run.finish()
 
 
-def run_mart_build(spark: SparkSession, data_dir: str, root: str | None = None,
-                   run_id: str | None = None) -> DataFrame:
+def run_mart_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Staging tables first, the marts from the stored staging tables, then the data tests."""
     t = Tables(spark, data_dir)
     root = root or fresh_root(spark, "mart_build")
     run = mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
-                     t.sales_territories, root, run_id)
+                     t.sales_territories, root)
     return run.counts(MART_MODELS, label="model")
 
 

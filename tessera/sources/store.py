@@ -1,28 +1,69 @@
 """Versioned tables: replace a stored table without deleting anything.
 
 A table lives in a folder ``<root>/<name>``. Every write goes to a new version folder
-``v=<version>`` and is then recorded by appending one line to ``_commits``; readers
-take the newest committed version. A half-finished write is never visible, a rerun
+``v=<version>`` and is then recorded as the next numbered entry of ``_commits``; readers
+take the entry with the highest number. A half-finished write is never visible, a rerun
 simply commits a newer version, and no folder the caller passed in is ever removed.
-Version folders are named by the writer, so a retried step can reuse its name and
-find out that it already committed.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version string, committed_at timestamp, tag string"
+ENTRY_SCHEMA = "number long, name string, tag string"
 
 
-def new_version() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+class CommitLog:
+    """Numbered entries (number, name, tag), each a small file that is created only once.
+
+    Two writers that take the same number can't both create its file; the second one reads the
+    log again and takes the next number. The order never depends on a clock.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._entries: list[tuple[int, str, str | None]] | None = None
+
+    def _file(self, path: str):
+        """The Hadoop file system of ``path``, and the path as that file system takes it."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def refresh(self) -> None:
+        """Forget the entries read so far (to see those of another process)."""
+        self._entries = None
+
+    def entries(self) -> list[tuple[int, str, str | None]]:
+        """All entries in order; read once per log object."""
+        if self._entries is None:
+            files, folder = self._file(self.path)
+            found = self.spark.read.schema(ENTRY_SCHEMA).json(self.path).collect() if files.exists(folder) else []
+            self._entries = sorted((tuple(r) for r in found), key=lambda e: e[0])
+        return self._entries
+
+    def append(self, name: str, tag: str | None = None) -> None:
+        while True:
+            entries = self.entries()
+            entry = (entries[-1][0] + 1 if entries else 1, name, tag)
+            files, target = self._file(f"{self.path}/{entry[0]:09d}.json")
+            try:
+                out = files.create(target, False)
+            except Py4JJavaError:
+                if not files.exists(target):
+                    raise
+                self.refresh()
+                continue
+            out.write(bytearray(json.dumps(dict(zip(("number", "name", "tag"), entry))).encode()))
+            out.close()
+            entries.append(entry)
+            return
 
 
 class VersionedTable:
@@ -32,56 +73,31 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self._log: list[tuple] | None = None
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
+        self.log = CommitLog(spark, f"{self.root}/_commits")
 
     def version_path(self, version: str) -> str:
         return f"{self.root}/v={version}"
 
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        except AnalysisException:
-            return None
-
-    def _commit_log(self) -> list[tuple]:
-        """(version, committed_at, tag) of every commit; read once per table object."""
-        if self._log is None:
-            c = self.commits()
-            self._log = [] if c is None else [(r["version"], r["committed_at"], r["tag"])
-                                              for r in c.collect()]
-        return self._log
-
     def refresh(self) -> None:
         """Forget the cached commit log (to see commits made by another process)."""
-        self._log = None
+        self.log.refresh()
 
     def current_version(self) -> str | None:
-        log = self._commit_log()
-        if not log:
-            return None
-        return max(log, key=lambda e: (e[1], e[0]))[0]
+        entries = self.log.entries()
+        return entries[-1][1] if entries else None
 
     def committed(self, tag: str) -> bool:
         """Whether a write carrying ``tag`` has been committed (used to skip redone steps)."""
-        return any(e[2] == tag for e in self._commit_log())
+        return any(e[2] == tag for e in self.log.entries())
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              tag: str | None = None, options: dict | None = None,
-              version: str | None = None) -> str:
-        version = version or new_version()
-        w = df.write.mode("overwrite").format(self.fmt).options(**(options or {}))
+              tag: str | None = None, options: dict | None = None) -> str:
+        version = uuid.uuid4().hex
+        w = df.write.format(self.fmt).options(**(options or {}))
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.version_path(version))
-        log = self._commit_log()
-        entry = (version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), tag)
-        commit = self.spark.createDataFrame([entry], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self.commits_path)
-        log.append(entry)
+        self.log.append(version, tag)
         return version
 
     def read(self, schema=None, options: dict | None = None) -> DataFrame:
@@ -118,8 +134,9 @@ class KeyedState:
 
     Applying a batch writes only that batch's rows (a committed folder tagged with the
     batch id), so ingest cost follows the batch, not the state. ``merge`` turns the union
-    of base and batch rows into the state (for example, latest row per key); every
-    ``compact_every`` batches the merged state becomes the new base. A batch whose tag is
+    of base and batch rows into the state (for example, latest row per key). The merged state
+    becomes the new base when as many batches wait as the base holds already, and at least
+    ``compact_every``: a row is thus rewritten only each time the state doubles. A batch whose tag is
     committed is never applied again, and a write that was never committed is never
     read, so restarts neither lose nor repeat batches.
     """
@@ -136,39 +153,52 @@ class KeyedState:
         return self.batches.committed(tag)
 
     def _merged_count(self) -> int:
-        version = self.base.current_version()
-        if version is None:
-            return 0
-        tag = next(e[2] for e in self.base._commit_log() if e[0] == version)
-        return int(tag.split(":", 1)[1])
+        entries = self.base.log.entries()
+        return int(entries[-1][2].split(":", 1)[1]) if entries else 0
 
     def _pending(self) -> list[str]:
-        log = sorted(self.batches._commit_log(), key=lambda e: (e[1], e[0]))
-        return [e[0] for e in log[self._merged_count():]]
+        return [e[1] for e in self.batches.log.entries()[self._merged_count():]]
 
     def apply(self, rows: DataFrame, tag: str) -> bool:
         """Apply one batch unless its tag is already committed; returns whether it ran."""
         if self.applied(tag):
             return False
         self.batches.write(rows, tag=tag)
-        if len(self._pending()) >= self.compact_every:
-            self.compact()
+        self._compact_if_due()
         return True
 
+    def apply_split(self, rows: DataFrame, column: str, at_most: int | None = None) -> list[str]:
+        """Apply one batch per value of a string column, in ascending order; returns the new ones.
+
+        The values (few, such as months) are the batches' tags. All rows of new batches are written
+        in one pass, a folder per batch; each batch is then committed by a log entry of its own.
+        """
+        values = sorted(r[0] for r in rows.select(column).distinct().collect())
+        new = [v for v in values if not self.applied(v)][:at_most]
+        if new:
+            part = uuid.uuid4().hex
+            (rows.where(F.col(column).isin(new)).hint("rebalance", F.col(column))
+             .write.partitionBy(column).parquet(self.batches.version_path(part)))
+            for value in new:
+                self.batches.log.append(f"{part}/{column}={value}", value)
+            self._compact_if_due()
+        return new
+
+    def _compact_if_due(self) -> None:
+        if len(self._pending()) >= max(self.compact_every, self._merged_count()):
+            self.compact()
+
     def compact(self) -> None:
-        total = len(self.batches._commit_log())
+        total = len(self.batches.log.entries())
         self.base.write(self.read(), tag=f"upto:{total}")
 
     def read(self) -> DataFrame:
-        parts = [self.spark.read.parquet(self.batches.version_path(v)) for v in self._pending()]
+        folders = [self.batches.version_path(v) for v in self._pending()]
         if self.base.exists():
-            parts.insert(0, self.base.read())
-        if not parts:
+            folders.append(self.base.version_path(self.base.current_version()))
+        if not folders:
             raise FileNotFoundError(f"no state under {self.root}")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return self.merge(rows)
+        return self.merge(self.spark.read.option("recursiveFileLookup", True).parquet(*folders))
 
     def exists(self) -> bool:
-        return self.base.exists() or bool(self.batches._commit_log())
+        return self.base.exists() or self.batches.exists()

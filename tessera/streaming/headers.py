@@ -3,15 +3,13 @@
 Header rows are applied one calendar month of modification date at a time, oldest
 first. An incoming row inserts a new order or replaces the stored row when its
 (modification date, revision) is greater; otherwise it is ignored, so exact repeats
-change nothing. Each batch is committed on its own, tagged with its month, and merged
-into the state on read (compacted every few batches); a restart skips committed months
-and resumes at the first unapplied one.
+change nothing. The feed is split by month in one pass; each month is committed on its own
+and merged into the state on read. A restart skips committed months and resumes at the first
+unapplied one.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,8 @@ from tessera.sources.store import KeyedState
 STATE_COLUMNS = ["salesorderid", "revisionnumber", "orderdate", "status", "territoryid",
                  "salespersonid", "subtotal", "taxamt", "freight", "totaldue", "rowguid",
                  "modifieddate"]
+#: Batch of the rows without a modification date; it comes first, since any date is later.
+UNDATED = "0000-00"
 
 
 def merge_headers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -32,13 +32,6 @@ def merge_headers(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
                           ).select(*STATE_COLUMNS)
 
 
-def batch_months(headers: DataFrame) -> list[str]:
-    """The months present in the change feed, oldest first (one small row per month)."""
-    months = (headers.select(F.date_format("modifieddate", "yyyy-MM").alias("m"))
-                     .distinct().orderBy("m").collect())
-    return [r["m"] for r in months]
-
-
 def header_state(spark: SparkSession, root: str) -> KeyedState:
     """Current headers: compacted base plus the monthly batches applied since."""
     return KeyedState(spark, f"{root}/order_header_current", lambda rows: merge_headers(None, rows))
@@ -50,20 +43,9 @@ def apply_changes(spark: SparkSession, headers: DataFrame, root: str,
 
     ``stop_after`` ends the call after that many batches (to pause a long catch-up).
     """
-    state = header_state(spark, root)
-    applied = []
-    for month in batch_months(headers):
-        start = _dt.datetime.strptime(month, "%Y-%m")
-        end = (start + _dt.timedelta(days=32)).replace(day=1)
-        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
-        hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
-        in_month = (F.col("modifieddate") >= lo) & (F.col("modifieddate") < hi)
-        batch = headers.where(in_month).select(*STATE_COLUMNS)
-        if state.apply(batch, f"month:{month}"):
-            applied.append(month)
-        if stop_after is not None and len(applied) >= stop_after:
-            break
-    return applied
+    month = F.coalesce(F.date_format("modifieddate", "yyyy-MM"), F.lit(UNDATED))
+    changes = headers.select(*STATE_COLUMNS, month.alias("change_month"))
+    return header_state(spark, root).apply_split(changes, "change_month", stop_after)
 
 
 def run_order_header_current(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

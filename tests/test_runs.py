@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same
 from tessera.catalog import Tables
-from tessera.plans import market, market_sql, marts, marts_sql, runs
-from tessera.sources.store import VersionedTable, table_in
+from tessera.plans import market, market_sql, marts, marts_sql, runs, runs_sql
+from tessera.sources.store import CommitLog, VersionedTable, table_in
 from tessera.streaming import bars, headers
 
 
@@ -36,16 +36,42 @@ def test_mart_build_resumes_after_a_stop(spark, sf_mid, scratch, monkeypatch):
     monkeypatch.setattr(marts, "monthly_revenue", stop)
     with pytest.raises(RuntimeError):
         runs.mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
-                        t.sales_territories, root, run_id="r1")
+                        t.sales_territories, root)
     monkeypatch.setattr(marts, "monthly_revenue", original)
     run = runs.mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
-                          t.sales_territories, root, run_id="r1")
+                          t.sales_territories, root)
     assert {"stg_order_detail", "stg_order_header"} <= set(run.skipped)
     assert run.done == ["monthly_revenue"] or "monthly_revenue" in run.done
     assert_same(run.table("monthly_revenue").read(), sf_mid, marts_sql.MONTHLY_REVENUE)
-    again = runs.mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
-                            t.sales_territories, root, run_id="r1")
-    assert again.done == []
+    afresh = runs.mart_build(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
+                             t.sales_territories, root)
+    assert afresh.skipped == [] and afresh.run_id != run.run_id
+
+
+def test_market_analysis_resumes_from_its_root(spark, sf_small, scratch, monkeypatch):
+    root = os.path.join(scratch, "market")
+    original = market.monthly_p95
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(market, "monthly_p95", stop)
+    with pytest.raises(RuntimeError):
+        runs.run_market_analysis_run(spark, sf_small, root=root)
+    stored = table_in(spark, root, "current_bars").current_version()
+    monkeypatch.setattr(market, "monthly_p95", original)
+    assert_same(runs.run_market_analysis_run(spark, sf_small, root=root), sf_small, runs_sql.MARKET_ANALYSIS_RUN)
+    assert table_in(spark, root, "current_bars").current_version() == stored
+
+
+def test_writers_with_the_same_number_both_commit(spark, scratch):
+    first, second = (CommitLog(spark, os.path.join(scratch, "log")) for _ in range(2))
+    assert first.entries() == second.entries() == []
+    first.append("a")
+    second.append("b", "tagged")
+    first.append("c")
+    first.refresh()
+    assert first.entries() == [(1, "a", None), (2, "b", "tagged"), (3, "c", None)]
 
 
 def test_backfill_replaces_only_the_range(spark, sf_mid, scratch):

@@ -70,8 +70,16 @@ def failing_rows(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("_broken", broken).where(F.size("_broken") > 0)
 
 
+def null_keys(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+    """Per column and key, how many rows hold NULL in the column; NULL key parts read ``NULL``."""
+    broken = failing_rows(df, {f"not_null:{c}": F.col(c).isNotNull() for c in cols})
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys]
+    return (broken.select(F.explode("_broken").alias("test"), F.concat_ws("|", *parts).alias("key_text"))
+            .groupBy("test", "key_text").agg(F.count(F.lit(1)).alias("failures")))
+
+
 def enforce(report: DataFrame, what: str) -> None:
-    """Raise when a check report has any row (for callers that choose to fail)."""
-    bad = report.limit(5).collect()
-    if bad:
-        raise ValueError(f"{what} failed: {bad}")
+    """Raise when a check report has any row, with their number and the first few of them."""
+    found = report.count()
+    if found:
+        raise ValueError(f"{what} failed {found} times, such as {report.limit(5).collect()}")

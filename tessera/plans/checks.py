@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.catalog import Tables
 from tessera.functions.xml import well_formed
 from tessera.operators import quality
-from tessera.session import fresh_root
+from tessera.session import fresh_root, stage
 from tessera.sources.store import table_in
 
 # Columns the load and the mart tests require to be filled: (table, column).
@@ -85,14 +85,26 @@ def row_rules() -> dict[str, dict]:
     }
 
 
-def check_not_null(t: Tables) -> DataFrame:
+def required_by_table() -> dict[str, list[str]]:
+    """The columns that must be filled, per table."""
     by_table: dict[str, list[str]] = {}
     for table, col in REQUIRED_COLUMNS:
         by_table.setdefault(table, []).append(col)
-    parts = [quality.null_counts(t[table].select(*cols), table, cols) for table, cols in by_table.items()]
+    return by_table
+
+
+def check_not_null(t: Tables) -> DataFrame:
+    parts = [quality.null_counts(t[table].select(*cols), table, cols) for table, cols in required_by_table().items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def quarantine_nulls(t: Tables, root: str) -> None:
+    """Store the rows with a NULL in a required column, whole, in one table each under ``root``."""
+    for table, cols in required_by_table().items():
+        rules = {c: F.col(c).isNotNull() for c in cols}
+        table_in(t.spark, root, f"{table}_with_nulls").write(quality.failing_rows(t[table], rules))
+
+
 def check_unique(t: Tables) -> DataFrame:
     parts = [quality.duplicate_keys(t[table].select(*keys), table, keys)
              for table, keys in UNIQUE_KEYS.items()]
@@ -110,21 +122,39 @@ def check_row_rules(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_domains(t: Tables) -> DataFrame:
-    """Stored XML documents that are not well formed (NULL passes)."""
+def malformed_documents(t: Tables) -> DataFrame:
+    """Stored XML documents that are not well formed (NULL passes), with their text."""
     parts = []
     for table, col, id_col in XML_COLUMNS:
-        df = t[table].select(F.col(id_col).alias("row_id"), F.col(col).alias("_doc"))
-        bad = df.where(F.col("_doc").isNotNull() & ~well_formed(F.col("_doc")))
-        parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                F.col("row_id").cast("long"), F.lit("malformed_xml").alias("problem")))
+        df = t[table].select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                             F.col(id_col).cast("long").alias("row_id"), F.lit("malformed_xml").alias("problem"),
+                             F.col(col).alias("document"))
+        parts.append(df.where(F.col("document").isNotNull() & ~well_formed(F.col("document"))))
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_domains(t: Tables) -> DataFrame:
+    """The malformed documents' places, without their text."""
+    return malformed_documents(t).drop("document")
+
 
-def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL counts of the columns the load and the mart tests require."""
-    return check_not_null(Tables(spark, data_dir))
+def run_check_not_null(spark: SparkSession, data_dir: str, root: str | None = None,
+                       on_null: str = "quarantine") -> DataFrame:
+    """NULL counts of the columns the load and the mart tests require.
+
+    ``on_null`` says what a NULL leads to: ``fail`` raises an error, ``quarantine`` stores the
+    rows concerned under ``root``.
+    """
+    if on_null not in ("fail", "quarantine"):
+        raise ValueError(f"on_null is fail or quarantine, not {on_null}")
+    t = Tables(spark, data_dir)
+    report = stage(check_not_null(t))
+    nulls = report.where("null_count > 0")
+    if on_null == "fail":
+        quality.enforce(nulls, "required columns")
+    elif not nulls.isEmpty():
+        quarantine_nulls(t, root or fresh_root(spark, "check_not_null"))
+    return report
 
 
 def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +174,6 @@ def run_check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check_domains(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set the malformed documents aside (with their text) for review; return the report."""
-    t = Tables(spark, data_dir)
-    report = check_domains(t)
-    docs = reduce(DataFrame.unionByName, [
-        t[table].select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                        F.col(id_col).cast("long").alias("row_id"), F.col(col).alias("document"))
-        for table, col, id_col in XML_COLUMNS])
-    held = report.join(docs, ["table_name", "column_name", "row_id"])
-    table_in(spark, root or fresh_root(spark, "check_domains"), "malformed_documents").write(held)
-    return report
+    held = table_in(spark, root or fresh_root(spark, "check_domains"), "malformed_documents")
+    held.write(malformed_documents(Tables(spark, data_dir)))
+    return held.read().drop("document")

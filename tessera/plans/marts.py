@@ -49,12 +49,12 @@ def current_headers(order_headers: DataFrame) -> DataFrame:
 
 
 def detail_tests(detail: DataFrame) -> DataFrame:
-    """The staging tests on order lines: three not-null checks and the composite key."""
-    nn = quality.null_counts(detail, "stg_order_detail",
-                             ["salesorderid", "salesorderdetailid", "productid"])
-    nn = nn.select(F.concat(F.lit("not_null:"), "column_name").alias("test"),
-                   F.lit(None).cast("string").alias("key_text"),
-                   F.col("null_count").alias("failures"))
+    """The staging tests on order lines: three not-null checks and the composite key.
+
+    One row per failed test and offending key; none when all is well.
+    """
+    nn = quality.null_keys(detail, ["salesorderid", "salesorderdetailid", "productid"],
+                           ["salesorderid", "salesorderdetailid"])
     dup = quality.duplicate_keys(detail, "stg_order_detail", ["salesorderid", "salesorderdetailid"])
     dup = dup.select(F.lit("unique:salesorderid,salesorderdetailid").alias("test"), "key_text",
                      F.col("occurrences").alias("failures"))
@@ -63,10 +63,7 @@ def detail_tests(detail: DataFrame) -> DataFrame:
 
 def header_tests(header: DataFrame, raw_headers: DataFrame | None = None) -> DataFrame:
     """Staging tests on headers, plus orders that arrived in several versions."""
-    nn = quality.null_counts(header, "stg_order_header", ["salesorderid", "orderdate"])
-    nn = nn.select(F.concat(F.lit("not_null:"), "column_name").alias("test"),
-                   F.lit(None).cast("string").alias("key_text"),
-                   F.col("null_count").alias("failures"))
+    nn = quality.null_keys(header, ["salesorderid", "orderdate"], ["salesorderid"])
     dup = quality.duplicate_keys(header, "stg_order_header", ["salesorderid"])
     dup = dup.select(F.lit("unique:salesorderid").alias("test"), "key_text",
                      F.col("occurrences").alias("failures"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.catalog import Tables
+from tessera.catalog import Tables, table_path
 from tessera.functions.columns import fiscal_year, full_name
 from tessera.functions.hierarchy import decode_path, path_level
 from tessera.plans.marts import MONEY, current_headers
@@ -247,43 +247,111 @@ COLUMN_DESCRIPTIONS = {
     "businessentityid": "Identifier of a person, store or vendor.",
     "rowguid": "Unique row identifier.",
     "modifieddate": "Date and time the row was last updated.",
-    "name": "Name.",
+    "name": "Name of the product, subcategory or territory.",
     "productsubcategoryid": "Product subcategory.",
     "jobcandidateid": "Job candidate identifier.",
     "resume": "Résumé as an XML document.",
     "org_node": "Position in the organisation tree, as a hex-encoded compact tree id.",
     "additionalcontactinfo": "Additional contact information as an XML document.",
     "demographics": "Survey answers as an XML document.",
+    "purchaseordernumber": "Number that the customer gave the purchase.",
+    "accountnumber": "Account on which the order is booked.",
+    "billtoaddressid": "Address for the invoice.",
+    "shiptoaddressid": "Address for the delivery.",
+    "shipmethodid": "Carrier service that delivers the order.",
+    "creditcardid": "Card that pays the order; empty for other ways to pay.",
+    "creditcardapprovalcode": "Code with which the card company accepted the payment.",
+    "currencyrateid": "Exchange rate applied; empty for orders in the home currency.",
+    "comment": "Free text entered with the order.",
+    "carriertrackingnumber": "Number under which the carrier tracks the parcel.",
+    "specialofferid": "Promotion behind the discount.",
+    "productnumber": "Article code printed on the product.",
+    "makeflag": "True for products made in-house, false for bought ones.",
+    "finishedgoodsflag": "True for products that are sold, false for parts.",
+    "color": "Colour of the product; empty where it has none.",
+    "safetystocklevel": "Units to keep in stock at all times.",
+    "reorderpoint": "Units in stock at which more are ordered.",
+    "standardcost": "What one unit costs the company.",
+    "listprice": "Price of one unit before discounts.",
+    "size": "Size, as a number or a letter code.",
+    "sizeunitmeasurecode": "Unit in which the size is given.",
+    "weightunitmeasurecode": "Unit in which the weight is given.",
+    "weight": "Weight of one unit.",
+    "daystomanufacture": "Days that it takes to make one unit.",
+    "productline": "Product line code: R road, M mountain, T touring, S standard.",
+    "class": "Quality class code: H high, M medium, L low.",
+    "style": "Intended wearer or rider: W women, M men, U anyone.",
+    "productmodelid": "Model of which this product is a variant.",
+    "sellstartdate": "First day on sale.",
+    "sellenddate": "Last day on sale; empty while it is sold.",
+    "discontinueddate": "Day on which the product was given up.",
+    "productcategoryid": "Category that holds the subcategory.",
+    "countryregioncode": "ISO code of the territory's country.",
+    "territory_group": "Part of the world that holds the territory.",
+    "salesytd": "Sales since the start of the year.",
+    "saleslastyear": "Sales of the whole previous year.",
+    "costytd": "Costs since the start of the year.",
+    "costlastyear": "Costs of the whole previous year.",
+    "salesquota": "Sales expected of the person in a year.",
+    "bonus": "Bonus paid when the quota is met.",
+    "commissionpct": "Share of each sale that the person receives.",
+    "persontype": "Role code: EM employee, SP sales person, IN customer, SC store contact, VC vendor contact, GC other.",
+    "namestyle": "True where the family name comes first.",
+    "title": "Form of address, such as Ms.",
+    "firstname": "Given name.",
+    "middlename": "Middle name or initial.",
+    "lastname": "Family name.",
+    "suffix": "What follows the name, such as Jr.",
+    "emailpromotion": "Advertising wanted by e-mail: 0 none, 1 the company's, 2 also that of partners.",
+    "addresses": "List of postal addresses with their kinds.",
+    "phones": "List of phone numbers with their kinds.",
+    "emails": "List of e-mail addresses.",
+    "nationalidnumber": "Identity number issued by the state.",
+    "loginid": "Network account.",
+    "jobtitle": "Position held, such as buyer.",
+    "birthdate": "Date of birth.",
+    "maritalstatus": "M married, S single.",
+    "gender": "M male, F female.",
+    "hiredate": "First day of employment.",
+    "salariedflag": "True for salaried employees, false for those paid by the hour.",
+    "vacationhours": "Hours of holiday left.",
+    "sickleavehours": "Hours of sick leave left.",
+    "currentflag": "True while the person is employed.",
+    "department_history": "List of departments and shifts with their first and last days.",
 }
 
 
-def describe(df: DataFrame, table_name: str) -> DataFrame:
-    """The table with a description attached to every column as ``comment`` metadata."""
-    out = df
-    for c in df.columns:
-        text = COLUMN_DESCRIPTIONS.get(c, c.replace("_", " ").capitalize() + ".")
-        out = out.withMetadata(c, {"comment": text})
-    return out
+def publish_described(spark: SparkSession, name: str, path: str) -> None:
+    """Create or replace the catalog view ``name`` over stored Parquet data, with descriptions.
 
+    The view lies in the current database, holds no data of its own and carries a comment for the
+    table and each column, which any later reader of the catalog sees.
+    """
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    columns = ", ".join(f"`{c}` COMMENT {quoted(COLUMN_DESCRIPTIONS[c])}" for c in spark.read.parquet(path).columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` ({columns}) COMMENT {quoted(TABLE_DESCRIPTIONS[name])} "
+              f"AS SELECT * FROM parquet.`{path}`")
 
-def describe_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Catalog description of every table and column, with each column's filled-value count.
 
-    Descriptions are attached as column metadata; the counts come from one aggregation
-    pass per table, so the catalog also shows how complete each column is.
+def catalog_report(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Descriptions that the catalog holds for tables and columns, with each column's filled values.
+
+    The counts come from one aggregation per table, so the report also shows how complete a column is.
     """
+    database = spark.catalog.currentDatabase()
     parts = []
-    for name, df in tables.items():
-        described = describe(df, name)
-        fields = described.schema.fields
-        counts = described.agg(F.count(F.lit(1)).alias("_rows"),
-                               *[F.count(F.col(f.name)).alias(f.name) for f in fields])
+    for name in names:
+        full = f"{database}.{name}"
+        fields = spark.catalog.listColumns(full)
+        counts = spark.table(full).agg(F.count(F.lit(1)).alias("_rows"), *[F.count(f.name).alias(f.name) for f in fields])
         cols = counts.unpivot("_rows", [f.name for f in fields], "column_name", "filled_count")
-        info = described.sparkSession.createDataFrame(
-            [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in fields],
-            "column_name string, data_type string, description string")
+        info = spark.createDataFrame([(f.name, f.dataType, f.description) for f in fields],
+                                     "column_name string, data_type string, description string")
+        about = next(r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {full}").collect() if r["col_name"] == "Comment")
         parts.append(cols.join(F.broadcast(info), "column_name").select(
-            F.lit(name).alias("table_name"), F.lit(TABLE_DESCRIPTIONS.get(name)).alias("table_description"),
+            F.lit(name).alias("table_name"), F.lit(about).alias("table_description"),
             "column_name", "data_type", "description",
             F.col("filled_count").cast("long"), F.col("_rows").cast("long").alias("row_count")))
     return reduce(DataFrame.unionByName, parts)
@@ -362,9 +430,10 @@ def run_alias_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog description of every table and column, with each column's filled-value count."""
-    t = Tables(spark, data_dir)
-    return describe_tables({n: t[n] for n in WAREHOUSE_TABLES})
+    """Publish every warehouse table with its descriptions in the catalog, and read them back."""
+    for name in WAREHOUSE_TABLES:
+        publish_described(spark, name, table_path(data_dir, name))
+    return catalog_report(spark, WAREHOUSE_TABLES)
 
 
 def run_store_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

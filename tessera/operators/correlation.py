@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.shipping import ship
 from tessera.operators.serial import assign_serial
-from tessera.session import stage
 
 ship(__name__)
 
@@ -85,11 +84,11 @@ def pairwise_correlation(obs: DataFrame, series: DataFrame, key: str, date: str,
                          block_days: int = 90) -> DataFrame:
     """Correlation of every ordered pair of distinct ``series`` keys over the mean-filled grid.
 
-    ``obs`` holds ``(key, date, value)`` with one row per key and date; ``series`` lists
+    ``obs`` holds ``(key, date, value)`` with one row per key and date and is read several
+    times, so pass a stored table; ``series`` lists
     the keys (a key without observations still takes part). NULL for constant or
     all-NULL series.
     """
-    obs = stage(obs.select(key, date, value))
     means, z = centred(obs, key, date, value)
     sq = z.groupBy("k").agg(F.sum(F.col("z") * F.col("z")).alias("ss"))
     half = cross_sums(z, block_days)

@@ -292,7 +292,11 @@ def etf_price_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
     no cross join is planned and the grid's date side is bounded by the calendar.
     Observed prices then join on (date, symbol).
     """
-    etfs, obs = etf_bars(listings, cur)
+    return filled_grid(*etf_bars(listings, cur))
+
+
+def filled_grid(etfs: DataFrame, obs: DataFrame) -> DataFrame:
+    """The grid of :func:`etf_price_matrix` from stored ETF bars."""
     dates = obs.select("trade_date").distinct()
     first = obs.select(F.min("trade_date")).scalar()
     last = obs.select(F.max("trade_date")).scalar()
@@ -312,14 +316,18 @@ def etf_price_table(listings: DataFrame, cur: DataFrame) -> DataFrame:
     are fetched to name the pivot columns. Wide rows grow with the ETF count, so the
     long form (:func:`etf_price_matrix`) is the one to use for further work.
     """
-    long = etf_price_matrix(listings, cur)
-    names = [r[0] for r in etf_bars(listings, cur)[0].orderBy("symbol").collect()]
-    return long.groupBy("trade_date").pivot("symbol", names).agg(F.first("price")).orderBy("trade_date")
+    etfs, obs = etf_bars(listings, cur)
+    names = [r[0] for r in etfs.orderBy("symbol").collect()]
+    return filled_grid(etfs, obs).groupBy("trade_date").pivot("symbol", names).agg(F.first("price")).orderBy("trade_date")
 
 
 def etf_correlation_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of distinct ETFs over the mean-filled grid."""
-    etfs, obs = etf_bars(listings, cur)
+    return correlations(*etf_bars(listings, cur))
+
+
+def correlations(etfs: DataFrame, obs: DataFrame) -> DataFrame:
+    """The matrix of :func:`etf_correlation_matrix` from stored ETF bars."""
     return constant_aware(pairwise_correlation(obs, etfs, "symbol", "trade_date", "adj_close"), obs)
 
 
@@ -341,8 +349,8 @@ def constant_aware(corr: DataFrame, obs: DataFrame) -> DataFrame:
 
 def etf_best_correlation(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """For each ETF, the other ETF with the highest correlation (ties to the smaller symbol)."""
-    etfs, _ = etf_bars(listings, cur)
-    return best_partner(etf_correlation_matrix(listings, cur), etfs, "symbol")
+    etfs, obs = etf_bars(listings, cur)
+    return best_partner(correlations(etfs, obs), etfs, "symbol")
 
 
 # ---------------------------------------------------------------- coverage and validation

@@ -6,11 +6,14 @@ anchor, each with the bytes around it. For each anchor a suffix array over what
 common-prefix lengths of neighbours, is scanned with a stack. Each interval of that array is a group
 of occurrences that continue alike; where their bytes to the left differ, it is a maximal repeat,
 and the left context that an occurrence shares with another one says how far the repeat reaches.
+An anchor with very many different surroundings is divided by the bytes next to it, so that no task
+holds more than a fixed number of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,15 +24,20 @@ from pyspark.sql import functions as F
 from tessera.catalog import table
 from tessera.llm.sketch import anchors, may_repeat, sketch, span_hashes
 from tessera.llm.word_repeats import NO_ID
+from tessera.session import stage
 
 REPEAT_BYTES = 400
 #: Bytes of a text whose anchors are looked for at once.
 STEP = 1 << 20
 #: Occurrences that a task holds to settle equal ones among themselves.
 HELD = 20_000
+#: Different surroundings of an anchor that are compared at once; groups with more are divided.
+GROUP_ROWS = 20_000
 
-PLACES = "k1 long, k2 long, id long, version long, at long, before binary, after binary"
-SPANS = "id long, version long, first long, last long"
+#: An occurrence of an anchor, or a repeated span from k2 to ``at`` where ``before`` is NULL.
+PLACES = ("k1 long, k2 long, id long, version long, at long, before binary, after binary, "
+          "left_shared int, right_shared int")
+COLUMNS = [c.split()[0] for c in PLACES.split(", ")]
 
 
 def text_anchors(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -107,40 +115,70 @@ def reaches(before: list[bytes], after: list[bytes], need: int, width: int) -> t
     return left, right
 
 
-def repeated_spans(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Spans (first, last) that repeat, from occurrences that come sorted by anchor."""
-    short, key, held = length // 2, None, []
+def narrower(key: tuple, before: bytes, after: bytes, left: int, right: int, need: int) -> Iterator[tuple]:
+    """The two narrower groups of an occurrence, as (k1, k2, left, right).
 
-    def close(found: list[tuple]) -> list[tuple]:
-        distinct = {}
-        for id_, version, at, before, after in found:
-            distinct.setdefault((before, after), set()).add((id_, version, at))
-        if len(distinct) > 1:
-            left, right = reaches([b for b, _ in distinct], [a for _, a in distinct], length - short, length - short)
-        else:
-            left = right = [-1]
-        out = []
-        for ((before, after), places), l, r in zip(distinct.items(), left, right):
-            if len(places) > 1 and len(before) + len(after) >= length - short:
-                l, r = len(before), len(after)
-            if l >= 0:
-                out += [(i, v, at - int(l), at + short + int(r)) for i, v, at in places]
-        return out
+    A group's occurrences share ``left`` bytes before and ``right`` bytes after the anchor. Two that
+    share ``need`` bytes in all also share half of what is missing on one side or the rest on the other.
+    """
+    missing = need - left - right
+    half = (missing + 1) // 2
+    for more_left, more_right in ((left + half, right), (left, right + missing - half + 1)):
+        if len(before) >= more_left and len(after) >= more_right:
+            name = repr((key, more_left, more_right)).encode()
+            digest = xxhash.xxh3_128_digest(name + before[:more_left] + after[:more_right])
+            yield *np.frombuffer(digest, np.int64).tolist(), more_left, more_right
+
+
+def compare_groups(batches: Iterator[pd.DataFrame], length: int, limit: int) -> Iterator[pd.DataFrame]:
+    """Repeated spans, from occurrences that come sorted by group.
+
+    At most ``limit`` different surroundings are held. A group with more of them is passed on as
+    narrower groups; once a group shares all the bytes of a repeat, its occurrences need no comparison.
+    """
+    short, need = length // 2, length - length // 2
+    group, held, too_many = None, {}, False
+
+    def span(place: tuple, left: int, right: int) -> tuple:
+        doc, version, at = place
+        return 0, at - left, doc, version, at + short + right, None, None, 0, 0
+
+    def empty_held(last: bool) -> list[tuple]:
+        *key, left, right = group
+        around, places = list(held), list(held.values())
+        if last and not too_many:
+            if len(held) < 2:
+                return []
+            reach = zip(*reaches([b for b, _ in around], [a for _, a in around], need, need))
+            return [span(place, int(l), int(r)) for place, (l, r) in zip(places, reach) if l >= 0]
+        if left + right == need:
+            return [span(place, left, right) for place in places]
+        return [(k1, k2, *place, before, after, l, r) for (before, after), place in held.items()
+                for k1, k2, l, r in narrower(tuple(key), before, after, left, right, need)]
 
     for rows in batches:
         out = []
-        for k1, k2, *place in rows.itertuples(index=False, name=None):
-            if (k1, k2) != key:
-                if len(held) > 1:
-                    out += close(held)
-                key, held = (k1, k2), []
-            if place[3] is None:
-                out.append((place[0], place[1], k2, place[2]))  # settled by the reading task
-            else:
-                held.append(tuple(place))
-        yield pd.DataFrame(out, columns=["id", "version", "first", "last"])
-    if len(held) > 1:
-        yield pd.DataFrame(close(held), columns=["id", "version", "first", "last"])
+        for k1, k2, doc, version, at, before, after, left, right in rows.itertuples(index=False, name=None):
+            if before is None:  # a span that the reading task found
+                out.append((0, k2, doc, version, at, None, None, 0, 0))
+                continue
+            if (k1, k2, left, right) != group:
+                if held:
+                    out += empty_held(last=True)
+                group, held, too_many = (k1, k2, left, right), {}, False
+            place = doc, version, at
+            if (before, after) in held:  # equal as far as one looks, unless it is the same place given twice
+                if held[before, after] != place:
+                    out += [span(p, len(before), len(after)) for p in (held[before, after], place)]
+                continue
+            if len(held) == limit:
+                too_many = True
+                out += empty_held(last=False)
+                held = {}
+            held[before, after] = place
+        yield pd.DataFrame(out, columns=COLUMNS)
+    if held:
+        yield pd.DataFrame(empty_held(last=True), columns=COLUMNS)
 
 
 def settle_own(found: dict, length: int) -> pd.DataFrame:
@@ -148,11 +186,11 @@ def settle_own(found: dict, length: int) -> pd.DataFrame:
     without surroundings."""
     out = []
     for (k1, k2, before, after), places in found.items():
-        out.append((k1, k2, *places[0], before, after))
-        if len(places) > 1 and len(before) + len(after) >= length - length // 2:
-            out += [(i * 1_000_003 + at & NO_ID, at - len(before), i, v, at + length // 2 + len(after), None, None)
+        out.append((k1, k2, *places[0], before, after, 0, 0))
+        if len(set(places)) > 1 and len(before) + len(after) >= length - length // 2:
+            out += [(i * 1_000_003 + at & NO_ID, at - len(before), i, v, at + length // 2 + len(after), None, None, 0, 0)
                     for i, v, at in places]
-    return pd.DataFrame(out, columns=["k1", "k2", "id", "version", "at", "before", "after"])
+    return pd.DataFrame(out, columns=COLUMNS)
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str = "doc_id") -> DataFrame:
@@ -191,8 +229,13 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str =
         if found:
             yield settle_own(found, length)
 
-    spans = (texts.mapInPandas(occurrences, PLACES).repartition(tasks, "k1", "k2").sortWithinPartitions("k1", "k2")
-             .mapInPandas(lambda batches: repeated_spans(batches, length), SPANS))
+    limit, found, unsettled = GROUP_ROWS, [], texts.mapInPandas(occurrences, PLACES)
+    while not found or not unsettled.isEmpty():  # each pass halves what a group's members may differ in
+        compared = stage(unsettled.repartition(tasks, "k1", "k2").sortWithinPartitions("k1", "k2")
+                         .mapInPandas(lambda batches: compare_groups(batches, length, limit), PLACES))
+        found.append(compared.where("before IS NULL").select("id", "version", F.col("k2").alias("first"), F.col("at").alias("last")))
+        unsettled = compared.where("before IS NOT NULL")
+    spans = reduce(DataFrame.unionByName, found)
     per_text = spans.groupBy("id", "version").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

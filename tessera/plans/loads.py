@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.operators.serial import assign_serial
-from tessera.plans.marts import DETAIL_COLUMNS, MONEY, current_headers, staged_lines
+from tessera.plans.marts import DETAIL_COLUMNS, MONEY, current_headers, line_amount, staged_lines
 from tessera.session import fresh_root
 from tessera.sources.store import table_in
 
@@ -57,14 +57,10 @@ def serial_orders(headers: DataFrame) -> DataFrame:
 def line_totals(order_lines: DataFrame) -> DataFrame:
     """Each distinct line's total: unit price x (1 - discount) x quantity, exact, 6 decimals.
 
-    The factors are narrowed first so the product stays exact within 38 digits; the
-    result is rounded half away from zero, and 0 when any factor is NULL.
+    The total is 0 when any factor is NULL.
     """
     lines = staged_lines(order_lines, ["salesorderid", "unitprice", "unitpricediscount", "orderqty"])
-    product = (F.col("unitprice").cast("decimal(19,4)")
-               * (F.lit(1) - F.col("unitpricediscount")).cast("decimal(10,4)")
-               * F.col("orderqty").cast("decimal(5,0)"))
-    total = F.coalesce(F.round(product, 6), F.lit(0)).cast("decimal(38,6)")
+    total = F.coalesce(line_amount(), F.lit(0)).cast("decimal(38,6)")
     return lines.select("salesorderid", "salesorderdetailid", total.alias("linetotal"))
 
 

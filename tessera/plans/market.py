@@ -12,14 +12,14 @@ named tables of a data set folder and applies it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.functions.columns import month_end, nulls_smallest, symbol_from_path
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
-from tessera.operators.sequence import longest_runs, previous_values
+from tessera.operators.sequence import longest_runs, month_bucket, previous_values
 from tessera.operators.serial import assign_serial
 from tessera.session import fresh_root, stage
 from tessera.sources.store import table_in
@@ -270,6 +270,29 @@ def largest_price_moves(cur: DataFrame, skip_first_row: bool = False) -> DataFra
                     F.col("_up.d").alias("largest_price_increase_date"))
 
 
+def largest_drawdown(cur: DataFrame) -> DataFrame:
+    """Per symbol, the deepest fall of the adjusted close from an earlier peak, with both dates.
+
+    Only finite prices above 0 count. Ties go to the earliest trough, then the earliest peak; a
+    price that never falls gives 0 on the symbol's first date. The running peak is taken within
+    each month, and the peak of all earlier months joins it, so a long history is not one task.
+    """
+    price = F.col("adj_close")
+    bars = stage(cur.where((price > 0) & (price < float("inf"))).select(
+        "symbol", "trade_date", "adj_close", month_bucket("trade_date").alias("month")))
+    top = F.max(F.struct(price.alias("price"), (-F.unix_date("trade_date")).alias("day")))
+    earlier = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (bars.groupBy("symbol", "month").agg(top.alias("top"))
+                  .select("symbol", "month", F.max("top").over(earlier).alias("carried")))
+    so_far = Window.partitionBy("symbol", "month").orderBy("trade_date")
+    peaks = (bars.withColumn("peak", top.over(so_far)).join(months, ["symbol", "month"])
+                 .withColumn("peak", F.greatest("peak", "carried")))
+    fall = F.struct((price / F.col("peak.price") - 1).alias("drawdown"), "trade_date",
+                    F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"))
+    return peaks.groupBy("symbol").agg(F.min(fall).alias("worst")).select(
+        "symbol", "worst.drawdown", "worst.peak_date", F.col("worst.trade_date").alias("trough_date"))
+
+
 # ---------------------------------------------------------------- ETF grid and correlation
 
 
@@ -420,6 +443,11 @@ def run_largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return largest_price_moves(_cur(spark, data_dir))
 
 
+def run_largest_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the deepest fall of the adjusted close from an earlier peak, with both dates."""
+    return largest_drawdown(_cur(spark, data_dir))
+
+
 def run_monthly_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 95th percentile per symbol and month beside the normal estimate mean + z * std."""
     return monthly_p95(_cur(spark, data_dir))

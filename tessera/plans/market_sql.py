@@ -184,3 +184,11 @@ SELECT * FROM (
   SELECT * FROM listings WHERE test_issue = 'N' ORDER BY nasdaq_symbol LIMIT 3000 OFFSET 0) s
 WHERE nasdaq_symbol IN (SELECT symbol FROM raw WHERE trade_date IS NOT NULL)
 """
+
+LARGEST_DRAWDOWN = "WITH " + CURRENT_BARS_CTE + r""",
+c AS (SELECT symbol, trade_date, adj_close FROM cur WHERE adj_close > 0 AND adj_close < 'inf'::DOUBLE)
+SELECT symbol, drawdown, peak_date, trough_date FROM (
+  SELECT b.symbol, b.adj_close / a.adj_close - 1 AS drawdown, a.trade_date AS peak_date, b.trade_date AS trough_date,
+         row_number() OVER (PARTITION BY b.symbol ORDER BY b.adj_close / a.adj_close - 1, b.trade_date, a.trade_date) AS rn
+  FROM c a JOIN c b ON a.symbol = b.symbol AND a.trade_date <= b.trade_date) WHERE rn = 1
+"""

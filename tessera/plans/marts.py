@@ -9,14 +9,14 @@ and the joins see one row per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.functions.columns import fiscal_year
 from tessera.operators import quality
 from tessera.operators.latest import latest_per_key
-from tessera.session import fresh_root
+from tessera.session import fresh_root, stage
 from tessera.sources.store import table_in
 
 UNKNOWN_CATEGORY = "Unknown Category"
@@ -155,9 +155,99 @@ def territory_fiscal_year_due(headers: DataFrame, territories: DataFrame) -> Dat
         F.sum("_n").cast("long").alias("order_count"))
 
 
+# ---------------------------------------------------------------- sales facts
+
+
+def line_amount() -> Column:
+    """A line's unit price x (1 - discount) x quantity, rounded to 6 decimals half away from zero.
+
+    The factors are narrowed first so the product stays exact within 38 digits.
+    """
+    return F.round(F.col("unitprice").cast("decimal(19,4)")
+                   * (F.lit(1) - F.col("unitpricediscount")).cast("decimal(10,4)")
+                   * F.col("orderqty").cast("decimal(5,0)"), 6).cast("decimal(38,6)")
+
+
+def sales_facts(order_lines: DataFrame, headers: DataFrame, products: DataFrame, subcategories: DataFrame,
+                territories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(facts, lines without an order): each distinct line with its current order and dimension names.
+
+    A name is NULL where its id is NULL or unknown; the line stays.
+    """
+    orders = headers.select("salesorderid", "orderdate", "status", "onlineorderflag", "customerid",
+                            "salespersonid", "territoryid", F.lit(True).alias("has_order"))
+    lines = stage(staged_lines(order_lines).join(orders, "salesorderid", "left"))
+    facts = (lines.where("has_order")
+             .join(products.select("productid", F.col("name").alias("product_name"), "productsubcategoryid"),
+                   "productid", "left")
+             .join(subcategories.select("productsubcategoryid", F.col("name").alias("subcategory_name")),
+                   "productsubcategoryid", "left")
+             .join(_territory_names(territories), "territoryid", "left"))
+    return facts.select(
+        "salesorderid", "salesorderdetailid", "orderdate", "status", "onlineorderflag", "customerid",
+        "salespersonid", "territory_name", "productid", "product_name", "subcategory_name", "orderqty",
+        "unitprice", "unitpricediscount", line_amount().alias("line_total"),
+    ), lines.where("has_order IS NULL").select(*DETAIL_COLUMNS)
+
+
+def customer_retention(headers: DataFrame) -> DataFrame:
+    """Per month of first order and months since, how many of those customers ordered again.
+
+    A customer's active months are gathered once, so a customer with very many orders is reduced
+    before the shuffle.
+    """
+    month = F.trunc("orderdate", "month")
+    customers = headers.where("customerid IS NOT NULL AND orderdate IS NOT NULL").groupBy("customerid").agg(
+        F.min(month).alias("cohort_month"), F.collect_set(month).alias("months"))
+    active = customers.select("cohort_month", F.explode("months").alias("month")).groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count("*").alias("active_customers"))
+    first = F.when(F.col("months_since") == 0, F.col("active_customers"))
+    return active.withColumn("cohort_customers", F.max(first).over(Window.partitionBy("cohort_month")))
+
+
+def products_bought_together(order_lines: DataFrame) -> DataFrame:
+    """Every two products that share an order, with the orders that hold both and each.
+
+    An order holds a product once at most, so its pairs are bounded by the catalogue; pairs are
+    counted by the tasks that make them before they are shuffled.
+    """
+    held = stage(order_lines.select("salesorderid", "productid").dropna().distinct())
+    orders = held.groupBy("productid").agg(F.count("*").alias("orders"))
+    a = held.withColumnRenamed("productid", "product_a")
+    b = held.withColumnRenamed("productid", "product_b")
+    pairs = (a.join(b, "salesorderid").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+                 .join(orders.toDF("product_b", "orders_b"), "product_b")
+                 .select("product_a", "product_b", "orders_together", "orders_a", "orders_b"))
+
+
 # ---------------------------------------------------------------- entry points
 
 
+def run_sales_fact_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the sales fact table and the lines set aside for want of an order; read the facts back."""
+    root = root or fresh_root(spark, "sales_fact_build")
+    t = Tables(spark, data_dir)
+    facts, unmatched = sales_facts(t.order_lines, current_headers(t.order_headers), t.products,
+                                   t.product_subcategories, t.sales_territories)
+    table_in(spark, root, "lines_without_order").write(unmatched)
+    table = table_in(spark, root, "sales_facts")
+    table.write(facts)
+    return table.read()
+
+
+def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each later one."""
+    return customer_retention(current_headers(Tables(spark, data_dir).order_headers))
+
+
+def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two products that share an order, how many orders hold both and each."""
+    return products_bought_together(Tables(spark, data_dir).order_lines)
+
+
 def run_stg_order_detail(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the staging table of order lines, store its test report, read it back."""
     root = root or fresh_root(spark, "stg_order_detail")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.operators.correlation import best_partner
-from tessera.plans import loads, market, warehouse
+from tessera.plans import loads, market, marts, warehouse
 from tessera.session import storage_root
 from tessera.sources.files import read_bar_files
 from tessera.sources.store import table_in
@@ -78,3 +78,14 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage_root(Cluster)
+
+
+def test_sales_facts_and_lines_set_aside_are_all_lines(spark, sf_small, scratch):
+    lines = Tables(spark, sf_small).order_lines.distinct()
+    for _ in range(2):  # a rerun replaces both tables
+        facts = marts.run_sales_fact_build(spark, sf_small, root=scratch)
+        apart = table_in(spark, scratch, "lines_without_order").read()
+        keys = ["salesorderid", "salesorderdetailid"]
+        assert apart.count() > 0
+        assert sorted(map(tuple, facts.select(*keys).union(apart.select(*keys)).collect())) == sorted(
+            map(tuple, lines.select(*keys).collect()))

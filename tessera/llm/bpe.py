@@ -22,9 +22,9 @@ from tessera.catalog import table
 from tessera.llm.common import kept_by_worker
 from tessera.llm.vocabulary import read_vocabulary, tokenizer, tokenizer_file
 
-#: Out of 16 blanks, at how many a text is cut on average. Short chunks are reused most: words
+#: Out of 64 blanks, at how many a text is cut on average. Short chunks are reused most: words
 #: recur far more often than passages do.
-CUTS_OF_16 = 15
+CUTS_OF_64 = 63
 #: Distinct chunks whose ids a worker process keeps; beyond that it starts anew.
 KEPT_CHUNKS = 1_000_000
 #: From this first byte on, a character may combine with what stands before the blank.
@@ -44,7 +44,7 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     rolled = before
     for k in (2, 3, 4):
         rolled = rolled * np.uint32(0x01000193) + data[at - k]
-    return at[(rolled * np.uint32(0x9E3779B1)) >> np.uint32(28) < CUTS_OF_16]
+    return at[(rolled * np.uint32(0x9E3779B1)) >> np.uint32(26) < CUTS_OF_64]
 
 
 class ChunkEncoder:

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +72,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """id and signed 64-bit fingerprint ``fp`` of every row."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with a signed 64-bit fingerprint ``fp`` in place of ``text``; other columns pass through."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in rows["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": rows["id"], "fp": prints.view(np.int64)})
+            prints = np.array([fingerprint(t, shingle_words) for t in rows.column("text").to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*map(rows.column, others), pa.array(prints.view(np.int64))],
+                                             names=[*others, "fp"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"), "text").mapInPandas(run, "id long, fp long")
+    return docs.mapInArrow(run, docs.select(*others, F.lit(0).cast("long").alias("fp")).schema)
 
 
 def distances(prints: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -195,6 +199,13 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .applyInPandas(link, "a long, b long"))
 
 
+def group_roots(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``distinct``, a stored table of distinct fingerprints ``fp``, with the ``root`` of each one's group."""
+    links = components(near_links(distinct, max_bits))
+    return distinct.join(links, distinct["fp"] == links["node"], "left").select(
+        *map(distinct.__getitem__, distinct.columns), F.coalesce("root", "fp").alias("root"))
+
+
 def near_groups(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
     """id, fingerprint (16 hex digits) and component_id of every row of ``docs``.
@@ -204,11 +215,9 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", shingle_words: int =
     fingerprint zero and are linked like any other. Rows with repeated ids are kept; a NULL id
     never names a component unless all its ids are NULL. An empty table gives an empty result.
     """
-    prints = stage(fingerprints(docs, id_column, shingle_words))
+    prints = stage(fingerprints(docs.select(F.col(id_column).cast("long").alias("id"), "text"), shingle_words))
     distinct = stage(prints.groupBy("fp").agg(F.min("id").alias("first_id")))
-    links = components(near_links(distinct, max_bits))
-    named = distinct.join(links, distinct["fp"] == links["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    named = group_roots(distinct, max_bits)
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     member = stage(named.join(smallest, "root").select("fp", "component_id"))
     return prints.join(member, "fp").select(
@@ -216,14 +225,21 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", shingle_words: int =
 
 
 def keep_one_each(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+    """``docs`` with exactly one row of each near-duplicate group: the one with the smallest id.
 
-    Rows that share that id stay once. Rows of a group whose ids are all NULL are kept once, too.
+    Among rows that share that id, and in groups whose ids are all NULL, the smallest text hash
+    decides. Rows of different groups never replace each other, whatever their ids.
     """
-    stays = near_groups(docs, id_column).select(F.col("component_id").alias("stay_id")).distinct()
-    mark = spare_name(docs, "stay_id")
-    stays = stays.withColumnRenamed("stay_id", mark)
-    return docs.join(stays, docs[id_column].eqNullSafe(stays[mark]), "left_semi").dropDuplicates([id_column])
+    text_hash = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    prints = fingerprints(docs.select(F.col(id_column).cast("long").alias("id"), text_hash.alias("text_hash"), "text"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash"))
+    distinct = stage(prints.groupBy("fp").agg(first.alias("first")))
+    stays = group_roots(distinct).groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("stay_id"), F.col("first.text_hash").alias("stay_text"))
+    mark = spare_name(docs, "text_hash")
+    return (docs.withColumn(mark, text_hash)
+            .join(stays, docs[id_column].eqNullSafe(stays["stay_id"]) & (F.col(mark) == stays["stay_text"]), "left_semi")
+            .dropDuplicates([id_column, mark]).drop(mark))
 
 
 def run_simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

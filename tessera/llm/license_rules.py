@@ -68,6 +68,6 @@ def known_sentences() -> dict[str, str]:
         for name in names:
             for lead in LEADS:
                 for subject in SUBJECTS:
-                    for article in ("", "the "):
+                    for article in ("", "the ", "a "):
                         known[f"{subject}{lead} {article}{name}"] = f"named-{licence}"
     return known

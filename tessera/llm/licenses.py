@@ -1,9 +1,10 @@
 """Licence recognition by sentence identifiers and ordered rules.
 
-A text is cut into sentences, each is normalised and looked up among known licence sentences, and
-the resulting sequence of identifiers is matched against ordered rules. A rule takes its sentences
-out of the sequence, so that a long licence text is not also reported as its shorter relatives;
-what no rule takes is reported as left over.
+A text is reduced to its words and the places where a sentence may start or end. Known licence
+sentences are looked up between such places, and the resulting sequence of identifiers is matched
+against ordered rules. A known sentence may itself run across line breaks, colons or abbreviations.
+A rule takes its sentences out of the sequence, so that a long licence text is not also reported as
+its shorter relatives; what no rule takes is reported as left over.
 """
 
 from __future__ import annotations
@@ -15,27 +16,31 @@ from tessera.catalog import table
 from tessera.llm.common import bind
 from tessera.llm.license_rules import RULES, known_sentences
 
-#: A text without any of these has no known sentence; one look spares it the rest.
-HINT = r"(?i)licen[sc]|permission|redistribut|free software|\bunder\s+(the\s+)?(cc|gpl|gnu|mpl|apache|gplv)|rights reserved"
-COMMENT_MARKS = r"(?m)^[\s>#*/;!|-]+"
-#: Lines that continue in the next one: it starts in lower case, or this one ends in a comma or capitals.
-WRAPPED = r"(?<=[A-Z,])[ \t]*\n|(?<![.:;!?])[ \t]*\n(?=[a-z\"'(])"
-SENTENCE_END = r"[.:;!?]+[\s\"')]+|\n+|[.:;!?]+$"
+#: Every known sentence has one of these, so a text without any is spared the rest.
+HINT = (r"(?i)licen[sc]|permission|redistribut|free software|warrant|rights[^a-z0-9]+reserved"
+        r"|under[^a-z0-9]+(an?[^a-z0-9]+|the[^a-z0-9]+)?(cc|gpl|gnu|mpl|apache|creative)")
+#: Where a sentence may end: at a line break, or at a mark that no letter or digit follows.
+MAYBE_END = r"[\r\n]|[.:;!?](?![a-z0-9])"
 
 
-def sentences(text: Column) -> Column:
-    """The normalised sentences of a text."""
-    lines = F.regexp_replace(F.regexp_replace(text, COMMENT_MARKS, ""), WRAPPED, " ")
-    return F.transform(F.split(lines, SENTENCE_END),
-                       lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+def marked_words(text: Column) -> Column:
+    """The lower-case words of a text, divided by a line feed where a sentence may end, else by a blank."""
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), MAYBE_END, "\n")
+    return F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+
+
+def sentences(text: Column, known: dict[str, str]) -> Column:
+    """The known sentences of a text, in order; of those with the same start, the longest."""
+    either = "|".join(s.replace(" ", "[ \n]") for s in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(marked_words(text), F.lit(f"(?<=\n)(?:{either})(?=\n)"), F.lit(0))
+    return F.transform(found, lambda s: F.translate(s, "\n", " "))
 
 
 def identifiers(found: Column, known: dict[str, str]) -> Column:
-    """Identifiers of the known ones among normalised sentences, in order."""
+    """Identifiers of known sentences, in order."""
     texts = F.array(*map(F.lit, known))
     names = F.array(*map(F.lit, known.values()))
-    return F.transform(F.filter(found, lambda s: s.isin(*known)),
-                       lambda s: F.get(names, (F.array_position(texts, s) - 1).cast("int")))
+    return F.transform(found, lambda s: F.get(names, (F.array_position(texts, s) - 1).cast("int")))
 
 
 def match_rules(ids: Column, rules: list[tuple[str, list[str]]]) -> Column:
@@ -64,7 +69,7 @@ def recognise(docs: DataFrame, into: str = "license", known: dict[str, str] | No
     known = known_sentences() if known is None else known
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<string>")
-    ids = F.when(text.rlike(HINT), identifiers(sentences(text), known)).otherwise(none)
+    ids = F.when(text.rlike(HINT), identifiers(sentences(text, known), known)).otherwise(none)
     judged = bind(ids, lambda i: F.struct(i.alias("sentences"), F.when(F.size(i) > 0, match_rules(i, rules)).otherwise(
         F.struct(none.alias("licenses"), none.alias("rest"))).alias("found")))
     return docs.withColumn(into, bind(judged, lambda j: F.struct(

@@ -4,7 +4,9 @@ Fixed base rules reject very short and very repetitive texts. Beyond them, a doc
 judged against its own kind: for every language and source, mergeable quantile sketches
 describe how symbol-heavy, long-worded and line-repeating the texts usually are, and a
 document far outside that range is rejected. Groups with few documents use the merged
-sketch of their language, and rare languages that of the whole corpus.
+sketch of their language, and rare languages that of the whole corpus. Junk must not widen
+the range it is judged by: texts that fail the base rules are left out of the sketches, copies
+count once, and the narrower side of the distribution gives the spread.
 """
 
 from __future__ import annotations
@@ -70,7 +72,9 @@ def thresholds(measured: DataFrame, width: float, min_docs: int, accuracy: int)
     """Lowest and highest accepted value of every measure, per language and source.
 
     ``measured`` holds lang, source and the measures. The accepted range is the median plus
-    or minus ``width`` times the distance to the quartile on that side.
+    or minus ``width`` times the distance to the nearer quartile: junk on one side moves only
+    the quartile on that side, as long as it is less than half of the group. Where it is more,
+    the group's range still ends at twice the reach of its language's.
     """
     names = list(LEAST_SPREAD)
     fine = stage(measured.groupBy("lang", "source").agg(
@@ -85,49 +89,45 @@ def thresholds(measured: DataFrame, width: float, min_docs: int, accuracy: int)
     wide = (fine.join(language, fine["lang"].eqNullSafe(language["lang_key"]))
             .join(corpus, F.col("all") == F.col("all_key")))
 
-    def at(m: str, rank: float) -> Column:
-        sketch = (F.when(F.col("n") >= min_docs, F.col(m))
-                  .when(F.col("lang_n") >= min_docs, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}")))
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+    def usual(sketch: Column, least: float) -> tuple[Column, Column]:
+        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5, 0.75))
+        return mid, width * F.greatest(F.least(high - mid, mid - low), F.lit(least))
 
     limits = []
     for m, least in LEAST_SPREAD.items():
-        mid = at(m, 0.5)
-        limits.append((mid + width * F.greatest(at(m, 0.75) - mid, F.lit(least))).alias(f"max_{m}"))
+        wider = F.when(F.col("lang_n") >= min_docs, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
+        mid, reach = usual(F.when(F.col("n") >= min_docs, F.col(m)).otherwise(wider), least)
+        wider_mid, wider_reach = usual(wider, least)
+        limits.append(F.least(mid + reach, wider_mid + 2 * wider_reach).alias(f"max_{m}"))
         if m in TWO_SIDED:
-            limits.append((mid - width * F.greatest(mid - at(m, 0.25), F.lit(least))).alias(f"min_{m}"))
+            limits.append(F.greatest(mid - reach, wider_mid - 2 * wider_reach).alias(f"min_{m}"))
     return wide.select("lang", "source", *limits)
 
 
-def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, min_docs: int = 200,
-           accuracy: int = 800) -> DataFrame:
-    """``docs`` with one more column, named by ``into``: measures, ``base_failed`` and ``kept``.
-
-    ``docs`` needs text, lang and source; other columns pass through whatever their names,
-    but ``into`` must be a new name. Every row is judged by itself, so repeated rows get the
-    same verdict. A NULL or blank text has no words and fails the base rules; NULL languages
-    and sources form groups of their own; an empty table gives an empty result.
-    """
+def measure(docs: DataFrame, into: str) -> DataFrame:
+    """``docs`` with one more column, named by ``into``: the counts that the rules need."""
     text = F.coalesce(F.col("text"), F.lit(""))
     word_chars = F.length(F.translate(text, SPACES, ""))
     symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    measured = (docs.select("lang", "source", F.size(words_of(text)).alias("n_words"),
-                            word_chars.alias("word_chars"), symbols.alias("n_symbols"),
-                            (duplicate_lines(text) / line_count(text)).alias("dup_line_share"))
-                .where(F.col("n_words") >= MIN_WORDS)
-                .withColumn("symbol_share", F.col("n_symbols") / F.col("word_chars"))
-                .withColumn("word_length", F.col("word_chars") / F.col("n_words")))
-    limits = stage(thresholds(measured, width, min_docs, accuracy))
-    usual = spare_name(docs, "usual_range")
-    limits = if_small(limits.select(F.struct(*limits.columns).alias(usual)))
-
-    facts = spare_name(docs, "measures")
-    counted = docs.withColumn(facts, bind(words_of(text), lambda w: F.struct(
+    return docs.withColumn(into, bind(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
         symbols.cast("long").alias("n_symbols"), duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        repeated_words(w).alias("n_repeat_words"), line_count(text).alias("n_lines"))))
-    q, at = F.col(facts), F.col(usual)
+        repeated_words(w).alias("n_repeat_words"), line_count(text).alias("n_lines"), F.xxhash64(text).alias("text_key"))))
+
+
+def judge(counted: DataFrame, facts: str, into: str, width: float = 6.0, min_docs: int = 200,
+          accuracy: int = 800) -> DataFrame:
+    """``counted``, a stored table with the counts in column ``facts``, with the verdict in their place."""
+    q = F.col(facts)
     failed = (q.n_words < MIN_WORDS) | (100 * q.n_repeat_words > MAX_REPEAT_PERCENT * q.n_words)
+    measured = counted.where(~failed).select(
+        "lang", "source", q.text_key.alias("text_key"), (q.n_symbols / q.word_chars).alias("symbol_share"),
+        (q.word_chars / q.n_words).alias("word_length"), (q.n_dup_lines / q.n_lines).alias("dup_line_share"))
+    limits = stage(thresholds(measured.distinct(), width, min_docs, accuracy))
+    usual = spare_name(counted, "usual_range")
+    limits = if_small(limits.select(F.struct(*limits.columns).alias(usual)))
+
+    at = F.col(usual)
     within = ((q.n_symbols / F.greatest(q.word_chars, F.lit(1)) <= at.max_symbol_share)
               & (q.n_dup_lines / q.n_lines <= at.max_dup_line_share)
               & (q.word_chars / F.greatest(q.n_words, F.lit(1))).between(at.min_word_length, at.max_word_length))
@@ -138,6 +138,19 @@ def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, min_docs:
     return counted.join(limits, same, "left").withColumn(into, verdict).drop(facts, usual)
 
 
+def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, min_docs: int = 200,
+           accuracy: int = 800) -> DataFrame:
+    """``docs`` with one more column, named by ``into``: measures, ``base_failed`` and ``kept``.
+
+    ``docs`` needs text, lang and source; other columns pass through whatever their names,
+    but ``into`` must be a new name. Every row is judged by itself, so repeated rows get the
+    same verdict. A NULL or blank text has no words and fails the base rules; NULL languages
+    and sources form groups of their own; an empty table gives an empty result.
+    """
+    facts = spare_name(docs, "measures")
+    return judge(stage(measure(docs, facts)), facts, into, width, min_docs, accuracy)
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns as they were."""
     verdict = spare_name(docs, "quality")
@@ -146,5 +159,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return assess(table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-                  ).select("doc_id", "quality.*")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    counted = stage(measure(docs, "measures").drop("text"))
+    return judge(counted, "measures", "quality").select("doc_id", "quality.*")

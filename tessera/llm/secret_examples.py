@@ -19,6 +19,12 @@ PATHS = ["src/app.py", "config/prod.env", "web", "notes.md", "deploy/settings.ym
 TEST_PATHS = ["tests/test_login.py", "docs/example.md", "fixtures/sample.json"]
 PLACEHOLDERS = ["your-api-key-goes-here", "xxxxxxxxxxxxxxxxxxxxxxxx", "example-token-value-123", "changeme-changeme-changeme",
                 "insert_your_secret_here", "dummy-password-for-test", "000000000000000000000000"]
+#: What follows a credential name without being a secret: descriptions, references and placeholders.
+NO_VALUES = ["required", "string", "optional", "invalid", "disabled", "expired", "missing", "boolean", "undefined", "changeme",
+             "password", "xxxxxxxx", "********", "<password>", "<your-token>", "${DB_PASSWORD}", "$PASSWORD", "{{secret}}",
+             "os.environ[KEY]", "getpass()", "get_token(user)", "self.password", "settings.SECRET", "process.env.TOKEN",
+             "config.get(name)", "str(value)", "Optional[str]", "your_password", "function(a,b)", "128000", "String,"]
+MARKS = ["!", "@", "#", "$", "%", "&", "*", "?", "+", "^"]
 #: Parts of long words and identifiers.
 PARTS = ["get", "user", "name", "service", "handler", "ver", "ein", "schaft", "lich", "tion", "ment", "heit", "ation",
          "config", "value", "list", "er", "en", "ung", "ing", "ble", "able", "dad", "mente", "ción", "que"]
@@ -42,13 +48,20 @@ def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     long_word = F.when(F.pmod(F.xxhash64("id", F.lit(12)), F.lit(2)) == 0, F.initcap(word)).otherwise(word)
     snake = F.concat_ws("_", *[pick(PARTS, 30 + i) for i in range(5)])
     digits = F.translate(F.substring(hexed, 1, 18), "abcdef", "012345")
-    kind = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(12)).cast("int")
-    secret = kind < 5
+    size = (6 + F.pmod(F.xxhash64("id", F.lit(13)), F.lit(10))).cast("int")
+    mixed = F.concat(dense.substr(F.lit(1), (size / 2).cast("int")), pick(MARKS, 14), dense.substr(F.lit(40), (size / 2).cast("int")))
+    spoken = F.concat(F.initcap(pick(PARTS, 15)), F.substring(digits, 1, 1), pick(PARTS, 16), pick(["", *MARKS], 17),
+                      F.substring(digits, 2, 2))
+    plain = F.concat(pick(PARTS, 18), pick(PARTS, 19), F.lit("ed"))
+    kind = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(18)).cast("int")
+    secret = (kind < 5) | kind.isin(12, 13, 14)
     value = (F.when(kind.isin(0, 1), F.substring(hexed, 1, 40)).when(kind == 2, F.upper(F.substring(hexed, 1, 40)))
              .when(kind == 3, dense.substr(F.lit(1), length)).when(kind == 4, F.concat(F.lit("key_live_"), dense.substr(1, 24)))
              .when(kind == 5, F.substring(hexed, 1, 40)).when(kind == 6, uuid).when(kind == 7, pick(PLACEHOLDERS, 4))
-             .when(kind == 8, snake).when(kind == 9, digits).otherwise(long_word))
-    before = (F.when(secret | (kind == 7), pick(CREDENTIAL_NAMES, 5)).when(kind.isin(5, 6), pick(HARMLESS_NAMES, 6))
+             .when(kind == 8, snake).when(kind == 9, digits)
+             .when(kind == 12, mixed).when(kind == 13, spoken).when(kind == 14, dense.substr(F.lit(1), F.greatest(size, F.lit(8))))
+             .when(kind.isin(15, 16), pick(NO_VALUES, 40)).when(kind == 17, plain).otherwise(long_word))
+    before = (F.when(secret | (kind == 7) | (kind > 14), pick(CREDENTIAL_NAMES, 5)).when(kind.isin(5, 6), pick(HARMLESS_NAMES, 6))
               .otherwise(pick(PROSE + CREDENTIAL_NAMES[:3], 7)))
     path = F.when(F.pmod(F.xxhash64("id", F.lit(8)), F.when(secret, 20).otherwise(4)) == 0, pick(TEST_PATHS, 9)
                   ).otherwise(pick(PATHS, 10))

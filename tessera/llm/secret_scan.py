@@ -1,8 +1,9 @@
 """Secret scanning: candidate strings, then a random forest that removes the false positives.
 
-Every run of 16 or more key characters in a text is a candidate. A random forest, trained from
-labelled findings, decides from the candidate's length, its character transitions, how much of it
-common words cover, the path of the text and the neighbouring words. The trained trees become one
+Every run of 16 or more key characters in a text is a candidate, and so is the value assigned to
+a credential name, from 6 characters on and whatever they are. A random forest, trained from
+labelled findings, decides from the candidate's length, its kinds of characters and the changes
+between them, how much of it common words cover, the path of the text and the neighbouring words. The trained trees become one
 column expression, so that scanning a corpus needs neither a shuffle nor a join.
 """
 
@@ -22,6 +23,14 @@ from tessera.llm.secret_examples import example_findings
 
 SHORTEST = 16
 CANDIDATE = r"[A-Za-z0-9_+/.\-]{16,}={0,2}"
+#: A credential name, and one with the sign that assigns a value to it.
+NAME = (r"(?i)(?:passw(?:or)?d|passphrase|pwd|[_-]pass|secret|token|credentials?|(?:api|access|private|auth)[ _-]?key)"
+        r"(?:[_-][a-z0-9]{1,12}){0,3}[\"'\])]*")
+ASSIGNED = NAME + r"\s?[:=]+>?\s?"
+SHORTEST_ASSIGNED = 6
+#: The assigned value: what the quotes hold, or all up to a blank, closing marks or the next name.
+VALUE = (r"""[\"']?((?<=\")[^\s\"]{6,}|(?<=')[^\s']{6,}"""
+         r"""|(?<![\"'])(?:(?![;,&]\w{1,40}[=:])[^\s\"']){6,}(?<![,;.)\]}>]))""")
 MASK = "[secret]"
 #: Labelled findings used for training, at most.
 TRAINING_ROWS = 50_000
@@ -35,6 +44,10 @@ DICTIONARY = ("your|here|goes|insert|example|sample|dummy|change|me|test|passwor
               "ness|ver|ein|lich|keit|heit|ung|schaft|sch|que|ción|mente|dad|elle|eau|er|en|es|on|an|in|re|th|xxx|000")
 
 
+#: Code that refers to a value kept elsewhere: a call, a variable, a dotted name or a placeholder in brackets.
+REFERENCE = r"^[$%]?[<{(\[]|^\$[A-Za-z_]+$|^[A-Za-z_]\w*[(\[]|^[A-Za-z_]+([.:/]+[A-Za-z_]+)+\b"
+
+
 def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
     """What the forest sees of a candidate."""
     size = F.greatest(F.length(value), F.lit(1))
@@ -47,6 +60,8 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
         "separators": 1 - F.length(F.translate(value, "_-./", "")) / size,
         "named_secret": before.rlike(CREDENTIAL).cast("double"),
         "named_harmless": before.rlike(HARMLESS).cast("double"),
+        "kinds": sum((value.rlike(kind).cast("double") for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9_./-]")), F.lit(0.0)),
+        "reference": value.rlike(REFERENCE).cast("double"),
         "test_path": path.rlike(TEST_PATH).cast("double"),
     }
 
@@ -78,12 +93,14 @@ def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> list[str]:
 
 def score(forest: list[str], value: Column, before: Column, path: Column) -> Column:
     """The share of trees that take a candidate for a secret."""
+    seen_of = features(value, before, path)
+
     def votes(seen: Column) -> Column:
-        inputs = [F.get(seen, F.lit(i)) for i in range(8)]
+        inputs = [F.get(seen, F.lit(i)) for i in range(len(seen_of))]
         trees = [tree_column(filter(None, map(str.strip, t.split("\n"))), inputs) for t in forest]
         return sum(trees[1:], trees[0]) / len(trees)
 
-    return bind(F.array(*features(value, before, path).values()), votes)
+    return bind(F.array(*seen_of.values()), votes)
 
 
 def find_secrets(docs: DataFrame, forest: list[str], into: str = "secrets", path_column: str = "source",
@@ -97,16 +114,25 @@ def find_secrets(docs: DataFrame, forest: list[str], into: str = "secrets", path
     path = F.coalesce(F.col(path_column).cast("string"), F.lit(""))
     word_at = lambda w, i: F.coalesce(F.get(w, i), F.lit(""))
 
-    def candidates(w: Column) -> Column:
-        long_words = F.filter(F.transform(w, lambda x, i: F.struct(i.alias("word"), x.alias("text"))),
-                              lambda x: F.length(x.text) >= SHORTEST)
-        return F.flatten(F.transform(long_words, lambda x: F.transform(
-            F.regexp_extract_all(x.text, F.lit(CANDIDATE), F.lit(0)), lambda v: F.struct(
-                x.word.alias("word"), v.alias("value"),
-                F.concat_ws(" ", word_at(w, x.word - 2), word_at(w, x.word - 1),
-                            F.call_function("substring_index", x.text, v, F.lit(1))).alias("before")))))
-
-    scored = F.transform(bind(words_of(F.col("text")), candidates), lambda c: F.struct(
+    def values(x: Column, assigns: Column) -> Column:
+        """Assigned values of a word, then the runs outside them."""
+        lead = F.regexp_extract(x.lead, f"{NAME}\\s?[:=]*>?$", 0)
+        whole = F.when(lead != "", F.concat_ws(" ", lead, x.text)).otherwise(x.text)
+        runs = lambda t: F.regexp_extract_all(t, F.lit(CANDIDATE), F.lit(0))
+        both = bind(whole, lambda t: bind(F.regexp_extract_all(t, F.lit(ASSIGNED + VALUE), F.lit(1)), lambda v: F.when(
+            F.size(v) > 0, F.concat(v, runs(F.regexp_replace(t, ASSIGNED + VALUE, " ")))).otherwise(runs(x.text))))
+        return F.when(assigns, both).otherwise(runs(x.text))
+
+    def candidates(w: Column, assigns: Column) -> Column:
+        long_words = F.filter(F.transform(w, lambda x, i: F.struct(
+            i.alias("word"), x.alias("text"), F.concat_ws(" ", word_at(w, i - 2), word_at(w, i - 1)).alias("lead"))),
+            lambda x: F.length(x.text) >= F.when(assigns, SHORTEST_ASSIGNED).otherwise(SHORTEST))
+        return F.flatten(F.transform(long_words, lambda x: F.transform(values(x, assigns), lambda v: F.struct(
+            x.word.alias("word"), v.alias("value"),
+            F.concat_ws(" ", x.lead, F.call_function("substring_index", x.text, v, F.lit(1))).alias("before")))))
+
+    scored = F.transform(bind(F.coalesce(F.col("text").rlike(ASSIGNED), F.lit(False)), lambda assigns: bind(
+        words_of(F.col("text")), lambda w: candidates(w, assigns))), lambda c: F.struct(
         c.word.alias("word"), c.value.alias("value"), score(forest, c.value, c.before, path).alias("score")))
     return docs.withColumn(into, F.filter(scored, lambda c: c.score > least_score))
 
@@ -118,7 +144,9 @@ def mask_secrets(docs: DataFrame, forest: list[str]) -> DataFrame:
     """
     found = spare_name(docs, "secrets")
     scanned = find_secrets(docs, forest, into=found)
-    masked = F.aggregate(F.col(found), F.col("text"), lambda text, s: F.replace(text, s.value, F.lit(MASK)))
+    # longest first: a short secret may be part of a longer one
+    ordered = F.reverse(F.array_sort(F.transform(F.col(found), lambda s: F.struct(F.length(s.value).alias("n"), s.value.alias("value")))))
+    masked = F.aggregate(ordered, F.col("text"), lambda text, s: F.replace(text, s.value, F.lit(MASK)))
     changed = {"text": masked}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

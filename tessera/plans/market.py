@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
 from tessera.functions.columns import month_end, nulls_smallest, symbol_from_path
-from tessera.operators.correlation import best_partner, pairwise_correlation
+from tessera.operators.correlation import best_correlated, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, month_bucket, previous_values
 from tessera.operators.serial import assign_serial
@@ -346,34 +346,14 @@ def etf_price_table(listings: DataFrame, cur: DataFrame) -> DataFrame:
 
 def etf_correlation_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of distinct ETFs over the mean-filled grid."""
-    return correlations(*etf_bars(listings, cur))
-
-
-def correlations(etfs: DataFrame, obs: DataFrame) -> DataFrame:
-    """The matrix of :func:`etf_correlation_matrix` from stored ETF bars."""
-    return constant_aware(pairwise_correlation(obs, etfs, "symbol", "trade_date", "adj_close"), obs)
-
-
-def constant_aware(corr: DataFrame, obs: DataFrame) -> DataFrame:
-    """NULL correlation for series whose observed prices are all equal or all missing.
-
-    Deviations from a mean are rarely exactly zero in floating point, so constancy is
-    decided on the observed values themselves.
-    """
-    rng = (obs.groupBy("symbol")
-              .agg((F.min("adj_close") < F.max("adj_close")).alias("_varies")))
-    ra = rng.select(F.col("symbol").alias("symbol_a"), F.col("_varies").alias("_va"))
-    rb = rng.select(F.col("symbol").alias("symbol_b"), F.col("_varies").alias("_vb"))
-    j = corr.join(ra, "symbol_a", "left").join(rb, "symbol_b", "left")
-    ok = F.coalesce(F.col("_va"), F.lit(False)) & F.coalesce(F.col("_vb"), F.lit(False))
-    return j.select("symbol_a", "symbol_b",
-                    F.when(ok, F.coalesce(F.col("correlation"), F.lit(0.0))).alias("correlation"))
+    etfs, obs = etf_bars(listings, cur)
+    return pairwise_correlation(obs, etfs, "symbol", "trade_date", "adj_close")
 
 
 def etf_best_correlation(listings: DataFrame, cur: DataFrame) -> DataFrame:
     """For each ETF, the other ETF with the highest correlation (ties to the smaller symbol)."""
     etfs, obs = etf_bars(listings, cur)
-    return best_partner(correlations(etfs, obs), etfs, "symbol")
+    return best_correlated(obs, etfs, "symbol", "trade_date", "adj_close")
 
 
 # ---------------------------------------------------------------- coverage and validation

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import correlation
 from tessera.operators.correlation import best_partner, pairwise_correlation
 from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, previous_values, running_count
@@ -86,8 +87,9 @@ def filled_corr(obs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return grid.corr()
 
 
-@pytest.mark.parametrize("seed", [11, 12])
-def test_pairwise_correlation_matches_pandas(spark, seed):
+@pytest.mark.parametrize("seed, tile", [(11, 512), (12, 512), (13, 2)])
+def test_pairwise_correlation_matches_pandas(spark, monkeypatch, seed, tile):
+    monkeypatch.setattr(correlation, "TILE_SERIES", tile)
     rnd = np.random.default_rng(seed)
     rows = []
     for k in range(7):
@@ -108,6 +110,19 @@ def test_pairwise_correlation_matches_pandas(spark, seed):
             assert pd.isna(r.correlation)
         else:
             assert r.correlation == pytest.approx(e, abs=1e-9)
+    best = correlation.best_correlated(obs, series, "k", "d", "x", block_days=7).collect()
+    wanted = best_partner(spark.createDataFrame(got).replace(float("nan"), None), series, "k").collect()
+    assert sorted(map(str, best)) == sorted(map(str, wanted)) and len(best) == len(keys)
+
+
+def test_best_partner_of_equal_series_is_the_smallest_in_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "TILE_SERIES", 3)
+    rows = [(f"s{k:02d}", D0 + dt.timedelta(days=d), float(d)) for k in range(12) for d in range(4)]
+    obs = spark.createDataFrame(rows, "k string, d date, x double")
+    best = correlation.best_correlated(obs, obs.select("k").distinct(), "k", "d", "x")
+    assert {r.symbol: r.best_partner for r in best.collect()} == {
+        f"s{k:02d}": "s01" if k == 0 else "s00" for k in range(12)}
+    assert correlation.best_correlated(obs.limit(0), obs.select("k").limit(0), "k", "d", "x").count() == 0
 
 
 def test_best_partner_prefers_exact_one_and_zero_over_negative(spark):

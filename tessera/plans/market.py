@@ -22,10 +22,12 @@ from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, month_bucket, previous_values
 from tessera.operators.serial import assign_serial
 from tessera.session import fresh_root, stage
-from tessera.sources.store import table_in
+from tessera.sources.store import PartitionedTable, table_in
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 UNSPECIFIED = "Unspecified"
+STORED_BARS = ("symbol string, trade_date date, open double, high double, low double, close double, "
+               "adj_close double, volume bigint, loaded_at timestamp_ntz, month int")
 
 # Which of several rows for one symbol and day is current: latest load, then larger
 # volume, then larger adjusted close (NULL smallest); the remaining prices only make
@@ -61,14 +63,20 @@ def current_from_processed(bars: DataFrame) -> DataFrame:
         "symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
 
 
-def merge_bars(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert bar rows (already carrying their symbol) into stored current bars.
+def stored_bars(spark: SparkSession, root: str) -> PartitionedTable:
+    """The stored current bars under ``root``, partitioned by the month of the trade date."""
+    return PartitionedTable(spark, f"{root}/current_bars", ["month"], STORED_BARS)
+
+
+def upsert_bars(table: PartitionedTable, bars: DataFrame) -> None:
+    """Merge dated bar rows (already carrying their symbol) into the stored current bars.
 
     An incoming row replaces the stored one by the same rule that defines current bars,
     so merging batches in any grouping ends in the current bars of all rows seen.
     """
-    rows = incoming.select("symbol", "trade_date", *BAR_COLUMNS, "loaded_at")
-    return current_from_processed(rows if stored is None else stored.unionByName(rows))
+    month = month_bucket("trade_date").alias("month")
+    rows = bars.where(F.col("trade_date").isNotNull()).select("*", month)
+    table.upsert(rows, lambda both: current_from_processed(both).select("*", month))
 
 
 def bar_symbols(daily_bars: DataFrame) -> DataFrame:
@@ -391,11 +399,9 @@ def _cur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_current_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the raw bar rows into the stored current bars table and read it back."""
-    table = table_in(spark, root or fresh_root(spark, "current_bars"), "current_bars")
-    stored = table.read() if table.exists() else None
-    rows = raw_bars(Tables(spark, data_dir).daily_bars).where(F.col("trade_date").isNotNull())
-    table.write(merge_bars(stored, rows))
-    return table.read()
+    table = stored_bars(spark, root or fresh_root(spark, "current_bars"))
+    upsert_bars(table, raw_bars(Tables(spark, data_dir).daily_bars))
+    return table.read().drop("month")
 
 
 def run_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Multi-step jobs that store every result and can be restarted.
 
 The root folder of a job records which run is open there. Each step writes its result as a
-new version of its table, tagged ``<run id>:<step>``. A job started again with the same root
+new version of its table, tagged with the run's id. A job started again with the same root
 takes up the open run: it skips the steps whose tagged version is committed and redoes the
 rest, so a stop anywhere (even in the middle of a write, which is never committed) ends in the
 same tables as an uninterrupted run. Once a run has finished, the next one starts afresh.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.catalog import Tables
 from tessera.plans import ingest, market, marts
 from tessera.session import fresh_root
-from tessera.sources.store import CommitLog, VersionedTable, table_in
+from tessera.sources.store import PartitionedTable, VersionedTable, table_in
 
 
 class Run:
@@ -31,19 +31,17 @@ class Run:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/_runs")
-        last = self.log.entries()[-1:]
-        if last and last[0][2] == "open":
-            self.run_id = last[0][1]
-        else:
+        self.log = self.table("_runs")
+        *_, self.run_id, state = (self.log.current_version() or "-finished").split("-")
+        if state == "finished":
             self.run_id = uuid.uuid4().hex[:12]
-            self.log.append(self.run_id, "open")
+            self.log.write(spark.range(0), tag=f"{self.run_id}-open")
         self.done: list[str] = []
         self.skipped: list[str] = []
 
     def finish(self) -> Run:
         """Record that every step is stored."""
-        self.log.append(self.run_id, "finished")
+        self.log.write(self.spark.range(0), tag=f"{self.run_id}-finished")
         return self
 
     def table(self, step: str) -> VersionedTable:
@@ -52,11 +50,10 @@ class Run:
     def step(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None
              ) -> VersionedTable:
         t = self.table(name)
-        tag = f"{self.run_id}:{name}"
-        if t.committed(tag):
+        if t.committed(self.run_id):
             self.skipped.append(name)
         else:
-            t.write(build(), partition_by=partition_by, tag=tag)
+            t.write(build(), partition_by=partition_by, tag=self.run_id)
             self.done.append(name)
         return t
 
@@ -236,30 +233,36 @@ def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None)
 # ---------------------------------------------------------------- month-range backfill
 
 
-def backfill_monthly_revenue(order_lines: DataFrame, mart: VersionedTable,
-                             start: _dt.date, end: _dt.date) -> str:
+def revenue_mart(spark: SparkSession, root: str) -> PartitionedTable:
+    """The stored monthly revenue, by month. ``stale`` marks months that no longer have any lines."""
+    return PartitionedTable(spark, f"{root}/monthly_revenue", ["year", "month"],
+                            "total_revenue_per_month decimal(38,4), number_of_items_per_month bigint, "
+                            "stale boolean, year int, month int")
+
+
+def stored_revenue(mart: PartitionedTable) -> DataFrame:
+    """The months that have lines."""
+    return mart.read().where("not stale").select("year", "month", "total_revenue_per_month", "number_of_items_per_month")
+
+
+def backfill_monthly_revenue(order_lines: DataFrame, mart: PartitionedTable, start: _dt.date, end: _dt.date) -> None:
     """Recompute ``monthly_revenue`` for months in [start, end) and replace just those months.
 
-    Lines are filtered on their modification date before aggregating (pushed to the
-    scan). The new version holds the recomputed months plus the stored rows of every
-    other month, partitioned by (year, month); running it twice changes nothing.
+    Lines are filtered on their modification date before aggregating (pushed to the scan). The
+    files of months outside the range aren't touched; running it twice changes nothing.
     """
     ts = F.col("modifieddate")
-    in_range = order_lines.where((ts >= F.lit(start)) & (ts < F.lit(end)))
-    fresh = marts.monthly_revenue(in_range).select(
-        "year", "month", "total_revenue_per_month", "number_of_items_per_month")
-    month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-    if mart.exists():
-        kept = mart.read().where((month_start < F.lit(start)) | (month_start >= F.lit(end))).select(
-            "year", "month", "total_revenue_per_month", "number_of_items_per_month")
-        fresh = fresh.unionByName(kept)
-    return mart.write(fresh.repartition("year", "month"), partition_by=["year", "month"])
+    fresh = marts.monthly_revenue(order_lines.where((ts >= F.lit(start)) & (ts < F.lit(end))))
+    first = F.make_date("year", "month", F.lit(1))
+    gone = (stored_revenue(mart).where((first >= F.lit(start)) & (first < F.lit(end)))
+            .join(fresh, ["year", "month"], "left_anti").withColumn("stale", F.lit(True)))
+    mart.replace(fresh.withColumn("stale", F.lit(False)).unionByName(gone, allowMissingColumns=True))
 
 
 def run_backfill_monthly_revenue(spark: SparkSession, data_dir: str, root: str | None = None,
                                  start: _dt.date = _dt.date(2011, 1, 1),
                                  end: _dt.date = _dt.date(2024, 1, 1)) -> DataFrame:
     """Recompute ``monthly_revenue`` for months in [start, end) and replace just those months."""
-    mart = table_in(spark, root or fresh_root(spark, "backfill_monthly_revenue"), "monthly_revenue")
+    mart = revenue_mart(spark, root or fresh_root(spark, "backfill_monthly_revenue"))
     backfill_monthly_revenue(Tables(spark, data_dir).order_lines, mart, start, end)
-    return mart.read().select("year", "month", "total_revenue_per_month", "number_of_items_per_month")
+    return stored_revenue(mart)

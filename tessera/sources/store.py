@@ -1,69 +1,26 @@
-"""Versioned tables: replace a stored table without deleting anything.
+"""Stored tables that are replaced as a whole or partition by partition, without deleting anything.
 
-A table lives in a folder ``<root>/<name>``. Every write goes to a new version folder
-``v=<version>`` and is then recorded as the next numbered entry of ``_commits``; readers
-take the entry with the highest number. A half-finished write is never visible, a rerun
-simply commits a newer version, and no folder the caller passed in is ever removed.
+Every write is a plain Spark write to a new folder ``stored_version=<number>-...`` inside the table's folder. Spark
+puts a ``_SUCCESS`` file there when it is done, so readers take the newest finished folder; a write that
+was cut off is never read, and running it again just adds another folder. Files that were stored earlier
+stay as they are. Old folders can be removed by whoever owns the storage once nobody reads them.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
+from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRY_SCHEMA = "number long, name string, tag string"
 
-
-class CommitLog:
-    """Numbered entries (number, name, tag), each a small file that is created only once.
-
-    Two writers that take the same number can't both create its file; the second one reads the
-    log again and takes the next number. The order never depends on a clock.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._entries: list[tuple[int, str, str | None]] | None = None
-
-    def _file(self, path: str):
-        """The Hadoop file system of ``path``, and the path as that file system takes it."""
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
-
-    def refresh(self) -> None:
-        """Forget the entries read so far (to see those of another process)."""
-        self._entries = None
-
-    def entries(self) -> list[tuple[int, str, str | None]]:
-        """All entries in order; read once per log object."""
-        if self._entries is None:
-            files, folder = self._file(self.path)
-            found = self.spark.read.schema(ENTRY_SCHEMA).json(self.path).collect() if files.exists(folder) else []
-            self._entries = sorted((tuple(r) for r in found), key=lambda e: e[0])
-        return self._entries
-
-    def append(self, name: str, tag: str | None = None) -> None:
-        while True:
-            entries = self.entries()
-            entry = (entries[-1][0] + 1 if entries else 1, name, tag)
-            files, target = self._file(f"{self.path}/{entry[0]:09d}.json")
-            try:
-                out = files.create(target, False)
-            except Py4JJavaError:
-                if not files.exists(target):
-                    raise
-                self.refresh()
-                continue
-            out.write(bytearray(json.dumps(dict(zip(("number", "name", "tag"), entry))).encode()))
-            out.close()
-            entries.append(entry)
-            return
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order, in whatever storage the pattern names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
 
 
 class VersionedTable:
@@ -73,37 +30,37 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self.log = CommitLog(spark, f"{self.root}/_commits")
 
     def version_path(self, version: str) -> str:
-        return f"{self.root}/v={version}"
+        return f"{self.root}/stored_version={version}"
 
-    def refresh(self) -> None:
-        """Forget the cached commit log (to see commits made by another process)."""
-        self.log.refresh()
+    def versions(self) -> list[str]:
+        """The finished versions, oldest first."""
+        return [p.split("/")[-2].removeprefix("stored_version=") for p in matching(self.spark, f"{self.root}/stored_version=*/_SUCCESS")]
 
     def current_version(self) -> str | None:
-        entries = self.log.entries()
-        return entries[-1][1] if entries else None
+        versions = self.versions()
+        return versions[-1] if versions else None
 
     def committed(self, tag: str) -> bool:
-        """Whether a write carrying ``tag`` has been committed (used to skip redone steps)."""
-        return any(e[2] == tag for e in self.log.entries())
+        """Whether a write carrying ``tag`` has finished (used to skip redone steps)."""
+        return any(v.endswith(f"-{tag}") for v in self.versions())
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
               tag: str | None = None, options: dict | None = None) -> str:
-        version = uuid.uuid4().hex
+        """Store ``df`` as the next version; ``tag`` may hold what a file name may hold."""
+        number = int((self.current_version() or "0").split("-")[0]) + 1
+        version = "-".join([f"{number:09d}", uuid.uuid4().hex[:12], *([tag] if tag else [])])
         w = df.write.format(self.fmt).options(**(options or {}))
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.version_path(version))
-        self.log.append(version, tag)
         return version
 
     def read(self, schema=None, options: dict | None = None) -> DataFrame:
         version = self.current_version()
         if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+            raise FileNotFoundError(f"no finished version under {self.root}")
         r = self.spark.read.format(self.fmt).options(**(options or {}))
         if schema is not None:
             r = r.schema(schema)
@@ -120,7 +77,7 @@ def table_in(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
 def refresh_snapshot(df: DataFrame, table: VersionedTable, unique_key: list[str]) -> str:
     """Store a stored-result snapshot (a materialized view) after checking its unique key.
 
-    Readers keep seeing the previous snapshot until the new one is committed; a key that
+    Readers keep seeing the previous snapshot until the new one is finished; a key that
     occurs twice stops the refresh and leaves the old snapshot in place.
     """
     from tessera.operators.quality import duplicate_keys, enforce
@@ -129,76 +86,51 @@ def refresh_snapshot(df: DataFrame, table: VersionedTable, unique_key: list[str]
     return table.write(df)
 
 
-class KeyedState:
-    """State kept as a compacted base plus the batches applied since, merged on read.
+class PartitionedTable:
+    """A stored table of which single partitions are replaced; the others keep their files.
 
-    Applying a batch writes only that batch's rows (a committed folder tagged with the
-    batch id), so ingest cost follows the batch, not the state. ``merge`` turns the union
-    of base and batch rows into the state (for example, latest row per key). The merged state
-    becomes the new base when as many batches wait as the base holds already, and at least
-    ``compact_every``: a row is thus rewritten only each time the state doubles. A batch whose tag is
-    committed is never applied again, and a write that was never committed is never
-    read, so restarts neither lose nor repeat batches.
+    ``schema`` names all columns, those in ``partition_by`` included. Partitions should be few enough
+    to list, such as months or wide ranges of a key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge, compact_every: int = 8):
+    def __init__(self, spark: SparkSession, root: str, partition_by: list[str], schema: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.merge = merge
-        self.compact_every = compact_every
-        self.base = VersionedTable(spark, f"{self.root}/base")
-        self.batches = VersionedTable(spark, f"{self.root}/batches")
-
-    def applied(self, tag: str) -> bool:
-        return self.batches.committed(tag)
-
-    def _merged_count(self) -> int:
-        entries = self.base.log.entries()
-        return int(entries[-1][2].split(":", 1)[1]) if entries else 0
-
-    def _pending(self) -> list[str]:
-        return [e[1] for e in self.batches.log.entries()[self._merged_count():]]
-
-    def apply(self, rows: DataFrame, tag: str) -> bool:
-        """Apply one batch unless its tag is already committed; returns whether it ran."""
-        if self.applied(tag):
-            return False
-        self.batches.write(rows, tag=tag)
-        self._compact_if_due()
-        return True
-
-    def apply_split(self, rows: DataFrame, column: str, at_most: int | None = None) -> list[str]:
-        """Apply one batch per value of a string column, in ascending order; returns the new ones.
-
-        The values (few, such as months) are the batches' tags. All rows of new batches are written
-        in one pass, a folder per batch; each batch is then committed by a log entry of its own.
-        """
-        values = sorted(r[0] for r in rows.select(column).distinct().collect())
-        new = [v for v in values if not self.applied(v)][:at_most]
-        if new:
-            part = uuid.uuid4().hex
-            (rows.where(F.col(column).isin(new)).hint("rebalance", F.col(column))
-             .write.partitionBy(column).parquet(self.batches.version_path(part)))
-            for value in new:
-                self.batches.log.append(f"{part}/{column}={value}", value)
-            self._compact_if_due()
-        return new
-
-    def _compact_if_due(self) -> None:
-        if len(self._pending()) >= max(self.compact_every, self._merged_count()):
-            self.compact()
-
-    def compact(self) -> None:
-        total = len(self.batches.log.entries())
-        self.base.write(self.read(), tag=f"upto:{total}")
-
-    def read(self) -> DataFrame:
-        folders = [self.batches.version_path(v) for v in self._pending()]
-        if self.base.exists():
-            folders.append(self.base.version_path(self.base.current_version()))
+        self.written = VersionedTable(spark, root)
+        self.partition_by = partition_by
+        self.schema = spark.createDataFrame([], schema).schema
+
+    def partitions(self) -> dict[str, str]:
+        """The newest finished folder of each partition, such as ``month=3``."""
+        depth = len(self.partition_by)
+        finished = {f"stored_version={v}" for v in self.written.versions()}
+        found = {}
+        for path in matching(self.spark, "/".join([self.written.root, "stored_version=*", *(f"{c}=*" for c in self.partition_by)])):
+            version, *partition = path.split("/")[-depth - 1:]
+            if version in finished:
+                found["/".join(partition)] = path
+        return found
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table, or of it the partitions that occur in ``only``."""
+        folders = self.partitions()
+        if only is not None:
+            named = only.select(*self.partition_by).distinct().collect()
+            wanted = {"/".join(f"{c}={v}" for c, v in r.asDict().items()) for r in named}
+            folders = {k: v for k, v in folders.items() if k in wanted}
         if not folders:
-            raise FileNotFoundError(f"no state under {self.root}")
-        return self.merge(self.spark.read.option("recursiveFileLookup", True).parquet(*folders))
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self.schema).option("basePath", self.written.root).parquet(*folders.values())
+        return stored.select(*self.schema.names)
 
-    def exists(self) -> bool:
-        return self.base.exists() or self.batches.exists()
+    def replace(self, df: DataFrame) -> None:
+        """Store ``df`` as the new content of every partition that occurs in it."""
+        rows = df.select(*self.schema.names).hint("rebalance", *[F.col(c) for c in self.partition_by])
+        self.written.write(rows, partition_by=self.partition_by)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``rows`` into the partitions they touch.
+
+        ``merge`` turns stored and new rows into the new content. Where it keeps one row per key by a
+        fixed rule, applying a batch again changes nothing. A key must always fall into one partition.
+        """
+        self.replace(merge(self.read(only=rows).unionByName(rows.select(*self.schema.names))))

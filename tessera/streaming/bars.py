@@ -5,13 +5,11 @@ current bars keyed by (symbol, trade_date): an arriving row replaces the stored
 when it was loaded later, or at the same time with a larger volume, then a larger
 adjusted close (the same rule that defines current bars), so the merged table after
 any sequence of batches equals the current bars of everything seen. Rows without a
-trade date go to a rejected table. A batch writes only its own rows; the state is
-merged on read and compacted every few batches (:class:`KeyedState`).
+trade date go to a rejected table. A batch rewrites only the months that it has bars for.
 
-Exactly-once across restarts: the stream's checkpoint records which files each batch
-read, and every table write is tagged with the batch id. A batch replayed after a
-crash finds its tag already committed and is skipped, so nothing is applied twice and
-nothing is lost.
+The stream's checkpoint records which files each batch read. A batch that is replayed after
+a crash changes nothing: its bars lose or win against the stored ones as before, and its
+rejected rows replace those stored under its number.
 """
 
 from __future__ import annotations
@@ -20,29 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import market
-from tessera.sources.store import KeyedState
+from tessera.sources.store import PartitionedTable
 
 RAW_BAR_SCHEMA = ("source_file string, trade_date date, open double, high double, low double, "
                   "close double, adj_close double, volume bigint, loaded_at timestamp_ntz")
 
 
-def current_state(spark: SparkSession, root: str) -> KeyedState:
-    """The stored current bars: a compacted base plus the micro-batches since."""
-    return KeyedState(spark, f"{root}/current_bars", market.current_from_processed)
-
-
-def rejected_state(spark: SparkSession, root: str) -> KeyedState:
-    return KeyedState(spark, f"{root}/rejected_bars", lambda rows: rows)
+def rejected_bars(spark: SparkSession, root: str) -> PartitionedTable:
+    """The rows without a trade date, by the batch that brought them."""
+    return PartitionedTable(spark, f"{root}/rejected_bars", ["batch"], f"{RAW_BAR_SCHEMA}, symbol string, batch bigint")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
-    tag = f"batch:{batch_id}"
     rows = market.raw_bars(batch)
-    rejected_state(spark, root).apply(rows.where(F.col("trade_date").isNull()), tag)
-    current_state(spark, root).apply(
-        rows.where(F.col("trade_date").isNotNull())
-            .select("symbol", "trade_date", *market.BAR_COLUMNS, "loaded_at"), tag)
+    rejected_bars(spark, root).replace(
+        rows.where(F.col("trade_date").isNull()).withColumn("batch", F.lit(batch_id).cast("long")))
+    market.upsert_bars(market.stored_bars(spark, root), rows)
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1):
@@ -64,4 +56,4 @@ def ingest_stream(spark: SparkSession, source: str, root: str, files_per_batch:
 def run_until_done(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     query = ingest_stream(spark, source, root, files_per_batch)
     query.awaitTermination()
-    return current_state(spark, root).read()
+    return market.stored_bars(spark, root).read().drop("month")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from tessera.catalog import Tables
 from tessera.plans import market, market_sql, marts, marts_sql, runs, runs_sql
-from tessera.sources.store import CommitLog, VersionedTable, table_in
+from tessera.sources.store import PartitionedTable, VersionedTable, table_in
 from tessera.streaming import bars, headers
 
 
@@ -20,7 +20,7 @@ def test_versioned_table_replaces_without_deleting(spark, scratch):
     v1 = t.write(spark.range(3))
     v2 = t.write(spark.range(5), tag="second")
     assert t.read().count() == 5
-    assert os.path.isdir(os.path.join(scratch, "t", f"v={v1}"))
+    assert os.path.isdir(t.version_path(v1))
     fresh = VersionedTable(spark, os.path.join(scratch, "t"))
     assert fresh.current_version() == v2 and fresh.committed("second")
 
@@ -59,30 +59,55 @@ def test_market_analysis_resumes_from_its_root(spark, sf_small, scratch, monkeyp
     with pytest.raises(RuntimeError):
         runs.run_market_analysis_run(spark, sf_small, root=root)
     stored = table_in(spark, root, "current_bars").current_version()
+    assert stored
     monkeypatch.setattr(market, "monthly_p95", original)
     assert_same(runs.run_market_analysis_run(spark, sf_small, root=root), sf_small, runs_sql.MARKET_ANALYSIS_RUN)
     assert table_in(spark, root, "current_bars").current_version() == stored
 
 
-def test_writers_with_the_same_number_both_commit(spark, scratch):
-    first, second = (CommitLog(spark, os.path.join(scratch, "log")) for _ in range(2))
-    assert first.entries() == second.entries() == []
-    first.append("a")
-    second.append("b", "tagged")
-    first.append("c")
-    first.refresh()
-    assert first.entries() == [(1, "a", None), (2, "b", "tagged"), (3, "c", None)]
+def test_unfinished_versions_are_not_read(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "t"))
+    assert not table.exists()
+    table.write(spark.range(3), tag="first")
+    spark.range(9).write.parquet(table.version_path("000000002-cut-off"))
+    os.remove(os.path.join(table.version_path("000000002-cut-off"), "_SUCCESS"))
+    assert table.read().count() == 3 and not table.committed("off")
+
+
+def test_upserts_write_only_the_partitions_they_touch(spark, scratch):
+    from tessera.operators.latest import latest_per_key
+
+    def merge(rows):
+        return latest_per_key(rows, ["k"], [F.col("t")])
+
+    schema = "k int, t int, v string, part int"
+    table = PartitionedTable(spark, os.path.join(scratch, "state"), ["part"], schema)
+    assert table.read().count() == 0
+    batches = [[(1, 1, "a", 1), (2, 1, "b", 2)], [(1, 3, "c", 1)], [(1, 2, "late", 1)], [(3, 5, "d", 1)], []]
+    kept = None
+    for rows in [*batches, batches[1]]:
+        table.upsert(spark.createDataFrame(rows, schema), merge)
+        kept = kept or table.partitions()["part=2"]
+        assert table.partitions()["part=2"] == kept
+    again = PartitionedTable(spark, os.path.join(scratch, "state"), ["part"], schema)
+    assert {r["k"]: r["v"] for r in again.read().collect()} == {1: "c", 2: "b", 3: "d"}
 
 
 def test_backfill_replaces_only_the_range(spark, sf_mid, scratch):
     lines = Tables(spark, sf_mid).order_lines
-    mart = table_in(spark, scratch, "monthly_revenue")
+    mart = runs.revenue_mart(spark, scratch)
     runs.backfill_monthly_revenue(lines, mart, dt.date(2013, 1, 1), dt.date(2013, 4, 1))
-    assert {(r[0], r[1]) for r in mart.read().select("year", "month").collect()} <= {
+    assert {(r[0], r[1]) for r in runs.stored_revenue(mart).select("year", "month").collect()} <= {
         (2013, 1), (2013, 2), (2013, 3)}
     runs.backfill_monthly_revenue(lines, mart, dt.date(2011, 1, 1), dt.date(2024, 1, 1))
+    before = mart.partitions()
     runs.backfill_monthly_revenue(lines, mart, dt.date(2012, 6, 1), dt.date(2012, 9, 1))
-    assert_same(mart.read(), sf_mid, marts_sql.MONTHLY_REVENUE)
+    assert_same(runs.stored_revenue(mart), sf_mid, marts_sql.MONTHLY_REVENUE)
+    changed = {k for k, path in mart.partitions().items() if before[k] != path}
+    assert changed == {f"year=2012/month={m}" for m in (6, 7, 8)}
+    runs.backfill_monthly_revenue(lines.where(F.month("modifieddate") != 7), mart, dt.date(2012, 6, 1), dt.date(2012, 9, 1))
+    assert {tuple(r) for r in runs.stored_revenue(mart).where("year = 2012 and month in (6, 7, 8)")
+            .select("year", "month").collect()} == {(2012, 6), (2012, 8)}
 
 
 def test_mart_views_follow_rebuilt_staging(spark, sf_mid, scratch):
@@ -105,7 +130,7 @@ def test_order_header_merge_resumes(spark, sf_mid, scratch):
     assert len(first) == 3 and not set(first) & set(rest)
     assert headers.apply_changes(spark, h, scratch) == []
     cols = ", ".join(headers.STATE_COLUMNS)
-    assert_same(headers.header_state(spark, scratch).read(), sf_mid,
+    assert_same(headers.header_state(spark, scratch).read().select(*headers.STATE_COLUMNS), sf_mid,
                 "WITH " + marts_sql.CURRENT_HEADERS_CTE + f"SELECT {cols} FROM hdr")
 
 
@@ -119,28 +144,25 @@ def test_bar_stream_equals_current_bars(spark, sf_mid, scratch):
     raw.where(F.col("loaded_at") >= cut).write.parquet(os.path.join(src, "b"))
     out = bars.run_until_done(spark, src + "/*", root, files_per_batch=2)
     assert_same(out, sf_mid, market_sql.CURRENT_BARS, rel=0, abs_=0)
-    rejected = bars.rejected_state(spark, root).read().count()
+    rejected = bars.rejected_bars(spark, root).read().count()
     assert rejected == raw.where(F.col("trade_date").isNull()).count()
     assert market.current_bars(raw).count() == out.count()
 
 
-def test_keyed_state_compacts_and_skips_replayed_batches(spark, scratch):
-    from tessera.operators.latest import latest_per_key
-    from tessera.sources.store import KeyedState
-
-    def merge(rows):
-        return latest_per_key(rows, ["k"], [F.col("t")])
-
-    state = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
-    batches = [[(1, 1, "a"), (2, 1, "b")], [(1, 3, "c")], [(2, 0, "old")], [(3, 5, "d")], [(1, 2, "late")]]
-    for i, rows in enumerate(batches):
-        assert state.apply(spark.createDataFrame(rows, "k int, t int, v string"), f"b{i}")
-    assert not state.apply(spark.createDataFrame([(9, 9, "x")], "k int, t int, v string"), "b1")
-    got = {r["k"]: r["v"] for r in state.read().collect()}
-    assert got == {1: "c", 2: "b", 3: "d"}
-    again = KeyedState(spark, os.path.join(scratch, "state"), merge, compact_every=2)
-    assert {r["k"]: r["v"] for r in again.read().collect()} == got
-    assert again.base.exists() and len(again._pending()) == 1
+def test_header_rows_that_come_late_for_an_applied_month_are_merged(spark, sf_mid, scratch, monkeypatch):
+    monkeypatch.setattr(headers, "RANGE_IDS", 500)
+    h = Tables(spark, sf_mid).order_headers
+    late = F.col("salesorderid") % 10 == 0
+    some = h.select(F.percentile_approx("salesorderid", 0.1)).first()[0]
+    headers.apply_changes(spark, h.where(~late), scratch)
+    before = headers.header_state(spark, scratch).partitions()
+    headers.apply_changes(spark, h.where(~late | (F.col("salesorderid") < some)), scratch)
+    after = headers.header_state(spark, scratch).partitions()
+    assert any(after[k] == path for k, path in before.items())
+    headers.apply_changes(spark, h, scratch)
+    cols = ", ".join(headers.STATE_COLUMNS)
+    assert_same(headers.header_state(spark, scratch).read().select(*headers.STATE_COLUMNS), sf_mid,
+                "WITH " + marts_sql.CURRENT_HEADERS_CTE + f"SELECT {cols} FROM hdr")
 
 
 @pytest.mark.parametrize("job", ["ingest_listings", "flatten_definitions", "split_by_asset_class",

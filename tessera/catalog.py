@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import storage_root
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -20,6 +22,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def create_database(spark: SparkSession, name: str) -> None:
+    """Make sure that the catalog has a database for published views; they hold no data themselves."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{storage_root(spark)}/{name}.db'")
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, d).daily_bars`` scans ``d/daily_bars.parquet``."""
 

@@ -19,9 +19,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.catalog import Tables
+from tessera.catalog import Tables, create_database
 from tessera.plans import ingest, market, marts
-from tessera.session import fresh_root
+from tessera.session import copies_removed, fresh_root
 from tessera.sources.store import PartitionedTable, VersionedTable, table_in
 
 
@@ -85,7 +85,12 @@ MARKET_RESULTS = ["ingest_bars", "ingest_listings", "flatten_definitions",
 def market_analysis(spark: SparkSession, daily_bars: DataFrame, listings: DataFrame,
                     dictionary: DataFrame, root: str) -> Run:
     """Three loads, then the eight analyses on the stored loads; every result stored."""
-    run = Run(spark, root)
+    with copies_removed(spark):
+        return market_steps(Run(spark, root), daily_bars, listings, dictionary)
+
+
+def market_steps(run: Run, daily_bars: DataFrame, listings: DataFrame, dictionary: DataFrame) -> Run:
+    """The steps of :func:`market_analysis`."""
     loads = run.parallel({
         "ingest_bars": lambda: ingest.ingest_bars(daily_bars)[0],
         "rejected_bars": lambda: ingest.ingest_bars(daily_bars)[1],
@@ -164,62 +169,54 @@ def run_mart_build(spark: SparkSession, data_dir: str, root: str | None = None)
 
 # ---------------------------------------------------------------- mart views
 
-# The marts as Spark SQL views over the staging views. A SQL view is re-resolved on
-# every query, so it follows whatever the staging views point at when it is read.
+# The marts as SQL views over the staged tables' views. A view is resolved on every query, so it
+# follows whatever the staged tables' views show when it is read.
 MART_VIEW_SQL = {
     "category_revenue": """
         SELECT coalesce(s.name, 'Unknown Category') AS category,
                CAST(sum(d.orderqty * d.unitprice) AS DECIMAL(38,4)) AS total_revenue_per_category,
                CAST(sum(d.orderqty) AS BIGINT) AS number_of_orders_per_category
-        FROM stg_order_detail d
-        LEFT JOIN products p ON p.productid = d.productid
-        LEFT JOIN product_subcategories s ON s.productsubcategoryid = p.productsubcategoryid
+        FROM {db}.stg_order_detail d
+        LEFT JOIN {db}.products p ON p.productid = d.productid
+        LEFT JOIN {db}.product_subcategories s ON s.productsubcategoryid = p.productsubcategoryid
         GROUP BY 1""",
     "monthly_revenue": """
         SELECT year(modifieddate) AS year, month(modifieddate) AS month,
                CAST(sum(orderqty * unitprice) AS DECIMAL(38,4)) AS total_revenue_per_month,
                CAST(sum(orderqty) AS BIGINT) AS number_of_items_per_month
-        FROM stg_order_detail GROUP BY 1, 2""",
+        FROM {db}.stg_order_detail GROUP BY 1, 2""",
     "territory_monthly_due": """
         SELECT t.name AS territory_name, year(h.modifieddate) AS year, month(h.modifieddate) AS month,
                CAST(sum(h.totaldue) AS DECIMAL(38,4)) AS total_due_per_territory_per_month
-        FROM stg_order_header h LEFT JOIN sales_territories t ON t.territoryid = h.territoryid
+        FROM {db}.stg_order_header h LEFT JOIN {db}.sales_territories t ON t.territoryid = h.territoryid
         GROUP BY 1, 2, 3""",
 }
 
 
-def publish_staging(detail: DataFrame, header: DataFrame, products: DataFrame,
-                    subcategories: DataFrame, territories: DataFrame) -> None:
-    """Point the staging and dimension views at the given (stored) tables."""
-    detail.createOrReplaceTempView("stg_order_detail")
-    header.createOrReplaceTempView("stg_order_header")
-    products.createOrReplaceTempView("products")
-    subcategories.createOrReplaceTempView("product_subcategories")
-    territories.createOrReplaceTempView("sales_territories")
-
-
-def create_mart_views(spark: SparkSession) -> DataFrame:
-    """Create or replace the mart views; report each view's current row count."""
+def create_mart_views(spark: SparkSession, database: str = "marts") -> DataFrame:
+    """Create or replace the mart views in the catalog; report each view's current row count."""
     for name, sql in MART_VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {sql.format(db=f'`{database}`')}")
+    parts = [spark.table(f"`{database}`.{n}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("view_name"), F.col("row_count").cast("long")) for n in MART_VIEW_SQL]
     return reduce(DataFrame.unionByName, parts)
 
 
 def rebuild_staging(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame,
                     products: DataFrame, subcategories: DataFrame, territories: DataFrame,
-                    root: str) -> None:
-    """Store new versions of both staging tables and point the staging views at them.
+                    root: str, database: str = "marts") -> None:
+    """Store new versions of the staged tables and point their views in the catalog at them.
 
-    The mart views are SQL over the staging views, so they show the rebuilt data on
-    their next read without being re-created.
+    The mart views are SQL over these views, so every session of the catalog sees the rebuilt data
+    on its next read, without the marts being created anew.
     """
-    detail = table_in(spark, root, "stg_order_detail")
-    header = table_in(spark, root, "stg_order_header")
-    detail.write(marts.staged_lines(order_lines))
-    header.write(marts.current_headers(order_headers))
-    publish_staging(detail.read(), header.read(), products, subcategories, territories)
+    create_database(spark, database)
+    staged = {"stg_order_detail": marts.staged_lines(order_lines), "stg_order_header": marts.current_headers(order_headers),
+              "products": products, "product_subcategories": subcategories, "sales_territories": territories}
+    for name, rows in staged.items():
+        table = table_in(spark, root, name)
+        path = table.version_path(table.write(rows))
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM parquet.`{path}`")
 
 
 def run_mart_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

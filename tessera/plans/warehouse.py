@@ -11,11 +11,13 @@ per-row generator, so it never groups rows across people.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tessera.catalog import Tables, table_path
+from tessera.catalog import Tables, create_database, table_path
 from tessera.functions.columns import fiscal_year, full_name
 from tessera.functions.hierarchy import decode_path, path_level
 from tessera.plans.marts import MONEY, current_headers
@@ -170,8 +172,12 @@ def state_country(people: DataFrame, territories: DataFrame) -> DataFrame:
 
 def decode_org_hierarchy(employees: DataFrame) -> DataFrame:
     """Each employee's readable organization path and level from the hex tree id."""
-    path = decode_path(F.col("org_node"))
-    return employees.select("businessentityid", path.alias("organization_node")).withColumn(
+    return with_org_path(employees).select("businessentityid", "organization_node", "organization_level")
+
+
+def with_org_path(employees: DataFrame) -> DataFrame:
+    """The employees with their readable organization path and level beside the row."""
+    return employees.withColumn("organization_node", decode_path(F.col("org_node"))).withColumn(
         "organization_level", path_level(F.col("organization_node")))
 
 
@@ -215,7 +221,7 @@ def register_alias_views(spark: SparkSession, tables: dict[str, DataFrame]) -> D
 TABLE_DESCRIPTIONS = {
     "order_headers": "Sales order header: one row per order version with dates, status, parties and amounts.",
     "order_lines": "Sales order line: product, quantity, unit price and discount of one line of an order.",
-    "products": "Products sold or used to build sold products.",
+    "products": "Everything with an article number: goods on sale and the parts that go into them.",
     "product_subcategories": "Subcategories of products, each within a category.",
     "sales_territories": "Sales territories with year-to-date and last-year sales and costs.",
     "sales_people": "Sales representatives with quota, bonus, commission and sales figures.",
@@ -229,24 +235,24 @@ COLUMN_DESCRIPTIONS = {
     "salesorderdetailid": "Order line number, unique across orders.",
     "revisionnumber": "Incremented when the order changes.",
     "orderdate": "Date the order was placed.",
-    "duedate": "Date the customer is due to receive the order.",
-    "shipdate": "Date the order was shipped.",
-    "status": "Order status: 1 in process, 2 approved, 3 backordered, 4 rejected, 5 shipped, 6 cancelled.",
+    "duedate": "Day by which delivery is promised.",
+    "shipdate": "Day the goods left the warehouse; empty while they are still there.",
+    "status": "How far the order has come: 1 in process, 2 approved, 3 backordered, 4 rejected, 5 shipped, 6 cancelled.",
     "onlineorderflag": "True when the customer placed the order online.",
     "customerid": "Customer that placed the order.",
-    "salespersonid": "Sales person who created the order.",
+    "salespersonid": "Employee credited with the sale; empty for online orders.",
     "territoryid": "Sales territory.",
     "subtotal": "Sum of the line totals.",
     "taxamt": "Tax amount.",
     "freight": "Shipping cost.",
-    "totaldue": "Total due from the customer: subtotal + tax + freight.",
-    "orderqty": "Quantity ordered per product.",
+    "totaldue": "Invoice amount, with tax and freight.",
+    "orderqty": "Pieces on the line.",
     "productid": "Product identifier.",
-    "unitprice": "Selling price of a single unit.",
+    "unitprice": "Price charged for one piece, before the discount of the line.",
     "unitpricediscount": "Discount fraction on the unit price.",
     "businessentityid": "Identifier of a person, store or vendor.",
     "rowguid": "Unique row identifier.",
-    "modifieddate": "Date and time the row was last updated.",
+    "modifieddate": "When this version of the row was written.",
     "name": "Name of the product, subcategory or territory.",
     "productsubcategoryid": "Product subcategory.",
     "jobcandidateid": "Job candidate identifier.",
@@ -321,40 +327,47 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
-def publish_described(spark: SparkSession, name: str, path: str) -> None:
-    """Create or replace the catalog view ``name`` over stored Parquet data, with descriptions.
+def publish_described(spark: SparkSession, name: str, path: str, database: str) -> None:
+    """Create or replace the view ``name`` of a database over stored Parquet data, with descriptions.
 
-    The view lies in the current database, holds no data of its own and carries a comment for the
-    table and each column, which any later reader of the catalog sees.
+    The view holds no data of its own and carries a comment for the table and for each column that
+    has a description, which any later reader of the catalog sees.
     """
-    def quoted(text: str) -> str:
-        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def comment(text: str | None) -> str:
+        return "" if text is None else " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    columns = ", ".join(f"`{c}` COMMENT {quoted(COLUMN_DESCRIPTIONS[c])}" for c in spark.read.parquet(path).columns)
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` ({columns}) COMMENT {quoted(TABLE_DESCRIPTIONS[name])} "
+    columns = ", ".join(f"`{c}`{comment(COLUMN_DESCRIPTIONS.get(c))}" for c in spark.read.parquet(path).columns)
+    create_database(spark, database)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` ({columns}){comment(TABLE_DESCRIPTIONS.get(name))} "
               f"AS SELECT * FROM parquet.`{path}`")
 
 
-def catalog_report(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Descriptions that the catalog holds for tables and columns, with each column's filled values.
+def filled_counts(spark: SparkSession, path: str) -> dict[str, int]:
+    """Rows of a Parquet table ('*') and filled values of its columns, from the files' statistics alone.
 
-    The counts come from one aggregation per table, so the report also shows how complete a column is.
+    Spark answers such counts from the footers in its newer Parquet reader, which a session of its own
+    switches on. It finds the statistics of the columns ahead of the first nested one; others are left out.
     """
-    database = spark.catalog.currentDatabase()
-    parts = []
-    for name in names:
-        full = f"{database}.{name}"
-        fields = spark.catalog.listColumns(full)
-        counts = spark.table(full).agg(F.count(F.lit(1)).alias("_rows"), *[F.count(f.name).alias(f.name) for f in fields])
-        cols = counts.unpivot("_rows", [f.name for f in fields], "column_name", "filled_count")
-        info = spark.createDataFrame([(f.name, f.dataType, f.description) for f in fields],
-                                     "column_name string, data_type string, description string")
-        about = next(r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {full}").collect() if r["col_name"] == "Comment")
-        parts.append(cols.join(F.broadcast(info), "column_name").select(
-            F.lit(name).alias("table_name"), F.lit(about).alias("table_description"),
-            "column_name", "data_type", "description",
-            F.col("filled_count").cast("long"), F.col("_rows").cast("long").alias("row_count")))
-    return reduce(DataFrame.unionByName, parts)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.sources.useV1SourceList", "")
+    reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    table = reader.read.parquet(path)
+    flat = list(takewhile(lambda f: not isinstance(f.dataType, (ArrayType, MapType, StructType)), table.schema.fields))
+    counts = table.agg(F.count("*").alias("*"), *[F.count(F.col(f"`{f.name}`")).alias(f.name) for f in flat])
+    return counts.first().asDict()
+
+
+def catalog_report(spark: SparkSession, paths: dict[str, str], database: str) -> DataFrame:
+    """What the catalog says about tables and columns, with rows and filled values as far as known."""
+    rows = []
+    for name, path in paths.items():
+        full = f"`{database}`.`{name}`"
+        counts = filled_counts(spark, path)
+        about = [r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {full}").collect() if r["col_name"] == "Comment"]
+        rows += [(name, *(about or [None])[:1], f.name, f.dataType, f.description, counts.get(f.name), counts["*"])
+                 for f in spark.catalog.listColumns(full)]
+    return spark.createDataFrame(rows, "table_name string, table_description string, column_name string, data_type string, "
+                                       "description string, filled_count long, row_count long")
 
 
 # ---------------------------------------------------------------- entry points
@@ -416,10 +429,8 @@ def run_state_country(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def run_decode_org_hierarchy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store employees with their decoded path and level beside the row; return the paths."""
-    employees = Tables(spark, data_dir).employees
-    decoded = employees.join(decode_org_hierarchy(employees), "businessentityid")
     table = table_in(spark, root or fresh_root(spark, "decode_org_hierarchy"), "employees")
-    table.write(decoded)
+    table.write(with_org_path(Tables(spark, data_dir).employees))
     return table.read().select("businessentityid", "organization_node", "organization_level")
 
 
@@ -429,11 +440,12 @@ def run_alias_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_alias_views(spark, {n: t[n] for n in WAREHOUSE_TABLES})
 
 
-def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_describe_tables(spark: SparkSession, data_dir: str, database: str = "warehouse") -> DataFrame:
     """Publish every warehouse table with its descriptions in the catalog, and read them back."""
-    for name in WAREHOUSE_TABLES:
-        publish_described(spark, name, table_path(data_dir, name))
-    return catalog_report(spark, WAREHOUSE_TABLES)
+    paths = {name: table_path(data_dir, name) for name in WAREHOUSE_TABLES}
+    for name, path in paths.items():
+        publish_described(spark, name, path, database)
+    return catalog_report(spark, paths, database)
 
 
 def run_store_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """End-to-end warehouse load: typed tables from files, decoded values, checks, views.
 
 Flat tables arrive as headerless tab-separated files (columns in table order, empty
-field for NULL, quoted fields may hold tabs and line breaks); tables with nested lists
-arrive as JSON lines. Each table is loaded by its declared schema, lines that do not
+field for NULL, quoted fields may hold tabs, and line breaks in tables with free text);
+tables with nested lists arrive as JSON lines. Each table is loaded by its declared schema, lines that do not
 fit are set aside, employees get their decoded organization path, every table is
 committed as a new version, the key, foreign-key, row-rule and XML checks run over the
 loaded tables, and the short alias views are registered. The report has one row per
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tessera.operators import quality
 from tessera.plans import checks, warehouse
+from tessera.session import copies_removed
 from tessera.sources import files
 from tessera.sources.store import table_in
 
@@ -27,7 +28,8 @@ TEXT = "string"
 MONEY = "decimal(19,4)"
 TS = "timestamp_ntz"
 
-# Declared schema of each warehouse table, in file column order, and its key.
+# Declared schema of each warehouse table, in file column order, its key, and the form of its files:
+# tab-separated lines, tab-separated text whose fields may hold line breaks, or JSON lines.
 TABLE_SPECS: dict[str, tuple[str, list[str], str]] = {
     "order_headers": (
         f"salesorderid bigint, revisionnumber smallint, orderdate {TS}, duedate {TS}, shipdate {TS}, "
@@ -36,7 +38,7 @@ TABLE_SPECS: dict[str, tuple[str, list[str], str]] = {
         "shiptoaddressid bigint, shipmethodid bigint, creditcardid bigint, "
         f"creditcardapprovalcode {TEXT}, currencyrateid bigint, subtotal {MONEY}, taxamt {MONEY}, "
         f"freight {MONEY}, totaldue {MONEY}, comment {TEXT}, rowguid {TEXT}, modifieddate {TS}",
-        ["salesorderid", "revisionnumber"], "tsv"),
+        ["salesorderid", "revisionnumber"], "text"),
     "order_lines": (
         f"salesorderid bigint, salesorderdetailid bigint, carriertrackingnumber {TEXT}, "
         f"orderqty smallint, productid bigint, specialofferid bigint, unitprice {MONEY}, "
@@ -67,7 +69,7 @@ TABLE_SPECS: dict[str, tuple[str, list[str], str]] = {
         ["businessentityid"], "tsv"),
     "job_candidates": (
         f"jobcandidateid bigint, businessentityid bigint, resume {TEXT}, modifieddate {TS}",
-        ["jobcandidateid"], "tsv"),
+        ["jobcandidateid"], "text"),
     "people": (
         f"businessentityid bigint, persontype {TEXT}, namestyle boolean, title {TEXT}, "
         f"firstname {TEXT}, middlename {TEXT}, lastname {TEXT}, suffix {TEXT}, emailpromotion int, "
@@ -94,23 +96,12 @@ def schema_of(name: str) -> StructType:
 
 def load_table(spark: SparkSession, name: str, path: str) -> tuple[DataFrame, DataFrame]:
     """One table's files by its declared schema: (typed rows, rejected lines)."""
-    schema = schema_of(name)
-    if TABLE_SPECS[name][2] == "tsv":
-        return files.load_tsv(spark, path, schema, multiline=True)
-    raw = (spark.read.schema(schema.add(files.CORRUPT, "string"))
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", files.CORRUPT)
-           .json(path)).cache()
-    good = raw.where(F.col(files.CORRUPT).isNull()).drop(files.CORRUPT)
-    bad = raw.where(F.col(files.CORRUPT).isNotNull()).select(F.col(files.CORRUPT).alias("line"))
-    return good, bad
-
-
-def decoded(name: str, df: DataFrame) -> DataFrame:
-    """Derived values computed at load: the employees' readable organization path."""
-    if name != "employees":
-        return df
-    org = warehouse.decode_org_hierarchy(df.select("businessentityid", "org_node"))
-    return df.join(org, "businessentityid", "left")
+    schema, kind = schema_of(name), TABLE_SPECS[name][2]
+    if kind != "json":
+        return files.load_tsv(spark, path, schema, multiline=kind == "text")
+    return files.parsed_once(spark.read.schema(schema.add(files.CORRUPT, "string"))
+                             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", files.CORRUPT)
+                             .json(path))
 
 
 def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
@@ -118,11 +109,11 @@ def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
     def load_one(name: str) -> tuple[DataFrame, DataFrame]:
         good, bad = load_table(spark, name, f"{source}/{name}")
         table, rejects = table_in(spark, root, name), table_in(spark, root, f"{name}_rejected")
-        table.write(decoded(name, good))
+        table.write(warehouse.with_org_path(good) if name == "employees" else good)
         rejects.write(bad)
         return table.read(), rejects.read()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with copies_removed(spark), ThreadPoolExecutor(max_workers=4) as pool:
         done = dict(zip(TABLE_SPECS, pool.map(load_one, TABLE_SPECS)))
     stored = {n: done[n][0] for n in TABLE_SPECS}
     rejected = {n: done[n][1] for n in TABLE_SPECS}

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Session setting with the folder that staged copies go to during a job.
+STAGING = "tessera.staging"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -73,6 +78,23 @@ def fresh_root(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def copies_removed(spark: SparkSession) -> Iterator[None]:
+    """For a job that stores its results: copies that it stages go when it ends.
+
+    They lie in a folder of their own, made for this job. What the job returns must read its stored
+    results, not staged copies.
+    """
+    before, folder = spark.conf.get(STAGING, None), fresh_root(spark, "_staged")
+    spark.conf.set(STAGING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STAGING) if before is None else spark.conf.set(STAGING, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df):
     """Write ``df`` as a Parquet table under the shared storage root and read it back.
 
@@ -83,6 +105,6 @@ def stage(df):
     import uuid
 
     spark = df.sparkSession
-    path = f"{storage_root(spark)}/_staged/{uuid.uuid4().hex}"
+    path = f"{spark.conf.get(STAGING, None) or storage_root(spark) + '/_staged'}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -57,6 +57,16 @@ def test_catalog_holds_the_descriptions(spark, sf_small):
         (people.where(F.col("title").isNotNull()).count(), people.count())}
 
 
+def test_columns_without_a_description_are_published_too(spark, scratch):
+    path = f"{scratch}/products.parquet"
+    spark.createDataFrame([(1, None), (2, "it's")], "productid long, nickname string").write.parquet(path)
+    warehouse.publish_described(spark, "products", path, "described_test")
+    report = {r["column_name"]: r for r in warehouse.catalog_report(spark, {"products": path}, "described_test").collect()}
+    assert report["nickname"]["description"] is None and report["nickname"]["filled_count"] == 1
+    assert report["productid"]["description"] == warehouse.COLUMN_DESCRIPTIONS["productid"]
+    assert {r["row_count"] for r in report.values()} == {2}
+
+
 def test_alias_views_repeat_the_key(spark, sf_small):
     t = Tables(spark, sf_small)
     report = {r["view_name"]: r for r in warehouse.run_alias_views(spark, sf_small).collect()}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from tessera.catalog import Tables
 from tessera.plans import market, market_sql, marts, marts_sql, runs, runs_sql
-from tessera.sources.store import PartitionedTable, VersionedTable, table_in
+from tessera.session import storage_root
+from tessera.sources.store import PartitionedTable, VersionedTable, matching, table_in
 from tessera.streaming import bars, headers
 
 
@@ -59,10 +60,12 @@ def test_market_analysis_resumes_from_its_root(spark, sf_small, scratch, monkeyp
     with pytest.raises(RuntimeError):
         runs.run_market_analysis_run(spark, sf_small, root=root)
     stored = table_in(spark, root, "current_bars").current_version()
+    staged = set(matching(spark, f"{storage_root(spark)}/_staged/*"))
     assert stored
     monkeypatch.setattr(market, "monthly_p95", original)
     assert_same(runs.run_market_analysis_run(spark, sf_small, root=root), sf_small, runs_sql.MARKET_ANALYSIS_RUN)
     assert table_in(spark, root, "current_bars").current_version() == stored
+    assert set(matching(spark, f"{storage_root(spark)}/_staged/*")) == staged  # no copy is left
 
 
 def test_unfinished_versions_are_not_read(spark, scratch):
@@ -115,11 +118,12 @@ def test_mart_views_follow_rebuilt_staging(spark, sf_mid, scratch):
     runs.rebuild_staging(spark, t.order_lines, t.order_headers, t.products, t.product_subcategories,
                          t.sales_territories, scratch)
     runs.create_mart_views(spark)
-    before = spark.table("monthly_revenue").count()
+    other = spark.newSession()
+    before = other.table("marts.monthly_revenue").count()
     few = t.order_lines.where(F.year("modifieddate") == 2013)
     runs.rebuild_staging(spark, few, t.order_headers, t.products, t.product_subcategories,
                          t.sales_territories, scratch)
-    after = {r[0] for r in spark.table("monthly_revenue").select("year").distinct().collect()}
+    after = {r[0] for r in other.table("marts.monthly_revenue").select("year").distinct().collect()}
     assert after == {2013} and before > 12
 
 

@@ -3,8 +3,8 @@
 Fixed base rules reject very short and very repetitive texts. Beyond them, a document is
 judged against its own kind: for every language and source, mergeable quantile sketches
 describe how symbol-heavy, long-worded and line-repeating the texts usually are, and a
-document far outside that range is rejected. Groups with few documents use the merged
-sketch of their language, and rare languages that of the whole corpus. Junk must not widen
+document far outside that range is rejected. The fewer documents a group has, the more its
+range leans on that of its language, and a rare language's on that of the whole corpus. Junk must not widen
 the range it is judged by: texts that fail the base rules are left out of the sketches, copies
 count once, and the narrower side of the distribution gives the spread.
 """
@@ -68,7 +68,7 @@ def line_count(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, "\n", "")) + 1
 
 
-def thresholds(measured: DataFrame, width: float, min_docs: int, accuracy: int) -> DataFrame:
+def thresholds(measured: DataFrame, width: float, even_docs: int, accuracy: int) -> DataFrame:
     """Lowest and highest accepted value of every measure, per language and source.
 
     ``measured`` holds lang, source and the measures. The accepted range is the median plus
@@ -93,14 +93,18 @@ def thresholds(measured: DataFrame, width: float, min_docs: int, accuracy: int)
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.5, 0.75))
         return mid, width * F.greatest(F.least(high - mid, mid - low), F.lit(least))
 
+    def leaning(own: tuple[Column, Column], n: str, wider: tuple[Column, Column]) -> tuple[Column, Column]:
+        """``own`` range, drawn to the wider one; both count alike at ``even_docs`` documents."""
+        weight = F.col(n) / (F.col(n) + even_docs)
+        return tuple(weight * a + (1 - weight) * b for a, b in zip(own, wider))
+
     limits = []
     for m, least in LEAST_SPREAD.items():
-        wider = F.when(F.col("lang_n") >= min_docs, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        mid, reach = usual(F.when(F.col("n") >= min_docs, F.col(m)).otherwise(wider), least)
-        wider_mid, wider_reach = usual(wider, least)
-        limits.append(F.least(mid + reach, wider_mid + 2 * wider_reach).alias(f"max_{m}"))
+        wider = leaning(usual(F.col(f"lang_{m}"), least), "lang_n", usual(F.col(f"all_{m}"), least))
+        mid, reach = leaning(usual(F.col(m), least), "n", wider)
+        limits.append(F.least(mid + reach, wider[0] + 2 * wider[1]).alias(f"max_{m}"))
         if m in TWO_SIDED:
-            limits.append(F.greatest(mid - reach, wider_mid - 2 * wider_reach).alias(f"min_{m}"))
+            limits.append(F.greatest(mid - reach, wider[0] - 2 * wider[1]).alias(f"min_{m}"))
     return wide.select("lang", "source", *limits)
 
 
@@ -115,7 +119,7 @@ def measure(docs: DataFrame, into: str) -> DataFrame:
         repeated_words(w).alias("n_repeat_words"), line_count(text).alias("n_lines"), F.xxhash64(text).alias("text_key"))))
 
 
-def judge(counted: DataFrame, facts: str, into: str, width: float = 6.0, min_docs: int = 200,
+def judge(counted: DataFrame, facts: str, into: str, width: float = 6.0, even_docs: int = 50,
           accuracy: int = 800) -> DataFrame:
     """``counted``, a stored table with the counts in column ``facts``, with the verdict in their place."""
     q = F.col(facts)
@@ -123,7 +127,7 @@ def judge(counted: DataFrame, facts: str, into: str, width: float = 6.0, min_doc
     measured = counted.where(~failed).select(
         "lang", "source", q.text_key.alias("text_key"), (q.n_symbols / q.word_chars).alias("symbol_share"),
         (q.word_chars / q.n_words).alias("word_length"), (q.n_dup_lines / q.n_lines).alias("dup_line_share"))
-    limits = stage(thresholds(measured.distinct(), width, min_docs, accuracy))
+    limits = stage(thresholds(measured.distinct(), width, even_docs, accuracy))
     usual = spare_name(counted, "usual_range")
     limits = if_small(limits.select(F.struct(*limits.columns).alias(usual)))
 
@@ -138,7 +142,7 @@ def judge(counted: DataFrame, facts: str, into: str, width: float = 6.0, min_doc
     return counted.join(limits, same, "left").withColumn(into, verdict).drop(facts, usual)
 
 
-def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, min_docs: int = 200,
+def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, even_docs: int = 50,
            accuracy: int = 800) -> DataFrame:
     """``docs`` with one more column, named by ``into``: measures, ``base_failed`` and ``kept``.
 
@@ -148,7 +152,7 @@ def assess(docs: DataFrame, into: str = "quality", width: float = 6.0, min_docs:
     and sources form groups of their own; an empty table gives an empty result.
     """
     facts = spare_name(docs, "measures")
-    return judge(stage(measure(docs, facts)), facts, into, width, min_docs, accuracy)
+    return judge(stage(measure(docs, facts)), facts, into, width, even_docs, accuracy)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -159,12 +159,11 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     are kept as they are.
     """
     groups = group_copies(docs, id_column)
-    stays = groups.where("kept").select(F.col(id_column).alias("stay_id"), F.col("text_sha256").alias("stay_text")
-                                        ).distinct()
-    mark = spare_name(docs, "text_sha256")
+    mark, stay_id, stay_text = (spare_name(docs, name) for name in ("text_sha256", "stay_id", "stay_text"))
+    stays = groups.where("kept").select(F.col(id_column).alias(stay_id), F.col("text_sha256").alias(stay_text)).distinct()
     text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), SPACE_RUN, " ")
     marked = docs.withColumn(mark, F.sha2(text, 256))
-    return (marked.join(stays, F.col(id_column).eqNullSafe(F.col("stay_id")) & (F.col(mark) == F.col("stay_text")),
+    return (marked.join(stays, F.col(id_column).eqNullSafe(F.col(stay_id)) & (F.col(mark) == F.col(stay_text)),
                         "left_semi").dropDuplicates([id_column, mark]).drop(mark))
 
 

@@ -155,9 +155,11 @@ def joints(costs: DataFrame) -> DataFrame:
     def solve_all(part: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([solve(own) for _, own in part.sort_values("segment").groupby("conv")])
 
-    # many short conversations share a group; each has one row per segment that it touches
-    groups = 8 * int(costs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return costs.groupBy(F.pmod(F.xxhash64("conv"), F.lit(groups))).applyInPandas(solve_all, JOINTS)
+    # Many short conversations share a group; each has one row per segment that it touches. The rows are
+    # few bytes but much work, so they are dealt out by number: Spark would join small partitions.
+    tasks = int(costs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = costs.withColumn("dealt", F.pmod(F.xxhash64("conv"), F.lit(8 * tasks))).repartition(tasks, "dealt")
+    return dealt.groupBy("dealt").applyInPandas(lambda part: solve_all(part.drop(columns="dealt")), JOINTS)
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A text is reduced to its words and the places where a sentence may start or end. Known licence
 sentences are looked up between such places, and the resulting sequence of identifiers is matched
 against ordered rules. A known sentence may itself run across line breaks, colons or abbreviations.
+Notices open in many ways ("released under the", an SPDX tag); all are read as one.
 A rule takes its sentences out of the sequence, so that a long licence text is not also reported as
 its shorter relatives; what no rule takes is reported as left over.
 """
@@ -14,19 +15,23 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import table
 from tessera.llm.common import bind
-from tessera.llm.license_rules import RULES, known_sentences
+from tessera.llm.license_rules import OPENING, RULES, known_sentences
 
 #: Every known sentence has one of these, so a text without any is spared the rest.
-HINT = (r"(?i)licen[sc]|permission|redistribut|free software|warrant|rights[^a-z0-9]+reserved"
-        r"|under[^a-z0-9]+(an?[^a-z0-9]+|the[^a-z0-9]+)?(cc|gpl|gnu|mpl|apache|creative)")
-#: Where a sentence may end: at a line break, or at a mark that no letter or digit follows.
-MAYBE_END = r"[\r\n]|[.:;!?](?![a-z0-9])"
+HINT = (r"(?i)licen[sc]|permission|redistribut|free software|warrant|rights[^a-z0-9]+reserved|public[^a-z0-9]+domain"
+        r"|under[^a-z0-9]+(an?[^a-z0-9]+|the[^a-z0-9]+)?(terms|cc|l?a?gpl|gnu|mpl|epl|apache|creative|mit|bsd|isc|zlib|boost|eclipse|mozilla)")
+#: Where a sentence may end: at a line break or bracket, or at a mark that no letter or digit follows.
+MAYBE_END = r"[\r\n()]|[.,:;!?](?![a-z0-9])"
 
 
 def marked_words(text: Column) -> Column:
-    """The lower-case words of a text, divided by a line feed where a sentence may end, else by a blank."""
+    """The lower-case words of a text, divided by a line feed where a sentence may end, else by a blank.
+
+    Whatever opens a notice before the licence's name becomes "licensed under".
+    """
     ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), MAYBE_END, "\n")
-    return F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    words = F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    return F.regexp_replace(words, f"(?<=\n)(?:{OPENING.replace(' ', '[ \n]')})", "licensed under ")
 
 
 def sentences(text: Column, known: dict[str, str]) -> Column:

@@ -14,6 +14,10 @@ CREDENTIAL_NAMES = ["token =", "api_key:", "password =", "secret:", "auth_token
                     "access key:", "TOKEN =", "private_key ="]
 HARMLESS_NAMES = ["commit", "sha256:", "checksum =", "md5:", "uuid:", "request id", "revision", "digest:",
                   "integrity:", "build"]
+#: Beginnings of tokens that services give out, and what may stand before a password in a URL.
+TOKEN_STARTS = ["ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "npm_"]
+URL_STARTS = ["postgres://app:", "see mysql://root:", "url = amqp://worker:", "https://deploy:", "redis://cache:"]
+MADE_UP = ["is an example", "(placeholder)", "as a dummy", "# sample", "which is fake"]
 PROSE = ["the", "with", "of this", "in a", "see", "und die", "de la", "para el", "file", "from"]
 PATHS = ["src/app.py", "config/prod.env", "web", "notes.md", "deploy/settings.yml", "src3", "crawl"]
 TEST_PATHS = ["tests/test_login.py", "docs/example.md", "fixtures/sample.json"]
@@ -53,17 +57,24 @@ def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     spoken = F.concat(F.initcap(pick(PARTS, 15)), F.substring(digits, 1, 1), pick(PARTS, 16), pick(["", *MARKS], 17),
                       F.substring(digits, 2, 2))
     plain = F.concat(pick(PARTS, 18), pick(PARTS, 19), F.lit("ed"))
-    kind = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(18)).cast("int")
-    secret = (kind < 5) | kind.isin(12, 13, 14)
+    kind = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(26)).cast("int")
+    secret = (kind < 5) | kind.isin(12, 13, 14, 18, 19, 20, 21)
+    web_token = F.concat(F.lit("eyJhbGci"), dense.substr(1, 20), F.lit(".eyJzdWIi"), dense.substr(21, 30), F.lit("."),
+                         F.translate(dense.substr(F.lit(41), length), "+/=", "-_"))
+    key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), dense, F.lit("\n"), dense, F.lit("\n-----END PRIVATE KEY-----"))
     value = (F.when(kind.isin(0, 1), F.substring(hexed, 1, 40)).when(kind == 2, F.upper(F.substring(hexed, 1, 40)))
              .when(kind == 3, dense.substr(F.lit(1), length)).when(kind == 4, F.concat(F.lit("key_live_"), dense.substr(1, 24)))
              .when(kind == 5, F.substring(hexed, 1, 40)).when(kind == 6, uuid).when(kind == 7, pick(PLACEHOLDERS, 4))
              .when(kind == 8, snake).when(kind == 9, digits)
              .when(kind == 12, mixed).when(kind == 13, spoken).when(kind == 14, dense.substr(F.lit(1), F.greatest(size, F.lit(8))))
-             .when(kind.isin(15, 16), pick(NO_VALUES, 40)).when(kind == 17, plain).otherwise(long_word))
-    before = (F.when(secret | (kind == 7) | (kind > 14), pick(CREDENTIAL_NAMES, 5)).when(kind.isin(5, 6), pick(HARMLESS_NAMES, 6))
+             .when(kind == 18, F.concat(pick(TOKEN_STARTS, 50), F.translate(dense.substr(1, 40), "+/", "Ab")))
+             .when(kind == 19, F.when(F.col("id") % 2 == 0, mixed).otherwise(spoken)).when(kind == 20, web_token)
+             .when(kind == 21, key_block).when(kind == 22, dense.substr(F.lit(1), length)).when(kind == 23, spoken)
+             .when(kind.isin(15, 16, 24, 25), pick(NO_VALUES, 40)).when(kind == 17, plain).otherwise(long_word))
+    before = (F.when(kind.isin(18, 20), pick(PROSE + CREDENTIAL_NAMES[:3], 51)).when(kind == 19, pick(URL_STARTS, 52))
+              .when(kind == 21, F.lit("")).when(secret | (kind == 7) | (kind > 14), pick(CREDENTIAL_NAMES, 5)).when(kind.isin(5, 6), pick(HARMLESS_NAMES, 6))
               .otherwise(pick(PROSE + CREDENTIAL_NAMES[:3], 7)))
     path = F.when(F.pmod(F.xxhash64("id", F.lit(8)), F.when(secret, 20).otherwise(4)) == 0, pick(TEST_PATHS, 9)
                   ).otherwise(pick(PATHS, 10))
-    return spark.range(rows).select(value.alias("value"), before.alias("before"), pick(PROSE, 11).alias("after"),
+    return spark.range(rows).select(value.alias("value"), before.alias("before"), F.when(kind.isin(22, 23), pick(MADE_UP, 53)).otherwise(pick(PROSE, 11)).alias("after"),
                                     path.alias("path"), secret.cast("double").alias("label"))

@@ -12,7 +12,6 @@ A task works on many texts at once, whole ones, with numpy.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count

@@ -22,10 +22,12 @@ from tessera.operators.latest import latest_per_key
 from tessera.operators.sequence import longest_runs, month_bucket, previous_values
 from tessera.operators.serial import assign_serial
 from tessera.session import fresh_root, stage
-from tessera.sources.store import PartitionedTable, table_in
+from tessera.sources.store import PartitionedTable, VersionedTable, table_in
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 UNSPECIFIED = "Unspecified"
+#: ETFs side by side in one wide price table.
+TABLE_WIDTH = 500
 STORED_BARS = ("symbol string, trade_date date, open double, high double, low double, close double, "
                "adj_close double, volume bigint, loaded_at timestamp_ntz, month int")
 
@@ -340,16 +342,36 @@ def filled_grid(etfs: DataFrame, obs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("adj_close"), F.col("_mean")).alias("price"))
 
 
-def etf_price_table(listings: DataFrame, cur: DataFrame) -> DataFrame:
-    """The mean-filled ETF grid as a wide table: one row per date, one column per ETF.
+def etf_price_tables(listings: DataFrame, cur: DataFrame, root: str, width: int = TABLE_WIDTH) -> list[VersionedTable]:
+    """Store the mean-filled ETF grid as wide tables: one row per date, one column per ETF.
 
-    The column names come from the data: the sorted ETF symbols (one small row each)
-    are fetched to name the pivot columns. Wide rows grow with the ETF count, so the
-    long form (:func:`etf_price_matrix`) is the one to use for further work.
+    Each table under ``root`` holds the next ``width`` ETFs in symbol order, so rows stay short however
+    many ETFs there are. The long grid is stored once, ordered by symbol; a table's pivot then reads
+    only the files with its symbols. Of the data, only the symbols are fetched, as column names.
     """
+    spark = cur.sparkSession
     etfs, obs = etf_bars(listings, cur)
-    names = [r[0] for r in etfs.orderBy("symbol").collect()]
-    return filled_grid(etfs, obs).groupBy("trade_date").pivot("symbol", names).agg(F.first("price")).orderBy("trade_date")
+    names = [r["symbol"] for r in etfs.orderBy("symbol").collect()]
+    grid = stage(filled_grid(etfs, obs).repartitionByRange("symbol", "trade_date").sortWithinPartitions("symbol"))
+    tables = []
+    for first in range(0, len(names), width):
+        columns = names[first:first + width]
+        part = grid.where(F.col("symbol").between(columns[0], columns[-1]))
+        wide = part.groupBy("trade_date").pivot("symbol", columns).agg(F.first("price"))
+        tables.append(table_in(spark, root, f"etf_prices_{first // width:04d}"))
+        tables[-1].write(wide)
+    return tables
+
+
+def price_table_cells(spark: SparkSession, tables: list[VersionedTable]) -> DataFrame:
+    """What wide price tables hold, one row per cell: table_name, trade_date, symbol, price."""
+    cells = spark.createDataFrame([], "table_name string, trade_date date, symbol string, price double")
+    for stored in tables:
+        wide = stored.read()
+        prices = [F.col(f"`{c}`") for c in wide.columns if c != "trade_date"]
+        cells = cells.unionByName(wide.unpivot("trade_date", prices, "symbol", "price")
+                                  .withColumn("table_name", F.lit(stored.root.rsplit("/", 1)[-1])))
+    return cells
 
 
 def etf_correlation_matrix(listings: DataFrame, cur: DataFrame) -> DataFrame:
@@ -449,9 +471,11 @@ def run_etf_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return etf_price_matrix(Tables(spark, data_dir).listings, _cur(spark, data_dir))
 
 
-def run_etf_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean-filled ETF grid as a wide table: one row per date, one column per ETF."""
-    return etf_price_table(Tables(spark, data_dir).listings, _cur(spark, data_dir))
+def run_etf_price_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the ETF grid as wide tables of 500 ETFs each and read back every cell."""
+    tables = etf_price_tables(Tables(spark, data_dir).listings, _cur(spark, data_dir),
+                              root or fresh_root(spark, "etf_price_table"))
+    return price_table_cells(spark, tables)
 
 
 def run_etf_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,12 @@ grid AS (
 
 ETF_PRICE_MATRIX = "WITH " + ETF_GRID_CTE + "SELECT * FROM grid"
 
+#: A table holds 500 ETFs, in symbol order.
+ETF_PRICE_TABLES = "WITH " + ETF_GRID_CTE + r"""
+SELECT 'etf_prices_' || lpad(((dense_rank() OVER (ORDER BY symbol) - 1) // 500)::VARCHAR, 4, '0') AS table_name, *
+FROM grid
+"""
+
 ETF_CORRELATION_MATRIX = "WITH " + ETF_GRID_CTE + r""",
 pairs AS (
   SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, corr(a.price, b.price) AS c

@@ -120,14 +120,24 @@ def test_flatten_definitions_keeps_text(spark):
     assert got == [("Listing_Exchange", "V", "Vía"), ("Market_Category", "Q", "Tier é One ")]
 
 
-def test_wide_price_table_matches_long_grid(spark):
-    listings = spark.createDataFrame([("E1", "N", "Y", "E1"), ("E2", "N", "Y", "E2"), ("S", "N", "N", "S")],
+def test_wide_price_tables_hold_the_grid_in_column_groups(spark, scratch):
+    etfs = ["E.1", "E2", "E3="]
+    listings = spark.createDataFrame([(s, "N", "Y" if s in etfs else "N", s) for s in [*etfs, "S"]],
                                      "symbol string, test_issue string, etf string, nasdaq_symbol string")
-    df = bars(spark, [("E1", 1, 1.0, 1), ("E1", 3, 3.0, 1), ("E2", 2, 5.0, 1), ("S", 4, 9.0, 1)])
-    cur = market.current_bars(df)
-    wide = market.etf_price_table(listings, cur).collect()
-    assert [r["trade_date"] for r in wide] == [day(1), day(2), day(3)]
-    assert [(r["E1"], r["E2"]) for r in wide] == [(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)]
+    df = bars(spark, [("E.1", 1, 1.0, 1), ("E.1", 3, 3.0, 1), ("E2", 2, 5.0, 1), ("E3=", 3, 7.0, 1), ("S", 4, 9.0, 1)])
+    tables = market.etf_price_tables(listings, market.current_bars(df), scratch, width=2)
+    first, second = (t.read().orderBy("trade_date") for t in tables)
+    assert first.columns == ["trade_date", "E.1", "E2"] and second.columns == ["trade_date", "E3="]
+    assert [tuple(r) for r in first.collect()] == [(day(1), 1.0, 5.0), (day(2), 2.0, 5.0), (day(3), 3.0, 5.0)]
+    assert [tuple(r) for r in second.collect()] == [(day(n), 7.0) for n in (1, 2, 3)]
+    cells = market.price_table_cells(spark, tables)
+    assert cells.count() == 9 and cells.where("symbol = 'E.1' AND price = 2").count() == 1
+
+
+def test_no_etf_gives_no_price_table(spark, scratch):
+    listings = spark.createDataFrame([], "symbol string, test_issue string, etf string, nasdaq_symbol string")
+    tables = market.etf_price_tables(listings, market.current_bars(bars(spark, [("S", 1, 1.0, 1)])), scratch)
+    assert tables == [] and market.price_table_cells(spark, tables).isEmpty()
 
 
 def test_snapshot_refresh_refuses_duplicate_keys(spark, scratch):

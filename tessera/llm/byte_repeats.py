@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.sketch import anchors, may_repeat, sketch, span_hashes
+from tessera.llm.sketch import BROADCAST_BLOCKS, anchors, estimate_repeats, span_hashes
 from tessera.llm.word_repeats import NO_ID
 from tessera.session import stage
 
@@ -193,14 +193,16 @@ def settle_own(found: dict, length: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=COLUMNS)
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str = "doc_id",
+                   broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """Per row of ``docs``: the id, n_bytes, n_removed, n_spans and the kept bytes of its text.
 
     Every byte inside a string of ``length`` bytes (an even number) that also starts anywhere else,
     in the same or another text, is removed; strings are judged on the input and end with their text.
     n_spans counts the removed runs. Rows with equal id and text are one document given twice and get
     equal results; rows with NULL ids and different texts are different documents. NULL and short
-    texts lose nothing. An empty table gives an empty result.
+    texts lose nothing. An empty table gives an empty result. A sketch of more than ``broadcast_blocks``
+    blocks isn't broadcast.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -208,15 +210,16 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str =
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
                         F.xxhash64("text").alias("version"), "text")
     none = np.zeros(0, np.uint64)
-    bits = spark.sparkContext.broadcast(sketch(texts.select("text"), lambda t: np.concatenate(
-        [none, *[h for _, _, h in text_anchors(t.encode(), length)]])))
+    # of every ``side + 2`` bytes two begin an anchor
+    marked, may_repeat = estimate_repeats(texts, lambda t: np.concatenate(
+        [none, *[h for _, _, h in text_anchors(t.encode(), length)]]), side / 2 + 1, broadcast_blocks)
 
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, size = {}, 0
         for rows in batches:
-            for doc, version, text in zip(rows["id"], rows["version"], rows["text"]):
+            for doc, version, text, repeated in zip(rows["id"], rows["version"], rows["text"], rows["repeated"]):
                 data = (text or "").encode()
-                places = {offset + int(a) for offset, at, h in text_anchors(data, length) for a in at[may_repeat(bits.value, h)]}
+                places = {offset + int(a) for offset, at, h in text_anchors(data, length) for a in at[may_repeat(h, repeated)]}
                 for at in places:
                     end = at + length // 2
                     key = np.frombuffer(xxhash.xxh3_128_digest(data[at:end]), np.int64).tolist()
@@ -229,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str =
         if found:
             yield settle_own(found, length)
 
-    limit, found, unsettled = GROUP_ROWS, [], texts.mapInPandas(occurrences, PLACES)
+    limit, found, unsettled = GROUP_ROWS, [], marked.mapInPandas(occurrences, PLACES)
     while not found or not unsettled.isEmpty():  # each pass halves what a group's members may differ in
         compared = stage(unsettled.repartition(tasks, "k1", "k2").sortWithinPartitions("k1", "k2")
                          .mapInPandas(lambda batches: compare_groups(batches, length, limit), PLACES))

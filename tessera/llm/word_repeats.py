@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.sketch import anchors, may_repeat, sketch, span_hashes
+from tessera.llm.sketch import BROADCAST_BLOCKS, anchors, estimate_repeats, span_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -88,28 +88,32 @@ def later_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield done[["id", "version", "start", "n"]]
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id",
+                   broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """Per row of ``docs``: the id, n_words, n_removed and the kept words joined by blanks.
 
     Every word in a window of ``window`` words that also starts earlier, in a row with a smaller id
     or before in the same text, is removed; windows are judged on the input. Rows with equal id and
     text are one document given twice and get equal results; rows that share an id but not the text
     are ordered by a hash of it, and NULL ids come last. NULL and short texts lose nothing. An empty
-    table gives an empty result.
+    table gives an empty result. A sketch of more than ``broadcast_blocks`` blocks isn't broadcast.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
                         F.xxhash64("text").alias("version"), "text")
-    bits = spark.sparkContext.broadcast(sketch(texts.select("text"), lambda t: word_anchors(*split_words(t)[1:], window)[1]))
+    short = min(ANCHOR_WORDS, window)
+    # of every ``window - short + 2`` words two begin an anchor; a word takes some 6 bytes
+    marked, may_repeat = estimate_repeats(texts, lambda t: word_anchors(*split_words(t)[1:], window)[1],
+                                          3 * (window - short + 2), broadcast_blocks)
     pair = np.dtype([("a", "<i8"), ("b", "<i8")])
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, size = [], 0
         for rows in batches:
-            for doc, version, text in zip(rows["id"], rows["version"], rows["text"]):
+            for doc, version, text, repeated in zip(rows["id"], rows["version"], rows["text"], rows["repeated"]):
                 _, joined, ends = split_words(text)
-                at = np.flatnonzero(may_repeat(bits.value, word_anchors(joined, ends, window)[0]))
+                at = np.flatnonzero(may_repeat(word_anchors(joined, ends, window)[0], repeated))
                 if len(at):
                     begins = np.where(at > 0, ends[at - 1] + 1, 0).tolist()
                     keys = b"".join([xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(begins, ends[at + window - 1].tolist())])
@@ -121,7 +125,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str =
         if found:
             yield settle_own(found)
 
-    spans = (texts.mapInPandas(candidates, SPANS).repartition(tasks, "k1", "k2").sortWithinPartitions(*ORDER)
+    spans = (marked.mapInPandas(candidates, SPANS).repartition(tasks, "k1", "k2").sortWithinPartitions(*ORDER)
              .mapInPandas(later_windows, "id long, version long, start int, n int"))
     per_text = spans.groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
 

@@ -6,8 +6,8 @@ anchor, each with the bytes around it. For each anchor a suffix array over what
 common-prefix lengths of neighbours, is scanned with a stack. Each interval of that array is a group
 of occurrences that continue alike; where their bytes to the left differ, it is a maximal repeat,
 and the left context that an occurrence shares with another one says how far the repeat reaches.
-An anchor with very many different surroundings is divided by the bytes next to it, so that no task
-holds more than a fixed number of them.
+An anchor with very many occurrences is dealt to several tasks, which pass it on as narrower groups
+that share more of the bytes next to it, until each group is small enough to be compared by one task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
+from tessera.llm.common import if_small
 from tessera.llm.sketch import BROADCAST_BLOCKS, anchors, estimate_repeats, span_hashes
 from tessera.llm.word_repeats import NO_ID
 from tessera.session import stage
@@ -31,13 +32,14 @@ REPEAT_BYTES = 400
 STEP = 1 << 20
 #: Occurrences that a task holds to settle equal ones among themselves.
 HELD = 20_000
-#: Different surroundings of an anchor that are compared at once; groups with more are divided.
+#: Occurrences of an anchor that one task compares; groups with more are divided.
 GROUP_ROWS = 20_000
 
 #: An occurrence of an anchor, or a repeated span from k2 to ``at`` where ``before`` is NULL.
 PLACES = ("k1 long, k2 long, id long, version long, at long, before binary, after binary, "
           "left_shared int, right_shared int")
 COLUMNS = [c.split()[0] for c in PLACES.split(", ")]
+GROUP = ["k1", "k2", "left_shared", "right_shared"]
 
 
 def text_anchors(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -130,23 +132,37 @@ def narrower(key: tuple, before: bytes, after: bytes, left: int, right: int, nee
             yield *np.frombuffer(digest, np.int64).tolist(), more_left, more_right
 
 
+def dealt(places: DataFrame, limit: int) -> DataFrame:
+    """``places``, a stored table, with a ``cell``: 0, or from 1 on in groups of more than ``limit`` rows.
+
+    Equal surroundings of an anchor come to the same cell. A group that is one place given many times
+    isn't divided.
+    """
+    place = F.xxhash64("id", "version", "at")
+    large = stage(places.groupBy(*GROUP).agg(F.count("*").alias("n"), F.min(place).alias("least"), F.max(place).alias("most"))
+                  .where((F.col("n") > limit) & (F.col("least") != F.col("most")))
+                  .select(*GROUP, F.ceil(F.col("n") / limit).alias("cells")))
+    cell = F.coalesce(F.pmod(F.xxhash64("before", "after"), "cells") + 1, F.lit(0))
+    return places.join(if_small(large), GROUP, "left").select(*COLUMNS, cell.alias("cell"))
+
+
 def compare_groups(batches: Iterator[pd.DataFrame], length: int, limit: int) -> Iterator[pd.DataFrame]:
-    """Repeated spans, from occurrences that come sorted by group.
+    """Repeated spans, from occurrences that come sorted by group and cell.
 
-    At most ``limit`` different surroundings are held. A group with more of them is passed on as
-    narrower groups; once a group shares all the bytes of a repeat, its occurrences need no comparison.
+    A group in cell 0 is compared as a whole. One that was dealt to other cells is passed on as narrower
+    groups; once it shares all the bytes of a repeat, its occurrences need no comparison.
     """
     short, need = length // 2, length - length // 2
-    group, held, too_many = None, {}, False
+    group, held = None, {}
 
     def span(place: tuple, left: int, right: int) -> tuple:
         doc, version, at = place
         return 0, at - left, doc, version, at + short + right, None, None, 0, 0
 
-    def empty_held(last: bool) -> list[tuple]:
-        *key, left, right = group
+    def empty_held() -> list[tuple]:
+        *key, left, right, cell = group
         around, places = list(held), list(held.values())
-        if last and not too_many:
+        if not cell:
             if len(held) < 2:
                 return []
             reach = zip(*reaches([b for b, _ in around], [a for _, a in around], need, need))
@@ -158,27 +174,23 @@ def compare_groups(batches: Iterator[pd.DataFrame], length: int, limit: int) ->
 
     for rows in batches:
         out = []
-        for k1, k2, doc, version, at, before, after, left, right in rows.itertuples(index=False, name=None):
-            if before is None:  # a span that the reading task found
-                out.append((0, k2, doc, version, at, None, None, 0, 0))
-                continue
-            if (k1, k2, left, right) != group:
+        for k1, k2, doc, version, at, before, after, left, right, cell in rows.itertuples(index=False, name=None):
+            if (k1, k2, left, right, cell) != group:
                 if held:
-                    out += empty_held(last=True)
-                group, held, too_many = (k1, k2, left, right), {}, False
+                    out += empty_held()
+                group, held = (k1, k2, left, right, cell), {}
             place = doc, version, at
             if (before, after) in held:  # equal as far as one looks, unless it is the same place given twice
                 if held[before, after] != place:
                     out += [span(p, len(before), len(after)) for p in (held[before, after], place)]
                 continue
-            if len(held) == limit:
-                too_many = True
-                out += empty_held(last=False)
+            if cell and len(held) == limit:
+                out += empty_held()
                 held = {}
             held[before, after] = place
         yield pd.DataFrame(out, columns=COLUMNS)
     if held:
-        yield pd.DataFrame(empty_held(last=True), columns=COLUMNS)
+        yield pd.DataFrame(empty_held(), columns=COLUMNS)
 
 
 def settle_own(found: dict, length: int) -> pd.DataFrame:
@@ -188,7 +200,7 @@ def settle_own(found: dict, length: int) -> pd.DataFrame:
     for (k1, k2, before, after), places in found.items():
         out.append((k1, k2, *places[0], before, after, 0, 0))
         if len(set(places)) > 1 and len(before) + len(after) >= length - length // 2:
-            out += [(i * 1_000_003 + at & NO_ID, at - len(before), i, v, at + length // 2 + len(after), None, None, 0, 0)
+            out += [(0, at - len(before), i, v, at + length // 2 + len(after), None, None, 0, 0)
                     for i, v, at in places]
     return pd.DataFrame(out, columns=COLUMNS)
 
@@ -232,12 +244,14 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str =
         if found:
             yield settle_own(found, length)
 
-    limit, found, unsettled = GROUP_ROWS, [], marked.mapInPandas(occurrences, PLACES)
-    while not found or not unsettled.isEmpty():  # each pass halves what a group's members may differ in
-        compared = stage(unsettled.repartition(tasks, "k1", "k2").sortWithinPartitions("k1", "k2")
-                         .mapInPandas(lambda batches: compare_groups(batches, length, limit), PLACES))
-        found.append(compared.where("before IS NULL").select("id", "version", F.col("k2").alias("first"), F.col("at").alias("last")))
-        unsettled = compared.where("before IS NOT NULL")
+    limit, found, places = GROUP_ROWS, [], stage(marked.mapInPandas(occurrences, PLACES))
+    while True:  # each pass halves what a divided group's members may differ in
+        found.append(places.where("before IS NULL").select("id", "version", F.col("k2").alias("first"), F.col("at").alias("last")))
+        unsettled = places.where("before IS NOT NULL")
+        if unsettled.isEmpty():
+            break
+        places = stage(dealt(unsettled, limit).repartition(tasks, "k1", "k2", "cell").sortWithinPartitions("k1", "k2", "cell")
+                       .mapInPandas(lambda batches: compare_groups(batches, length, limit), PLACES))
     spans = reduce(DataFrame.unionByName, found)
     per_text = spans.groupBy("id", "version").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 

@@ -70,15 +70,18 @@ def stored_bars(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/current_bars", ["month"], STORED_BARS)
 
 
-def upsert_bars(table: PartitionedTable, bars: DataFrame) -> None:
+def dated_bars(bars: DataFrame) -> DataFrame:
+    """The bar rows that have a trade date, with the month under which they are stored."""
+    return bars.where(F.col("trade_date").isNotNull()).select("*", month_bucket("trade_date").alias("month"))
+
+
+def upsert_bars(table: PartitionedTable, bars: DataFrame, tag: str | None = None) -> None:
     """Merge dated bar rows (already carrying their symbol) into the stored current bars.
 
     An incoming row replaces the stored one by the same rule that defines current bars,
     so merging batches in any grouping ends in the current bars of all rows seen.
     """
-    month = month_bucket("trade_date").alias("month")
-    rows = bars.where(F.col("trade_date").isNotNull()).select("*", month)
-    table.upsert(rows, lambda both: current_from_processed(both).select("*", month))
+    table.upsert(dated_bars(bars), lambda both: dated_bars(current_from_processed(both)), tag)
 
 
 def bar_symbols(daily_bars: DataFrame) -> DataFrame:

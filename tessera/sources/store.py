@@ -122,15 +122,15 @@ class PartitionedTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.written.root).parquet(*folders.values())
         return stored.select(*self.schema.names)
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Store ``df`` as the new content of every partition that occurs in it."""
         rows = df.select(*self.schema.names).hint("rebalance", *[F.col(c) for c in self.partition_by])
-        self.written.write(rows, partition_by=self.partition_by)
+        self.written.write(rows, partition_by=self.partition_by, tag=tag)
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], tag: str | None = None) -> None:
         """Merge ``rows`` into the partitions they touch.
 
         ``merge`` turns stored and new rows into the new content. Where it keeps one row per key by a
         fixed rule, applying a batch again changes nothing. A key must always fall into one partition.
         """
-        self.replace(merge(self.read(only=rows).unionByName(rows.select(*self.schema.names))))
+        self.replace(merge(self.read(only=rows).unionByName(rows.select(*self.schema.names))), tag)

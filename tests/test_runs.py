@@ -153,6 +153,44 @@ def test_bar_stream_equals_current_bars(spark, sf_mid, scratch):
     assert market.current_bars(raw).count() == out.count()
 
 
+def bar_files(spark, folder: str, files: int) -> int:
+    """Made-up bars of one month, one file for each batch: a new symbol and newer bars of the first; returns the row count."""
+    for i in range(files):
+        rows = [(f"raw/{s}.csv", dt.date(2024, 5, d), 1.0, 1.0, 1.0, 1.0, 1.0, i, dt.datetime(2024, 6, 1, i))
+                for s in ("first", f"s{i}") for d in range(1, 11)]
+        spark.createDataFrame(rows, bars.RAW_BAR_SCHEMA).coalesce(1).write.parquet(f"{folder}/{i:03d}")
+    return files * 20
+
+
+def test_many_small_batches_do_not_rewrite_a_month_each(spark, scratch):
+    arrived = bar_files(spark, f"{scratch}/arrivals", 12)
+    out = bars.run_until_done(spark, f"{scratch}/arrivals/*", f"{scratch}/stream")
+    assert {(r["symbol"], r["volume"]) for r in out.collect()} == {("first", 11), *((f"s{i}", i) for i in range(12))}
+    assert out.count() == 130
+    versions = market.stored_bars(spark, f"{scratch}/stream").written
+    written = sum(spark.read.parquet(versions.version_path(v)).count() for v in versions.versions())
+    assert written <= 3 * arrived
+
+
+def test_bar_stream_merges_what_waited_when_it_stopped(spark, scratch, monkeypatch):
+    bar_files(spark, f"{scratch}/arrivals", 4)
+    original, merges = market.upsert_bars, []
+
+    def stop_at_second(*args, **kwargs):
+        merges.append(1)
+        if len(merges) == 2:
+            raise RuntimeError("stopped")
+        original(*args, **kwargs)
+
+    monkeypatch.setattr(market, "upsert_bars", stop_at_second)
+    with pytest.raises(Exception, match="stopped"):
+        bars.run_until_done(spark, f"{scratch}/arrivals/*", f"{scratch}/stream")
+    assert bars.waiting_batches(spark, f"{scratch}/stream")
+    out = bars.run_until_done(spark, f"{scratch}/arrivals/*", f"{scratch}/stream")
+    assert {(r["symbol"], r["volume"]) for r in out.collect()} == {("first", 3), *((f"s{i}", i) for i in range(4))}
+    assert out.count() == 50 and not bars.waiting_batches(spark, f"{scratch}/stream")
+
+
 def test_header_rows_that_come_late_for_an_applied_month_are_merged(spark, sf_mid, scratch, monkeypatch):
     monkeypatch.setattr(headers, "RANGE_IDS", 500)
     h = Tables(spark, sf_mid).order_headers
